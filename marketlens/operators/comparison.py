@@ -85,7 +85,7 @@ def diff_snapshots(
 ) -> DataFrame:
     """One row for each added or removed key and for each changed cell; null keys pair up.
 
-    ``allowed`` marks the changes in the columns of ``may_change``.
+    The columns of ``new`` are compared. ``allowed`` marks changes in those of ``may_change``.
     """
     columns = [name for name in new.columns if name not in keys]
     before, after = F.col("_old"), F.col("_new")

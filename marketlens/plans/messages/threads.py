@@ -33,8 +33,8 @@ def threaded(messages: DataFrame) -> DataFrame:
     return messages.where(has_thread).select(
         "source",
         recode(source, {AMAZON: F.col("from_msg"), EBAY: buyer}).alias("party"),
-        F.when(source != EBAY, order_id).alias("order_id"),
-        _listing_id().alias("ref_id"),
+        _named_order(),
+        _listing_id(),
         F.when(source == AMAZON, F.col("subject")).alias("subject"),
         "id",
         message_time().alias("sent_at"),
@@ -76,7 +76,7 @@ def order_context(
     eBay messages name no order; theirs are those in which the sender bought the item. A message
     without a known order keeps one row.
     """
-    rows = messages.select("source", "id", "order_id", "sender_id", _listing_id().alias("ref_id"))
+    rows = messages.select("source", "id", _named_order(), "sender_id", _listing_id())
     on_ebay, bought = F.col("source") == EBAY, ["sender_id", "ref_id"]
     purchases = (
         with_keys(lines, ["item_id"])
@@ -103,5 +103,9 @@ def order_context(
     )
 
 
+def _named_order() -> Column:
+    return F.when(F.col("source").isin(AMAZON, SHOPIFY), F.col("order_id")).alias("order_id")
+
+
 def _listing_id() -> Column:
-    return recode("source", {AMAZON: F.col("asin"), EBAY: F.col("item_id")})
+    return recode("source", {AMAZON: F.col("asin"), EBAY: F.col("item_id")}).alias("ref_id")

@@ -86,7 +86,7 @@ def filter_report(
 
     Exactly one currency is required, since amounts in different ones can't be compared.
     """
-    if not isinstance(ccy, str) or not ccy:
+    if not isinstance(ccy, str) or not ccy.isalnum():
         raise ValueError(f"choose exactly one currency, not {ccy!r}")
     reason_column = "top_reason" if "top_reason" in report.columns else "reason"
     rows = scope(report, equal={"ccy": ccy, reason_column: reason})

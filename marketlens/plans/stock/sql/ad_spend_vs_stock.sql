@@ -6,13 +6,16 @@ WITH spending AS (
       AND (source <> 1 OR sku <> '0' AND NOT sku ^@ 'amzn.gr.')
       AND campaign_type NOT IN ('SB', 'ON_SITE')
     GROUP BY ALL
-), listed AS (
-    SELECT unnest(['top_spend', 'zero_stock']) AS list_name, s.*, base_skus,
-           coalesce(stock, 0) AS stock, coalesce(unresolved, true) AS unresolved
+), stocked AS MATERIALIZED (
+    SELECT s.*, base_skus, coalesce(stock, 0) AS stock, coalesce(unresolved, true) AS unresolved
     FROM spending s
     LEFT JOIN {{listing_stock}} ON ref_id = listing_id AND which_channel = source
         AND market_place = marketplace AND sub_source = sub_source_id
     WHERE spend > 0
+), listed AS (
+    SELECT 'top_spend' AS list_name, * FROM stocked
+    UNION ALL
+    SELECT 'zero_stock', * FROM stocked WHERE stock = 0
 )
 SELECT list_name, source, marketplace,
        row_number() OVER (
@@ -21,5 +24,4 @@ SELECT list_name, source, marketplace,
        ) AS rank,
        listing_id, sub_source_id, spend, base_skus, stock, unresolved
 FROM listed
-WHERE list_name = 'top_spend' OR stock = 0
 QUALIFY rank <= 10

@@ -13,6 +13,7 @@ from marketlens.functions.measures import percent, ratio, total
 from marketlens.functions.money import MONEY
 from marketlens.operators.aggregates import ratio_of_sums
 from marketlens.operators.joins import side_by_side, with_keys
+from marketlens.plans.ads.entities import NONE
 from marketlens.plans.sales.lines import listing_sales
 
 
@@ -41,7 +42,7 @@ def sales_and_traffic(lines: DataFrame, traffic: DataFrame) -> DataFrame:
 
 def paid_and_organic_traffic(traffic: DataFrame, product_ads: DataFrame) -> DataFrame:
     """Each listing's organic and paid impressions and rates, and the paid share of impressions."""
-    totals = _per_listing(_organic(traffic), _paid(product_ads))
+    totals = _per_listing(_organic(traffic), _paid(product_ads)).where(F.col("ref_id") != NONE)
     all_impressions = F.col("organic_impressions") + F.col("paid_impressions")
     sides = ("organic", "paid")
     return totals.select(

@@ -88,7 +88,8 @@ def latest_period_starts(traffic: DataFrame, count: int) -> list[date]:
 
 def latest_segments(traffic: DataFrame, lines: DataFrame) -> DataFrame:
     """The latest period's segments with each listing's sales and ``previous_segment_name``."""
-    starts = latest_period_starts(traffic, 2) or [date.min]
+    # Without any traffic the result is empty whatever the period.
+    starts = latest_period_starts(traffic, 2) or [date(1970, 1, 1)]
     latest = Period.days_from(starts[0], PERIOD_DAYS)
     previous = F.lag("segment_name").over(Window.partitionBy(*LISTING).orderBy("period_start"))
     sales = side_by_side([listing_sales(completed(lines, period=latest))], LISTING)

@@ -17,6 +17,7 @@ from marketlens.functions.text import non_empty
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -28,8 +29,10 @@ ROWS_PER_FILE = 500_000
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write into a new folder. Null is an empty field, and empty text a pair of quotes."""
-    df.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    """Write into a new folder. Null is an empty field, empty text a pair of quotes, a list JSON."""
+    lists = {name: F.to_json(name) for name, kind in df.dtypes if kind.startswith("array")}
+    writer = df.withColumns(lists).write
+    writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

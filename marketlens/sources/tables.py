@@ -63,9 +63,11 @@ class Tables:
         return Tables(self.spark, self.data_dir, **{**self._frames, **given})
 
     def register_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its name."""
+        """Make the tables that are there available to ``spark.sql`` under their names."""
+        stored = files.list_names(self.spark, self.data_dir)
         for name in TABLE_COLUMNS:
-            self[name].createOrReplaceTempView(name)
+            if name in self._frames or f"{name}.parquet" in stored:
+                self[name].createOrReplaceTempView(name)
 
 
 @lru_cache(maxsize=256)
