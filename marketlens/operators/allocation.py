@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import ColumnOrName
 from marketlens.functions.money import even_share
 from marketlens.operators.joins import lookup, narrow_to, with_keys
+from marketlens.session import is_small
+
+TARGETS_PER_SALT = 100
 
 
 def distinct_targets(lines: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
@@ -34,15 +37,29 @@ def allocate_even(
     whole under a null target; otherwise they are left out.
 
     Shares are added up per key before they are handed out, so a key with many facts and many
-    targets never yields a row for every pair of them.
+    targets never yields a row for every pair of them. Such a key is also salted, in proportion
+    to its targets, since Spark judges skew by a join's input and not by what it fans out to.
     """
     how = "left" if keep_unmatched else "inner"
     targets = distinct_targets(lines, keys, target)
     sizes = targets.groupBy(*keys).agg(F.count("*").alias("_targets"))
     parts = F.coalesce("_targets", F.lit(1))
     shares = [F.sum(even_share(value, parts)).alias(name) for name, value in amounts.items()]
-    per_target = lookup(facts, sizes, keys, how).groupBy(*keys, *by).agg(*shares, *alongside)
-    return per_target.join(targets, list(keys), how)
+    per_target = (
+        lookup(facts, sizes, keys, how).groupBy(*keys, *by, "_targets").agg(*shares, *alongside)
+    )
+    if is_small(lines):
+        return per_target.join(targets, list(keys), how).drop("_targets")
+
+    salts = F.ceil(parts / TARGETS_PER_SALT)
+    salted_targets = lookup(targets, sizes, keys, "inner").select(
+        *keys, target, F.pmod(F.xxhash64(target), salts).alias("_salt")
+    )
+    return (
+        per_target.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .join(salted_targets, [*keys, "_salt"], how)
+        .drop("_targets", "_salt")
+    )
 
 
 def attribute_first(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.joins import lookup
-from marketlens.session import materialize
+from marketlens.session import materialize, written_out
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _distinct_edges(df: DataFrame, one: str, other: str) -> DataFrame:
     ends = F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
-    return materialize(df.where(F.col(one) != F.col(other)).select(*ends).distinct())
+    return written_out(df.where(F.col(one) != F.col(other)).select(*ends).distinct())
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.channels import AMAZON, EBAY
 from marketlens.functions.columns import is_true
 from marketlens.functions.measures import rounded_percent
-from marketlens.functions.money import cents, money_total
+from marketlens.functions.money import rounded_total
 from marketlens.functions.text import trim_white_space
 from marketlens.operators.joins import lookup, with_keys
 from marketlens.operators.ranking import ascending, with_rank
@@ -138,7 +138,7 @@ def _signal_measures(is_signal: Column) -> list[Column]:
         F.count("*").alias("total_returns"),
         F.count_if(is_signal).alias("nad_count"),
         rounded_percent(F.count_if(is_signal), F.count("*")).alias("pct_nad"),
-        money_total(F.when(is_signal, cents("amount"))).alias("nad_refund"),
+        rounded_total(F.when(is_signal, F.col("refund"))).alias("nad_refund"),
     ]
 
 

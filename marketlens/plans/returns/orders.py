@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.channels import SOURCE_NAMES
 from marketlens.functions.measures import percent, total, whole_units
-from marketlens.functions.money import cents, money_total
+from marketlens.functions.money import cents, rounded_total
 from marketlens.operators.aggregates import at_levels
 from marketlens.operators.joins import lookup, narrow_to, side_by_side, with_keys
 from marketlens.operators.ranking import pick_one, with_rank
@@ -57,7 +57,7 @@ def breakdown(details: DataFrame) -> DataFrame:
     measures = {
         "return_count": F.count("*"),
         "units": whole_units(total("quantity")),
-        "refund": money_total("refund"),
+        "refund": rounded_total("refund"),
     }
     return at_levels(details, BREAKDOWN_LEVELS, measures).select(
         "channel", "ccy", "level", "market_place", "sub_source_name", "owner", *measures
@@ -118,7 +118,7 @@ def refunds_per_order(returns: DataFrame, lines: DataFrame, min_events: int = 1)
         .agg(
             F.count("*").alias("refund_events"),
             (F.count("*") > 1).alias("repeated"),
-            money_total("refund").alias("total_refunded"),
+            rounded_total("refund").alias("total_refunded"),
             F.max("return_date").alias("last_refund"),
         )
         .where(F.col("refund_events") >= min_events)

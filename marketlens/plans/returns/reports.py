@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.money import cents, money_total
+from marketlens.functions.money import cents, rounded_total
 from marketlens.operators.filters import scope
 from marketlens.operators.joins import stack
 from marketlens.plans.returns import hotspots, mismatch
@@ -99,7 +99,7 @@ def filter_report(
 
 def headline_figures(stacked_reports: DataFrame) -> DataFrame:
     """Totals, the average refund per return and the costliest row, per report and currency."""
-    returns, refund = F.sum("return_count"), money_total("total_refunded")
+    returns, refund = F.sum("return_count"), rounded_total("total_refunded")
     return stacked_reports.groupBy("report", "ccy").agg(
         returns.alias("total_returns"),
         refund.alias("total_refund"),

@@ -30,13 +30,13 @@ def reason_spread(returns: DataFrame) -> DataFrame:
         return_count.alias("return_count"),
         skus.alias("skus_affected"),
         per_sku.alias("returns_per_sku"),
-        money_total("refund").alias("refund"),
+        money_total("amount").alias("refund"),
     )
 
 
 def true_cost(amazon_returns: DataFrame) -> DataFrame:
     """Refunds, return postage and their sum for each reason, in one currency."""
-    refund, labels = money_total("refund"), money_total("label_cost")
+    refund, labels = money_total("amount"), money_total("label_cost")
     return amazon_returns.groupBy("reason").agg(
         refund.alias("refund"),
         labels.alias("label_cost"),
@@ -49,7 +49,7 @@ def open_returns(ebay_returns: DataFrame) -> DataFrame:
     return (
         ebay_returns.where(F.col("status") != CLOSED_STATUS)
         .groupBy("status", "seller_currency")
-        .agg(F.count("*").alias("return_count"), money_total("refund").alias("refund"))
+        .agg(F.count("*").alias("return_count"), money_total("amount").alias("refund"))
     )
 
 
@@ -68,7 +68,7 @@ def returns_summary(returns: DataFrame, by: Sequence[str]) -> DataFrame:
             F.count("*").alias("return_count"),
             F.count_distinct("order_id").alias("order_count"),
             whole_units(total("quantity")).alias("units"),
-            money_total("refund").alias("total_refunded"),
+            money_total("amount").alias("total_refunded"),
         )
     )
 

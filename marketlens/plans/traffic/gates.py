@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.channels import AMAZON
 from marketlens.functions.columns import is_true, recode
 from marketlens.functions.measures import percent, total
-from marketlens.functions.money import cents, money_total
+from marketlens.functions.money import cents, rounded_total
 from marketlens.functions.periods import Period
 from marketlens.operators.aggregates import with_group_totals
 from marketlens.operators.joins import side_by_side, with_keys
@@ -123,7 +123,7 @@ def failure_distribution(gates: DataFrame, limits: Thresholds = DEFAULT_THRESHOL
     return gates.groupBy("market_place", "owner", gate, "gates_passed").agg(
         F.count("*").alias("listing_count"),
         F.count_if(is_dying_champion(limits)).alias("dying_champions"),
-        money_total("revenue").alias("revenue"),
+        rounded_total("revenue").alias("revenue"),
         F.sum("order_lines").alias("order_lines"),
     )
 

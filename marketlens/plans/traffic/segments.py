@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.channels import AMAZON, EBAY, LISTING
 from marketlens.functions.columns import ColumnOrName, recode
 from marketlens.functions.measures import total
-from marketlens.functions.money import money_total
+from marketlens.functions.money import rounded_total
 from marketlens.functions.periods import Period, add_months
 from marketlens.operators.aggregates import exact_medians
 from marketlens.operators.joins import join_null_safe, side_by_side, with_keys
@@ -115,7 +115,7 @@ def segment_results(latest: DataFrame, by: Sequence[str]) -> DataFrame:
         F.count("*").alias("listing_count"),
         F.count_if(F.col("previous_segment_name") != F.col("segment_name")).alias("moved_in"),
         F.sum("order_lines").alias("order_lines"),
-        money_total("revenue").alias("revenue"),
+        rounded_total("revenue").alias("revenue"),
     )
 
 

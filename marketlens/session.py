@@ -89,6 +89,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written_out(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, whose real size the planner then knows.
+
+    Loops need this. A checkpoint keeps its plan's size estimate, which every join multiplies,
+    until after some passes the planner spends its time on numbers with millions of digits.
+    """
+    path = new_work_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def reusable(df: DataFrame) -> DataFrame:
     """Prepare ``df`` for being read several times: store it, unless recomputing is cheaper."""
     return df if is_small(df) else materialize(df)
