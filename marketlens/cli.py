@@ -18,7 +18,7 @@ from marketlens.jobs.ad_sync import AdSync
 from marketlens.jobs.deliveries import DeliveredReturns
 from marketlens.jobs.refresh import PRODUCTION_FLOORS, refresh_reports
 from marketlens.plans.returns.reports import ALL_REPORTS
-from marketlens.session import build_session
+from marketlens.session import build_session, discarding_intermediates
 from marketlens.sources.csv_files import export_csv
 from marketlens.sources.database import DEFAULT_CONNECTIONS, DatabaseSettings, redact
 from marketlens.sources.report_store import ReportStore
@@ -44,7 +44,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.run(args)
+        with discarding_intermediates():
+            args.run(args)
     except Exception as error:
         log.error("%s failed: %s: %s", args.command, type(error).__name__, redact(str(error)))
         return 1
@@ -130,8 +131,9 @@ def _stream(args: argparse.Namespace) -> None:
 
 def _stream_reports(args: argparse.Namespace) -> None:
     """Take in the returns in the inbox and republish the four main reports."""
-    tables = _tables(args)
-    reports.refresh_from_stream(tables, args.inbox, args.output, args.run_date, args.files_per_batch)
+    reports.refresh_from_stream(
+        _tables(args), args.inbox, args.output, args.run_date, args.files_per_batch
+    )
 
 
 def _unused_folders(args: argparse.Namespace) -> None:
@@ -147,13 +149,17 @@ def _parser() -> argparse.ArgumentParser:
         "--input": {"required": True, "help": "folder of the source tables"},
         "--output": {"required": True, "help": "folder in which the job keeps its results"},
         "--inbox": {"required": True, "help": "folder with a subfolder of deliveries per table"},
-        "--run-date": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
+        "--run-date": {
+            "type": date.fromisoformat,
+            "default": date.today(),
+            "help": "as 2026-07-14; default: today",
+        },
         "--files-per-batch": {"type": int, "help": "default: all that have arrived"},
         "--save": {"metavar": "FOLDER", "help": "new folder for all rows; default: show a few"},
         "--format": {"choices": ["parquet", "csv", "json"], "default": "parquet"},
     }
 
-    def command(run: Callable[[argparse.Namespace], None], *options: str) -> argparse.ArgumentParser:
+    def command(run: Callable[..., None], *options: str) -> argparse.ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)

@@ -1,4 +1,4 @@
-"""Sums, ratios and rounding that behave the same with ANSI mode on or off."""
+"""Aggregates, ratios and rounding that behave the same with ANSI mode on or off."""
 
 from __future__ import annotations
 
@@ -18,6 +18,28 @@ def total(column: ColumnOrName) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
+def dominant_value(text: ColumnOrName, count_nulls: bool = False) -> Column:
+    """A group's most frequent code, with ties going to the smallest.
+
+    Null is ignored or, with ``count_nulls``, is a value that loses ties. Tasks exchange one count
+    per distinct code, so the size of the group doesn't matter.
+    """
+    if not count_nulls:
+        return F.mode(text, deterministic=True)
+    # mode skips nulls, so every value gets a first character that says whether it is null.
+    marked = F.coalesce(F.concat(F.lit("0"), text), F.lit("1"))
+    return F.substr(F.nullif(F.mode(marked, deterministic=True), F.lit("1")), F.lit(2))
+
+
+def heaviest_value(value: ColumnOrName, weight: Column) -> Column:
+    """Like :func:`dominant_value`, for rows that each hold a distinct value and its count.
+
+    Null is a value that loses ties; rows with a null ``weight`` are ignored.
+    """
+    entry = F.struct(-weight, F.isnull(value), as_column(value).alias("value"))
+    return F.min(F.when(weight.isNotNull(), entry))["value"]
+
+
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """An unrounded quotient; null when dividing by 0."""
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))

@@ -22,9 +22,10 @@ ALLOWED_SUFFIXES = ("[A-Z]{1,2}", "ADE", "AFR", "FB[A-Z]", "AM[A-Z0-9]{0,4}")
 # Marketplace endings that the segments rule removes.
 MARKETPLACE_ENDINGS = ("-IDE", "-CA", "-IFR", "-NL")
 
-_PADDING = f"[{WHITE_SPACE}]*"
-_SUFFIX = rf"{_PADDING}_*[_\- ]{_PADDING}(?:{'|'.join(ALLOWED_SUFFIXES)})\z"
+_SUFFIX = rf"_*[_\- ]{WHITE_SPACE}*(?:{'|'.join(ALLOWED_SUFFIXES)})\z"
 _ENDING = rf"(?:{'|'.join(MARKETPLACE_ENDINGS)})\z"
+_FROM_LAST_DOUBLE_UNDERSCORE = r"(?s)_(?!.*__)_.*"
+_FROM_LAST_UNDERSCORE = r"_[^_]*\z"
 
 
 def resolved_sku() -> Column:
@@ -47,10 +48,10 @@ def base_by_allowlist(sku: ColumnOrName, passes: int = 2) -> Column:
 
     Null for an alias or if nothing is left. Bundles (``A+B``) stay whole.
     """
-    base = _cleanable(sku)
+    base = trim_white_space(sku)
     for _ in range(passes):
-        base = F.regexp_replace(base, _SUFFIX, "")
-    return non_empty(trim_white_space(F.rtrim(base, F.lit("_"))))
+        base = _cut(base, _SUFFIX)
+    return _unless_alias(sku, _cut(base, r"_+\z"))
 
 
 def base_by_segments(sku: ColumnOrName) -> Column:
@@ -58,18 +59,21 @@ def base_by_segments(sku: ColumnOrName) -> Column:
 
     Null for an alias or if nothing is left. Bundles (``A+B``) stay whole.
     """
-    base = trim_white_space(F.regexp_replace(_cleanable(sku), _ENDING, ""))
-    for separator in ("__", "_"):
-        base = trim_white_space(F.regexp_replace(base, rf"(?s)\A(.*){separator}.*", "$1"))
-    return non_empty(base)
+    base = trim_white_space(sku)
+    for tail in (_ENDING, _FROM_LAST_DOUBLE_UNDERSCORE, _FROM_LAST_UNDERSCORE):
+        base = _cut(base, tail)
+    return _unless_alias(sku, base)
 
 
 def sku_type(sku: ColumnOrName) -> Column:
     """``combo`` for a bundle of different items, ``pack`` for a multipack, else ``single``."""
-    value = as_column(sku)
-    return F.when(value.contains("+"), "combo").when(value.endswith("PK"), "pack").otherwise("single")
+    is_bundle, is_pack = as_column(sku).contains("+"), as_column(sku).endswith("PK")
+    return F.when(is_bundle, "combo").when(is_pack, "pack").otherwise("single")
 
 
-def _cleanable(sku: ColumnOrName) -> Column:
-    trimmed = trim_white_space(sku)
-    return F.when(~is_alias(trimmed), trimmed)
+def _cut(sku: Column, tail: str) -> Column:
+    return F.regexp_replace(sku, f"{WHITE_SPACE}*{tail}", "")
+
+
+def _unless_alias(sku: ColumnOrName, base: Column) -> Column:
+    return non_empty(F.when(~is_alias(trim_white_space(sku)), base))

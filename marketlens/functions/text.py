@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ColumnOrName, as_column
 
-# Every Unicode white space character; the last one is the ideographic space, U+3000.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# Any white space character: ASCII's, its separator controls, next line, and Unicode's spaces.
+WHITE_SPACE = r"[\s\x1c-\x1f\x85\p{Z}]"
 
 # What a wrong encoding leaves behind: the replacement character, or '?' inside a word.
-ENCODING_DAMAGE = r"�|\p{L}\?\p{L}"
+ENCODING_DAMAGE = r"\x{FFFD}|\p{L}\?\p{L}"
 
 
 def trim_white_space(text: ColumnOrName) -> Column:
     """Trim tabs, line breaks and Unicode spaces too, which ``trim`` leaves."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # The lookbehind keeps a long run inside the text from being tried at each of its characters.
+    return F.regexp_replace(text, rf"\A{WHITE_SPACE}++|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z", "")
 
 
 def non_empty(text: ColumnOrName) -> Column:

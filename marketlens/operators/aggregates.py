@@ -2,43 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import ColumnOrName, recode
+from marketlens.functions.columns import ColumnOrName, named, recode
 from marketlens.functions.measures import percent, ratio, rounded_percent
 from marketlens.functions.money import MONEY, money_total
 from marketlens.functions.periods import Period
 from marketlens.operators.joins import join_null_safe
-from marketlens.session import is_small, materialize
-
-
-def dominant_values(
-    counts: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    weight: str,
-    nulls_count_in: Collection[str] = (),
-    alongside: Sequence[Column] = (),
-) -> DataFrame:
-    """One row per key with the most frequent value of each of ``columns``.
-
-    ``counts`` is already grouped by the keys and the columns, with its row counts in ``weight``,
-    so a hot key brings only a few rows. Ties go to the smallest value. Null wins only for lack
-    of any other value, except in the columns of ``nulls_count_in``, where it is a value that
-    loses ties. ``alongside`` are further aggregates to compute in the same pass.
-    """
-    by_key = Window.partitionBy(*keys)
-    ballots = {}
-    for name in columns:
-        same_value = by_key.orderBy(name).rangeBetween(Window.currentRow, Window.currentRow)
-        most_first, null_last = -F.sum(weight).over(same_value), F.col(name).isNull()
-        precedence = (most_first, null_last) if name in nulls_count_in else (null_last, most_first)
-        ballots[f"_{name}_ballot"] = F.struct(*precedence, name)
-    winners = [F.min(ballot)[name].alias(name) for name, ballot in zip(columns, ballots)]
-    return counts.withColumns(ballots).groupBy(*keys).agg(*winners, *alongside)
+from marketlens.session import is_small, materialize, materialize_if_large
 
 
 def ratio_of_sums(
@@ -48,7 +22,7 @@ def ratio_of_sums(
     ratios: Mapping[str, tuple[str, str]],
 ) -> DataFrame:
     """Aggregate per key, then divide pairs of the totals: a rate is never an average of rates."""
-    totals = df.groupBy(*keys).agg(*[value.alias(name) for name, value in sums.items()])
+    totals = df.groupBy(*keys).agg(*named(sums))
     return totals.withColumns({name: ratio(*pair) for name, pair in ratios.items()})
 
 
@@ -66,8 +40,8 @@ def with_group_totals(
     rows = materialize(df)
     if not within:
         return rows.withColumns({name: rows.agg(value).scalar() for name, value in totals.items()})
-    groups = rows.groupBy(*within).agg(*[value.alias(name) for name, value in totals.items()])
-    return join_null_safe(rows, groups, within)
+    groups = rows.groupBy(*within).agg(*named(totals))
+    return join_null_safe(rows, materialize_if_large(groups), within)
 
 
 def share_of_total(df: DataFrame, count: str, within: Sequence[str], name: str) -> DataFrame:
@@ -91,10 +65,7 @@ def at_levels(
     }
     return (
         df.groupingSets([list(level) for level in levels.values()], *keys)
-        .agg(
-            F.grouping_id().alias("_level"),
-            *[value.alias(name) for name, value in measures.items()],
-        )
+        .agg(F.grouping_id().alias("_level"), *named(measures))
         .select(recode("_level", names).alias("level"), *keys, *measures)
     )
 

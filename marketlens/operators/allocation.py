@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.columns import ColumnOrName
 from marketlens.functions.money import even_share
 from marketlens.operators.joins import lookup, narrow_to, with_keys
-from marketlens.session import is_small
+from marketlens.session import is_small, materialize_if_large
 
 TARGETS_PER_SALT = 100
 
@@ -41,7 +41,7 @@ def allocate_even(
     to its targets, since Spark judges skew by a join's input and not by what it fans out to.
     """
     how = "left" if keep_unmatched else "inner"
-    targets = distinct_targets(lines, keys, target)
+    targets = materialize_if_large(distinct_targets(lines, keys, target))
     sizes = targets.groupBy(*keys).agg(F.count("*").alias("_targets"))
     parts = F.coalesce("_targets", F.lit(1))
     shares = [F.sum(even_share(value, parts)).alias(name) for name, value in amounts.items()]
@@ -55,8 +55,11 @@ def allocate_even(
     salted_targets = lookup(targets, sizes, keys, "inner").select(
         *keys, target, F.pmod(F.xxhash64(target), salts).alias("_salt")
     )
+    # A stated number of partitions keeps Spark from merging the salts again for being small.
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         per_target.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .repartition(partitions, *keys, "_salt")
         .join(salted_targets, [*keys, "_salt"], how)
         .drop("_targets", "_salt")
     )

@@ -57,10 +57,11 @@ def fingerprint(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.sum(F.conv(F.substring("_hash", start, 16), 16, 10).cast("decimal(28,0)")).cast("string")
         for start in (1, 17)
     ]
+    digest = F.sha2(F.concat_ws(":", *halves), 256)
     return (
         df.select(*by, row_hash.alias("_hash"))
         .groupBy(*by)
-        .agg(F.count("*").alias("row_count"), F.sha2(F.concat_ws(":", *halves), 256).alias("digest"))
+        .agg(F.count("*").alias("row_count"), digest.alias("digest"))
     )
 
 

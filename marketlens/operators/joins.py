@@ -26,7 +26,7 @@ def lookup(
     that was just aggregated on the join key does not: it keeps its partitioning, and all facts of
     a hot key then meet in one task. Recomputing the key gives the join its own shuffle.
     """
-    rekeyed = {key: F.when(F.col(key).isNotNull(), F.col(key)) for key in keys}
+    rekeyed = {key: F.least(key, key) for key in keys}
     return facts.join(dimension.withColumns(rekeyed), list(keys), how)
 
 

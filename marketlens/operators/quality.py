@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import any_of, is_true
+from marketlens.functions.columns import any_of, is_true, named
 from marketlens.functions.measures import rounded_percent, total
 from marketlens.functions.money import MONEY, cents, money_total
 from marketlens.operators.aggregates import share_of_total
@@ -195,7 +195,7 @@ def code_profile(
 
 def _as_rows(df: DataFrame, findings: Iterable[Mapping[str, Column]]) -> DataFrame:
     """One row per finding from a single aggregation, so empty input still gives them all."""
-    rows = [F.struct(*[value.alias(name) for name, value in row.items()]) for row in findings]
+    rows = [F.struct(*named(row)) for row in findings]
     return df.agg(F.array(*rows).alias("_findings")).select(F.inline("_findings"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ColumnOrName
 from marketlens.operators.joins import join_null_safe
-from marketlens.session import is_small, materialize
+from marketlens.session import is_small, materialize, materialize_if_large
 
 Order = Sequence[ColumnOrName]
 
@@ -71,7 +71,8 @@ def _numbered_across_slices(
     """Sort into even slices, then add to a row's place in its slice the group's rows before it.
 
     The slice bounds come from a sample, so the sorted rows are stored: both readers, and any
-    retried task, must see the same slices.
+    retried task, must see the same slices. With few groups the shifts turn out small enough to
+    be broadcast, and the rows are shuffled only once.
     """
     places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     rows = materialize(df.orderBy(*within, *order).withColumns(places))
@@ -81,7 +82,7 @@ def _numbered_across_slices(
     rank_of_last = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_slice"))
     shifts = runs.select("_slice", *within, (rank_of_last - F.col("_last_place")).alias("_shift"))
     return (
-        join_null_safe(rows, shifts, ["_slice", *within], "inner")
+        join_null_safe(rows, materialize_if_large(shifts), ["_slice", *within], "inner")
         .withColumn(name, F.col("_place") + F.col("_shift"))
         .drop("_slice", "_place", "_shift")
     )

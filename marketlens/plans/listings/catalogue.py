@@ -75,7 +75,10 @@ def catalogue_size(listings: DataFrame) -> DataFrame:
         valid_listings(listings)
         .where(F.col("is_child") == 1)
         .groupBy("which_channel_name", "market_place")
-        .agg(F.count("*").alias("total_rows"), F.count_distinct("ref_id").alias("distinct_listings"))
+        .agg(
+            F.count("*").alias("total_rows"),
+            F.count_distinct("ref_id").alias("distinct_listings"),
+        )
     )
 
 

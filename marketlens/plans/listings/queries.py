@@ -28,7 +28,9 @@ def listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.catalogue_size(Tables(spark, data_dir).listing_data)
 
 
-def listing_search_with_bullets(spark: SparkSession, data_dir: str, term: str = "décor") -> DataFrame:
+def listing_search_with_bullets(
+    spark: SparkSession, data_dir: str, term: str = "décor"
+) -> DataFrame:
     """Listings whose title holds a search term, with their bullet points in display order."""
     valid = catalogue.valid_listings(Tables(spark, data_dir).listing_data)
     return catalogue.bullet_points(search_text(valid, ["title"], term))
@@ -59,7 +61,8 @@ def sku_verification(
         overrides = spark.read.csv(
             overrides_csv, "resolved_sku string, base_sku string", header=True, enforceSchema=False
         )
-    return skus.verify_skus(skus.listed_skus(tables.listing_data), tables.inv_final_stock, overrides)
+    listed = skus.listed_skus(tables.listing_data)
+    return skus.verify_skus(listed, tables.inv_final_stock, overrides)
 
 
 def listing_bridge_readiness(spark: SparkSession, data_dir: str) -> DataFrame:

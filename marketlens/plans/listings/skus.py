@@ -43,36 +43,36 @@ def verify_skus(skus: DataFrame, stock: DataFrame, overrides: DataFrame | None =
     ``overrides`` has ``resolved_sku`` and ``base_sku``. They win, with the status ``override``.
     """
     sku = F.col("resolved_sku")
-    alias = is_alias(trim_white_space(sku))
-    forms = F.array(
-        sku,
-        base_by_allowlist(sku, passes=1),
-        "by_allowlist",
-        "by_segments",
-        base_by_segments("by_allowlist"),
+    forms = clean_skus(skus.select(sku)).withColumns(
+        {
+            "by_one_pass": base_by_allowlist(sku, passes=1),
+            "by_both_rules": base_by_segments("by_allowlist"),
+        }
     )
-    candidates = clean_skus(skus).select(
-        sku, F.explode(F.array_distinct(F.array_compact(forms))).alias("candidate")
+    candidate = F.explode(F.array_distinct(F.array_compact(F.array(*forms.columns))))
+    candidates = forms.withColumn("is_alias", is_alias(trim_white_space(sku))).select(
+        sku, "is_alias", candidate.alias("candidate")
     )
-    inventory = stock.select(F.col("sku").alias("candidate"), F.lit(True).alias("stocked")).distinct()
+    inventory = stock.select(F.col("sku").alias("candidate"), F.lit(True).alias("stocked"))
 
-    found = F.col("stocked") & ~alias
+    found = F.col("stocked") & ~F.col("is_alias")
     longest_first = F.struct(-F.length("candidate"), "candidate")
     status = (
-        F.when(alias, "alias")
+        F.when(F.col("is_alias"), "alias")
         .when(F.bool_or(found & (F.col("candidate") == sku)), "exact")
         .when(F.count_if(found) == 1, "cleaned")
         .when(F.count_if(found) > 1, "ambiguous")
         .otherwise("unmatched")
     )
     verified = (
-        lookup(candidates, inventory, ["candidate"])
-        .groupBy("resolved_sku")
+        lookup(candidates, inventory.distinct(), ["candidate"])
+        .groupBy("resolved_sku", "is_alias")
         .agg(
             F.min(F.when(found, longest_first))["candidate"].alias("base_sku"),
             status.alias("status"),
             F.count_if(found).cast("int").alias("match_count"),
         )
+        .drop("is_alias")
     )
     return verified if overrides is None else _overridden(verified, overrides)
 

@@ -49,15 +49,16 @@ def resolve_titles(lines: DataFrame, listings: DataFrame, allow_flagged: bool =
         _offers(lines, F.col("sku"), F.lit(_PRIORITY["order_line"]), "item_title")
     )
 
-    sold = with_keys(of_channel(lines, EBAY), ["item_id", "sku"]).select("item_id", "sku").distinct()
+    pair = ["item_id", "sku"]
+    sold = with_keys(of_channel(lines, EBAY), pair).select(*pair).distinct()
     for key, offers in (("item_id", item_offers), ("sku", sku_offers)):
         best = F.min(F.struct("priority", "title")).alias(f"best_by_{key}")
         sold = lookup(sold, offers.groupBy(F.col("key").alias(key)).agg(best), [key])
     chosen = F.least("best_by_item_id", "best_by_sku")
     source = recode(chosen["priority"], dict(enumerate(TITLE_SOURCES)), "none")
-    return sold.select("item_id", "sku", chosen["title"].alias("title"), source.alias("title_source"))
+    return sold.select(*pair, chosen["title"].alias("title"), source.alias("title_source"))
 
 
 def _offers(rows: DataFrame, key: Column, priority: Column, title: str) -> DataFrame:
-    offers = rows.select(key.alias("key"), priority.alias("priority"), non_blank(title).alias("title"))
+    offers = rows.select(key, priority, non_blank(title)).toDF("key", "priority", "title")
     return with_keys(offers, offers.columns)

@@ -12,7 +12,7 @@ from marketlens.functions.periods import Period
 from marketlens.operators.filters import lookup_records, scope, search_text
 from marketlens.plans.messages import causes, inbox, threads, tool_log
 from marketlens.plans.returns.normalize import recent_amazon
-from marketlens.session import new_work_folder, reusable
+from marketlens.session import materialize_if_large, new_work_folder
 from marketlens.settings import DEFAULT_RUN_DATE
 from marketlens.sources.tables import Tables
 
@@ -84,7 +84,7 @@ def root_cause_breakdown(
 ) -> DataFrame:
     """Monthly messages per canonical root cause; writes those with other causes for review."""
     tables = Tables(spark, data_dir)
-    canonical = reusable(causes.canonical_causes(tables.message_app_logs))
+    canonical = materialize_if_large(causes.canonical_causes(tables.message_app_logs))
     unmapped = causes.unmapped_causes(tables.support_messages, canonical)
     unmapped.write.parquet(output_dir or new_work_folder(spark, "unmapped-causes"))
     return causes.monthly_causes(tables.support_messages, canonical)
@@ -134,8 +134,17 @@ def support_log_search(
 
 
 def phrase_dictionary(
-    spark: SparkSession, data_dir: str, send_type: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    send_type: int | None = None,
+    added_by: int | None = None,
+    added_since: date | None = None,
+    term: str | None = None,
 ) -> DataFrame:
     """The support tool's phrases by type, with who first added each and when."""
     entries = tool_log.phrase_entries(Tables(spark, data_dir).message_app_logs)
-    return tool_log.phrase_summary(scope(entries, equal={"send_type": send_type}))
+    wanted = {"send_type": send_type, "added_by": added_by}
+    phrases = scope(tool_log.phrase_summary(entries), wanted)
+    if added_since:
+        phrases = phrases.where(Period(added_since).contains("first_added"))
+    return search_text(phrases, ["phrase"], term) if term else phrases

@@ -13,7 +13,7 @@ from marketlens.operators.ranking import top_k, with_rank
 from marketlens.plans.listings.catalogue import valid_listings
 from marketlens.plans.messages.inbox import EBAY_SENT, message_time
 from marketlens.plans.sales.lines import order_totals
-from marketlens.session import reusable
+from marketlens.session import materialize_if_large
 
 THREAD = ["source", "party", "order_id", "ref_id", "subject"]
 
@@ -85,7 +85,7 @@ def order_context(
         .join(shipping.select("order_id", F.col("ebay_buyer_id").alias("sender_id")), "order_id")
     )
     ebay_links = rows.where(on_ebay).drop("order_id").join(purchases, bought, "left")
-    links = reusable(rows.where(~on_ebay).unionByName(ebay_links).drop("sender_id"))
+    links = materialize_if_large(rows.where(~on_ebay).unionByName(ebay_links).drop("sender_id"))
 
     orders = order_totals(narrow_to(lines, links, ["order_id"]))
     titles = (

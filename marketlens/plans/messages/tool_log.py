@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import recode
+from marketlens.functions.columns import named, recode
 from marketlens.functions.json_text import json_integer, json_string
 from marketlens.functions.measures import whole_number
 from marketlens.functions.text import non_blank
@@ -39,6 +39,12 @@ def with_store_name(df: DataFrame, messages: DataFrame) -> DataFrame:
     return lookup(df, stores, ["sub_source"]).select(*df.columns, "ss_name")
 
 
+def with_user_name(df: DataFrame, users: DataFrame) -> DataFrame:
+    """Add ``user_name`` from any table that pairs it with ``user_id``."""
+    names = users.groupBy("user_id").agg(F.min("user_name").alias("user_name"))
+    return lookup(df, names, ["user_id"]).select(*df.columns, "user_name")
+
+
 def daily_activity(logs: DataFrame, messages: DataFrame) -> DataFrame:
     """Actions, those by the system and the staff involved, per day, channel, store and action."""
     keys = ["log_date", "source", "sub_source", "action"]
@@ -47,7 +53,7 @@ def daily_activity(logs: DataFrame, messages: DataFrame) -> DataFrame:
         "system_actions": F.count_if(F.col("user_id").isNull()),
         "active_users": F.count_distinct("user_id"),
     }
-    totals = actions(logs).groupBy(*keys).agg(*[m.alias(name) for name, m in measures.items()])
+    totals = actions(logs).groupBy(*keys).agg(*named(measures))
     return with_store_name(totals, messages).select(*keys, "ss_name", *measures)
 
 

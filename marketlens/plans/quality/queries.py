@@ -103,9 +103,8 @@ def join_inflation_guard(
 ) -> DataFrame:
     """By how much a join on the order alone would overstate recent eBay refunds."""
     tables = Tables(spark, data_dir)
-    findings = quality.join_inflation(
-        recent_ebay(tables, run_date), tables.order_transaction, "order_id", "sku", "refund", ["ccy"]
-    )
+    returns, lines = recent_ebay(tables, run_date), tables.order_transaction
+    findings = quality.join_inflation(returns, lines, "order_id", "sku", "amount", ["ccy"])
     return findings.withColumnRenamed("keys_that_fan_out", "orders_that_fan_out")
 
 

@@ -5,14 +5,17 @@ All take the normalised returns of one channel.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.measures import rounded_percent, total, whole_units
+from marketlens.functions.measures import (
+    dominant_value,
+    heaviest_value,
+    rounded_percent,
+    total,
+    whole_units,
+)
 from marketlens.functions.money import rounded_total
-from marketlens.operators.aggregates import dominant_values
 from marketlens.operators.allocation import allocate_even
 from marketlens.operators.joins import narrow_to, with_keys
 from marketlens.operators.ranking import ascending, with_rank
@@ -27,7 +30,7 @@ def reason_hotspots(returns: DataFrame) -> DataFrame:
         F.count("*").alias("return_count"),
         rounded_total("refund").alias("total_refunded"),
         whole_units(total("quantity")).alias("units"),
-        F.max("return_date").cast("string").alias("last_return"),
+        _last_return(),
     )
     # Reasons are a code list, so a currency has few rows here however many returns there are.
     by_refund = Window.partitionBy("ccy").orderBy(F.desc("total_refunded"), *ascending("reason"))
@@ -52,10 +55,19 @@ def amazon_sku_totals(returns: DataFrame) -> DataFrame:
 
     Without an ASIN there is no listing to put right, so such rows name no reason.
     """
-    keys = ["ccy", "sku", "asin"]
-    counted = with_keys(returns, ["sku"]).withColumn("return_count", F.lit(1))
-    totals = _totals_per_sku(counted, keys, "market_place", units_type="bigint")
-    return totals.withColumn("top_reason", F.when(F.col("asin").isNotNull(), F.col("top_reason")))
+    top_reason = F.when(F.isnotnull("asin"), dominant_value("reason", count_nulls=True))
+    return (
+        with_keys(returns, ["sku"])
+        .groupBy("ccy", "sku", "asin")
+        .agg(
+            F.count("*").alias("return_count"),
+            rounded_total("refund").alias("total_refunded"),
+            top_reason.alias("top_reason"),
+            total("quantity").alias("units"),
+            dominant_value("market_place").alias("marketplace"),
+            _last_return(),
+        )
+    )
 
 
 def ebay_sku_totals(returns: DataFrame, lines: DataFrame) -> DataFrame:
@@ -63,17 +75,41 @@ def ebay_sku_totals(returns: DataFrame, lines: DataFrame) -> DataFrame:
 
     Refunds and units add up to the channel's. Counts don't: a split return counts for each SKU.
     """
+    # Returns reach their SKUs already counted, once by reason and once by marketplace, so an
+    # order item with many SKUs hands each of them two short tallies and not all its returns.
+    ballots = returns.unpivot(
+        [*ORDER_ITEM, "ccy", "amount", "quantity", "return_date"],
+        ["reason", "market_place_code"],
+        "question",
+        "answer",
+    )
     shares = allocate_even(
-        returns,
+        ballots,
         narrow_to(sold_skus(lines), returns, ORDER_ITEM),
         ORDER_ITEM,
         "sku",
-        amounts={"refund": "amount", "quantity": "quantity"},
-        by=["ccy", "reason", "market_place_code"],
-        alongside=[F.count("*").alias("return_count"), F.max("return_date").alias("return_date")],
+        amounts={"refund": "amount", "units": "quantity"},
+        by=["ccy", "question", "answer"],
+        alongside=[F.count("*").alias("votes"), F.max("return_date").alias("return_date")],
         keep_unmatched=True,
-    ).withColumn("sku", F.coalesce("sku", F.lit(UNATTRIBUTED)))
-    return _totals_per_sku(shares, ["ccy", "sku"], "market_place_code", units_type="decimal(18,1)")
+    )
+    sku = F.coalesce("sku", F.lit(UNATTRIBUTED)).alias("sku")
+    tallies = shares.groupBy("ccy", sku, "question", "answer").agg(
+        *[F.sum(name).alias(name) for name in ("votes", "refund", "units")],
+        F.max("return_date").alias("return_date"),
+    )
+
+    by_reason = F.col("question") == "reason"
+    votes, refund, units = (F.when(by_reason, F.col(name)) for name in ("votes", "refund", "units"))
+    marketplace_votes = F.when(~by_reason & F.isnotnull("answer"), F.col("votes"))
+    return tallies.groupBy("ccy", "sku").agg(
+        F.sum(votes).alias("return_count"),
+        rounded_total(refund).alias("total_refunded"),
+        heaviest_value("answer", votes).alias("top_reason"),
+        total(units).cast("decimal(18,1)").alias("units"),
+        heaviest_value("answer", marketplace_votes).alias("marketplace"),
+        _last_return(),
+    )
 
 
 def rank_skus(totals: DataFrame) -> DataFrame:
@@ -83,35 +119,8 @@ def rank_skus(totals: DataFrame) -> DataFrame:
     return _highlighted(with_rank(totals, ["ccy"], order))
 
 
-def _totals_per_sku(
-    returns: DataFrame, keys: Sequence[str], marketplace: str, units_type: str
-) -> DataFrame:
-    counts = returns.groupBy(*keys, "reason", marketplace).agg(
-        *[F.sum(name).alias(name) for name in ("return_count", "refund", "quantity")],
-        F.max("return_date").alias("return_date"),
-    )
-    totals = [
-        F.sum("return_count").alias("return_count"),
-        rounded_total("refund").alias("total_refunded"),
-        total("quantity").cast(units_type).alias("units"),
-        F.max("return_date").cast("string").alias("last_return"),
-    ]
-    return dominant_values(
-        counts,
-        keys,
-        ["reason", marketplace],
-        weight="return_count",
-        nulls_count_in={"reason"},
-        alongside=totals,
-    ).select(
-        *keys,
-        "return_count",
-        "total_refunded",
-        F.col("reason").alias("top_reason"),
-        "units",
-        F.col(marketplace).alias("marketplace"),
-        "last_return",
-    )
+def _last_return() -> Column:
+    return F.max("return_date").cast("string").alias("last_return")
 
 
 def _highlighted(ranked: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.channels import AMAZON
 from marketlens.functions.columns import is_true
-from marketlens.functions.money import MONEY, cents, cents_or_zero, currency_label, money_total
+from marketlens.functions.money import MONEY, cents, currency_label, money_total
 from marketlens.operators.joins import lookup, with_keys
 from marketlens.plans.sales.fees import AMAZON_REFUND_EVENT
 
@@ -29,7 +29,9 @@ def refund_postings(expenses: DataFrame) -> DataFrame:
     return with_keys(expenses.where(is_refund), RETURNED_ITEM)
 
 
-def refund_ledger(amazon_returns: DataFrame, expenses: DataFrame, keep_unposted: bool = True) -> DataFrame:
+def refund_ledger(
+    amazon_returns: DataFrame, expenses: DataFrame, keep_unposted: bool = True
+) -> DataFrame:
     """Per returned item and posting currency, the signed total of each kind of charge."""
     charges = {
         name: F.when(F.col("charge_type").startswith(prefix), F.col("amount"))
@@ -44,7 +46,8 @@ def refund_ledger(amazon_returns: DataFrame, expenses: DataFrame, keep_unposted:
     items = amazon_returns.groupBy(*RETURNED_ITEM).agg(F.count("*").alias("return_count"))
     return (
         items.join(posted, RETURNED_ITEM, "left" if keep_unposted else "inner")
-        .select(*RETURNED_ITEM, "ccy", "return_count", *[cents_or_zero(c).alias(c) for c in charges])
+        .select(*RETURNED_ITEM, "ccy", "return_count", *charges)
+        .fillna(0, list(charges))
         .withColumn("refunded_to_buyer", (-(F.col("principal") + F.col("tax"))).cast(MONEY))
     )
 

@@ -70,8 +70,9 @@ def amazon_candidates(
 ) -> DataFrame:
     """Amazon's NAD counts, ranked, with the ASIN's listing in that marketplace."""
     offers = valid_listings(listings, AMAZON).withColumnRenamed("ref_id", "asin")
-    candidates = with_listing_details(amazon_signal_counts(returns), offers, ["asin", "market_place"])
-    return _ranked(candidates, link_prefix, "asin", ["sku", "asin", "market_place"])
+    listing = ["asin", "market_place"]
+    candidates = with_listing_details(amazon_signal_counts(returns), offers, listing)
+    return _ranked(candidates, link_prefix, "asin", ["sku", *listing])
 
 
 def ebay_candidates(

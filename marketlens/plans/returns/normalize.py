@@ -36,6 +36,7 @@ COMMON_COLUMNS = (
     "return_date",
     "order_id",
     "listing_id",
+    "market_place",
     "sub_source",
     "raw_reason",
     "reason",
@@ -87,7 +88,7 @@ def normalize_ebay(ebay_returns: DataFrame) -> DataFrame:
 
 
 def normalize_shopify(order_expenses: DataFrame) -> DataFrame:
-    """Shopify's real refund payments. They name no product, reason or quantity."""
+    """Shopify's real refund payments. They name no product, marketplace, reason or quantity."""
     is_refund = (F.col("source") == SHOPIFY) & (F.col("type") == "refund") & (F.col("test") == 0)
     unknown = F.lit(None).cast("string")
     return _normalized(
@@ -95,6 +96,7 @@ def normalize_shopify(order_expenses: DataFrame) -> DataFrame:
         channel=F.lit("shopify"),
         return_date=F.col("date"),
         listing_id=unknown,
+        market_place=unknown,
         raw_reason=unknown,
         reason=unknown,
         currency=F.col("currency"),
@@ -144,5 +146,5 @@ def as_loaded_by(tables: Tables, day: date) -> Tables:
 
 
 def _normalized(returns: DataFrame, **columns: Column) -> DataFrame:
-    reported = {"ccy": currency_label(columns["currency"]), "refund": cents_or_zero(columns["amount"])}
-    return returns.withColumns({**columns, **reported})
+    ccy, refund = currency_label(columns["currency"]), cents_or_zero(columns["amount"])
+    return returns.withColumns({**columns, "ccy": ccy, "refund": refund})

@@ -36,7 +36,8 @@ def return_details(returns: DataFrame, lines: DataFrame, listing_column: str) ->
         F.lower("user_name").alias("owner"),
         "category_name",
     )
-    first_lines = pick_one(narrow_to(with_keys(sold, keys), returns, keys), keys, ["order_item_info"])
+    candidates = narrow_to(with_keys(sold, keys), returns, keys)
+    first_lines = pick_one(candidates, keys, ["order_item_info"])
     own_columns = returns.select(
         "channel",
         "id",
@@ -95,16 +96,16 @@ def unit_return_rate(lines: DataFrame, returns: DataFrame, sku_groups: DataFrame
     return (
         per_sku.join(sku_groups.select("sku", "group_sku"), "sku", "left")
         .groupBy(F.coalesce("group_sku", "sku").alias("group_sku"))
-        .agg(*[F.sum(name).alias(name) for name in ("units_sold", "return_count", "units_returned")])
+        .agg(*[F.sum(name).alias(name) for name in per_sku.drop("sku").columns])
         .withColumn("return_rate_pct", percent("units_returned", "units_sold"))
     )
 
 
 def ranked_by_order_value(returns: DataFrame, lines: DataFrame) -> DataFrame:
     """Each return beside its order, ranked by order value within channel and marketplace."""
-    own_columns = returns.select("channel", "id", "order_id", "ccy", cents("amount").alias("refund"))
+    refunds = returns.select("channel", "id", "order_id", "ccy", cents("amount").alias("refund"))
     return with_rank(
-        with_order_context(own_columns, lines),
+        with_order_context(refunds, lines),
         ["channel", "market_place"],
         [F.desc_nulls_last("order_value"), "id"],
     )
@@ -123,6 +124,5 @@ def refunds_per_order(returns: DataFrame, lines: DataFrame, min_events: int = 1)
         )
         .where(F.col("refund_events") >= min_events)
     )
-    return with_order_context(orders, lines).select(
-        *orders.columns, "order_value", percent("total_refunded", "order_value").alias("refunded_pct")
-    )
+    refunded_pct = percent("total_refunded", "order_value").alias("refunded_pct")
+    return with_order_context(orders, lines).select(*orders.columns, "order_value", refunded_pct)

@@ -13,7 +13,7 @@ from marketlens.functions.channels import AMAZON
 from marketlens.functions.measures import whole_units
 from marketlens.functions.periods import Period
 from marketlens.operators.filters import scope
-from marketlens.operators.joins import stack, union_all, with_keys
+from marketlens.operators.joins import stack, with_keys
 from marketlens.operators.ranking import with_pages
 from marketlens.plans.listings.identity import sku_groups
 from marketlens.plans.returns import ledger, mismatch, normalize, orders, reports, summaries
@@ -94,11 +94,11 @@ def filtered_report_export(
     """
     report = amazon_return_skus(spark, data_dir, run_date)
     chosen = reports.filter_report(report, ccy, reason, min_refund, max_refund, min_returns)
-    pages = with_pages(chosen, [F.desc("last_return"), "rank"], page_size).select(
-        "position", "page", "sku", "asin", "rank", "is_top3", "return_count", "total_refunded", "last_return"
-    )
+    shown = ["sku", "asin", "rank", "is_top3", "return_count", "total_refunded", "last_return"]
+    latest_first = [F.desc("last_return"), "rank"]
+    pages = with_pages(chosen, latest_first, page_size).select("position", "page", *shown)
     path = output_dir or new_work_folder(spark, "report-export")
-    export_csv(pages, path)
+    export_csv(pages.orderBy("position"), path)
     return read_export(spark, path, pages.schema)
 
 
@@ -111,9 +111,10 @@ def badge_threshold_sensitivity(
 ) -> DataFrame:
     """How many mismatch candidates other thresholds would mark as urgent."""
     tables = Tables(spark, data_dir)
+    amazon, ebay = recent_amazon(tables, run_date), recent_ebay(tables, run_date)
     candidates = {
-        "amazon": mismatch.amazon_signal_counts(recent_amazon(tables, run_date)),
-        "ebay": mismatch.ebay_signal_counts(recent_ebay(tables, run_date), tables.order_transaction),
+        "amazon": mismatch.amazon_signal_counts(amazon),
+        "ebay": mismatch.ebay_signal_counts(ebay, tables.order_transaction),
     }
     grids = {
         channel: mismatch.threshold_sensitivity(rows, min_counts, min_pcts)
@@ -204,10 +205,15 @@ def unified_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def monthly_returns_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly trend of returns and refunds per channel, currency and store."""
+def monthly_returns_summary(
+    spark: SparkSession, data_dir: str, by: Sequence[str] = ("sub_source",)
+) -> DataFrame:
+    """The monthly trend of returns and refunds per channel, currency and store.
+
+    ``by`` may also name ``reason``, ``market_place`` or ``listing_id``.
+    """
     dated = with_keys(all_returns(Tables(spark, data_dir)), ["return_date"])
-    return summaries.returns_summary(dated, ["sub_source", "month"])
+    return summaries.returns_summary(dated, [*by, "month"])
 
 
 def returns_breakdown(
@@ -218,12 +224,10 @@ def returns_breakdown(
 ) -> DataFrame:
     """Recent returns by channel, marketplace, store and owner; writes the rows behind them."""
     tables = Tables(spark, data_dir)
-    details = union_all(
-        [
-            orders.return_details(recent_amazon(tables, run_date), tables.order_transaction, "asin"),
-            orders.return_details(recent_ebay(tables, run_date), tables.order_transaction, "item_id"),
-        ]
-    )
+    lines = tables.order_transaction
+    amazon = orders.return_details(recent_amazon(tables, run_date), lines, "asin")
+    ebay = orders.return_details(recent_ebay(tables, run_date), lines, "item_id")
+    details = amazon.unionByName(ebay)
     path = output_dir or new_work_folder(spark, "return-details")
     details.write.parquet(path)
     return orders.breakdown(spark.read.schema(details.schema).parquet(path))

@@ -87,7 +87,14 @@ def order_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_order_context(df: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add value, date, store, marketplace and status of each row's order, repeating no row."""
+def with_order_context(df: DataFrame, lines: DataFrame, per_line: bool = False) -> DataFrame:
+    """Add value, date, store, marketplace and status of each row's order, repeating no row.
+
+    ``per_line`` shows a row beside each line of its order instead, which is for reading only:
+    its amounts can no longer be added up.
+    """
+    if per_line:
+        details = lines.select("order_id", "order_item_info", "order_total", *ORDER_CONTEXT)
+        return df.join(details, "order_id", "left")
     orders = order_totals(narrow_to(lines, df, ["order_id"]))
     return lookup(df, orders, ["order_id"]).select(*df.columns, "order_value", *ORDER_CONTEXT)

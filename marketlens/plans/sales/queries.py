@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,15 @@ from marketlens.settings import DEFAULT_RUN_DATE
 from marketlens.sources.tables import Tables
 
 
-def product_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each product sold per channel and marketplace, with Amazon split by who ships."""
+def product_sales_summary(
+    spark: SparkSession, data_dir: str, by: Sequence[str] = ("product", "fulfilment")
+) -> DataFrame:
+    """What each product sold per channel and marketplace, with Amazon split by who ships.
+
+    ``by`` may also name ``owner``, ``category_name`` or any other column of the order lines.
+    """
     lines = completed(Tables(spark, data_dir).order_transaction)
-    return revenue.sales_summary(lines, ["source_name", "market_place", "product", "fulfilment"])
+    return revenue.sales_summary(lines, ["source_name", "market_place", *by])
 
 
 def owner_sales_comparison(

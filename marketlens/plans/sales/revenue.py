@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.channels import channel_code, listing_id
+from marketlens.functions.columns import ColumnOrName, named
 from marketlens.functions.measures import total
 from marketlens.functions.money import money_total
 from marketlens.functions.periods import Period
@@ -28,7 +29,7 @@ def sales_summary(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     currency, so ``by`` must keep marketplaces apart.
     """
     if "market_place" not in by:
-        raise ValueError("group by market_place too, or revenue in different currencies is added up")
+        raise ValueError("group by market_place too, or different currencies are added up")
     derived = {
         "product": listing_id(channel_code("source_name"), default=F.col("sku")),
         "fulfilment": fulfilment(),
@@ -69,25 +70,24 @@ def estimated_reach(lines: DataFrame, shipping: DataFrame) -> DataFrame:
 
     Monthly sketches are merged into the overall one, so no distinct value is ever shuffled.
     """
-
-    def hashed(column):
-        return F.when(column.isNotNull(), F.xxhash64(column))
-
-    buyers = shipping.select("order_id", hashed(non_empty(folded("customer_email"))).alias("buyer"))
-    counted = {
-        "order_count": hashed(F.col("order_id")),
-        "sku_count": hashed(F.col("sku")),
-        "buyer_count": F.col("buyer"),
+    buyer = _hashed(non_empty(folded("customer_email")))
+    sketches = {
+        "order_count": F.hll_sketch_agg(_hashed("order_id"), SKETCH_PRECISION),
+        "sku_count": F.hll_sketch_agg(_hashed("sku"), SKETCH_PRECISION),
+        "buyer_count": F.hll_sketch_agg("buyer", SKETCH_PRECISION),
     }
     monthly = (
         with_keys(lines, ["order_date"])
-        .join(buyers, "order_id", "left")
+        .join(shipping.select("order_id", buyer.alias("buyer")), "order_id", "left")
         .groupBy("source_name", F.trunc("order_date", "month").alias("month"))
-        .agg(
-            F.count("*").alias("order_lines"),
-            *[F.hll_sketch_agg(value, SKETCH_PRECISION).alias(name) for name, value in counted.items()],
-        )
+        .agg(F.count("*").alias("order_lines"), *named(sketches))
     )
-    estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in counted}
+    estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in sketches}
     levels = {"month": ["source_name", "month"], "overall": ["source_name"]}
-    return at_levels(monthly, levels, {"order_lines": F.sum("order_lines"), **estimates}).drop("level")
+    measures = {"order_lines": F.sum("order_lines"), **estimates}
+    return at_levels(monthly, levels, measures).drop("level")
+
+
+def _hashed(value: ColumnOrName) -> Column:
+    """Eight bytes to shuffle in place of a text; also, a sketch would skip an empty text."""
+    return F.when(F.isnotnull(value), F.xxhash64(value))

@@ -28,7 +28,11 @@ def listing_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_spend_vs_stock(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, days: int = 7, k: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    days: int = 7,
+    k: int = 10,
 ) -> DataFrame:
     """Last week's biggest ad spenders with their stock, and those with nothing to sell."""
     tables = Tables(spark, data_dir)

@@ -62,15 +62,16 @@ def full_funnel(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN
 
 
 def listing_segments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, ref_id: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Classify Amazon and eBay listings twice a month by their traffic, and store the periods.
 
-    Returns the stored table. Periods that the traffic no longer covers stay in it.
+    Returns the stored table, or one listing's history in it. Periods that the traffic no longer
+    covers stay stored.
     """
     table = _table_by_period(spark, output_dir or new_work_folder(spark, "segments"))
     table.replace_partitions(segments.segment_listings(Tables(spark, data_dir).traffic_data))
-    return table.read().drop("owner")
+    return scope(table.read(), equal={"ref_id": ref_id}).drop("owner")
 
 
 def latest_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.sources.files import locate
+
 T = TypeVar("T")
 
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
 SMALL_INPUT_SETTING = "spark.marketlens.smallInputBytes"
 SMALL_INPUT_BYTES = 10 * 1024 * 1024
 
@@ -22,7 +27,6 @@ SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The rest cut the fixed cost of a query: no call-site capture for each expression, no class
     # loader per session, and room for all the code that the jobs generate.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -30,6 +34,9 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# The folders that materialize has created in this process, oldest first.
+_intermediates: list[tuple[SparkSession, str]] = []
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,34 +50,32 @@ def build_session(
     return spark
 
 
-def set_default(spark: SparkSession, setting: str, value: str) -> None:
-    """Give a setting a value, unless the session's owner has chosen one."""
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, value)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with some settings changed; the caller's session stays as it is."""
+    copy = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    return copy
 
 
 def allow_hot_key_splits(spark: SparkSession) -> None:
-    """Turn on the skew handling that the joins count on."""
-    set_default(spark, SPLIT_HOT_KEYS, "true")
+    """Turn on the skew handling that the joins count on, unless the session has its own say."""
+    if spark.conf.get(SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(SPLIT_HOT_KEYS, "true")
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The application's folder under ``spark.checkpoint.dir``, which every executor can reach.
+def new_work_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may go without that setting; it gets a temporary folder.
+    Only a single-machine session may go without that setting; it uses its temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="marketlens-"))
-    return context.getCheckpointDir()
-
-
-def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for output that the caller gave no place for."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        shared = tempfile.gettempdir()
+    return f"{shared.rstrip('/')}/marketlens-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def is_small(df: DataFrame) -> bool:
@@ -84,27 +89,39 @@ def is_small(df: DataFrame) -> bool:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now into the shared folder, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` now into a table in the shared folder, where it outlives any executor.
 
-
-def written_out(df: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as a Parquet table, whose real size the planner then knows.
-
-    Loops need this. A checkpoint keeps its plan's size estimate, which every join multiplies,
-    until after some passes the planner spends its time on numbers with millions of digits.
+    Unlike a checkpoint, a table tells the planner its real size, so a small one is broadcast and
+    a large one is not. A checkpoint keeps its plan's estimate, which every join multiplies; in a
+    loop, that soon has the planner computing with numbers of thousands of digits.
     """
-    path = new_work_folder(df.sparkSession, "step")
+    spark = df.sparkSession
+    path = new_work_folder(spark, "intermediate")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    _intermediates.append((spark, path))
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def reusable(df: DataFrame) -> DataFrame:
-    """Prepare ``df`` for being read several times: store it, unless recomputing is cheaper."""
+def materialize_if_large(df: DataFrame) -> DataFrame:
+    """For a result that is read repeatedly, or may be small enough to broadcast once measured."""
     return df if is_small(df) else materialize(df)
 
 
+@contextmanager
+def discarding_intermediates() -> Iterator[None]:
+    """At the end of the block, remove the folders that :func:`materialize` made during it.
+
+    Wrap a whole run in it: DataFrames built meanwhile, on any thread, can't be used afterwards.
+    """
+    earlier = len(_intermediates)
+    try:
+        yield
+    finally:
+        while len(_intermediates) > earlier:
+            system, own_folder = locate(*_intermediates.pop())
+            system.delete(own_folder, True)
+
+
 def run_together(spark: SparkSession, tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark actions at once, so that one's stragglers don't idle the cluster."""
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def modification_time(spark: SparkSession, path: str) -> int | None:
     """When a file or folder last changed, in milliseconds; None if it doesn't exist."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getFileStatus(location).getModificationTime() if system.exists(location) else None
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder doesn't exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     names = (entry.getPath().getName() for entry in system.listStatus(location))
@@ -24,7 +25,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -35,7 +36,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that readers see whole or not at all. An existing file is never replaced."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
-    system, location = _locate(spark, draft)
+    system, location = locate(spark, draft)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
@@ -46,12 +47,13 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename a file or folder to a path that is not taken yet."""
-    system, target = _locate(spark, destination)
+    system, target = locate(spark, destination)
     system.mkdirs(target.getParent())
-    if system.exists(target) or not system.rename(_locate(spark, source)[1], target):
+    if system.exists(target) or not system.rename(locate(spark, source)[1], target):
         raise FileExistsError(destination)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

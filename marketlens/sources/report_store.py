@@ -15,14 +15,15 @@ from marketlens.sources.versions import Version, VersionedFolder, VersionError
 
 
 def write_report_json(report: DataFrame, path: str, generated_on: date) -> StructType:
-    """Write one folder of JSON lines per currency, and return the schema to read them with.
+    """Write a ranked report as a folder of JSON lines per currency, and return their schema.
 
     Every line has all columns, ``ccy`` included, so that a null or odd currency comes back as it
     was and not as its folder's name.
     """
     rows = report.withColumn("generated_on", F.lit(generated_on))
-    writer = rows.withColumn("currency", currency_label("ccy")).write.partitionBy("currency")
-    writer.json(path, ignoreNullFields=False)
+    grouped = rows.withColumn("currency", currency_label("ccy"))
+    in_order = grouped.sortWithinPartitions("currency", "rank")
+    in_order.write.partitionBy("currency").json(path, ignoreNullFields=False)
     return rows.schema
 
 

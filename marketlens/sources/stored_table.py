@@ -17,13 +17,15 @@ from marketlens.sources.versions import Version, VersionedFolder, VersionError
 
 NO_VALUE = "none"
 
-# Row ids follow load order, so a delivery falls into few blocks of this many consecutive ids.
+# Row ids follow load order, so a delivery falls into few blocks of 2 ** 24 consecutive ids.
+# Block numbers wrap around, which bounds the partitions however scattered the ids are.
 ID_BLOCK_BITS = 24
+ID_BLOCKS = 4096
 
 
 def id_block(column: str = "id") -> Column:
     """A partition value that keeps rows loaded around the same time together."""
-    return F.shiftright(column, ID_BLOCK_BITS)
+    return F.pmod(F.shiftright(column, ID_BLOCK_BITS), F.lit(ID_BLOCKS))
 
 
 class StoredTable:
@@ -50,7 +52,8 @@ class StoredTable:
                 raise VersionError(f"there is no table in {self.versions.root}")
             schema = StructType.fromJson(self.version.info["schema"])
         folders = self.version.folders
-        return self._scan([folders[p] for p in folders if partitions is None or p in partitions], schema)
+        wanted = folders if partitions is None else folders.keys() & partitions
+        return self._scan([folders[partition] for partition in sorted(wanted)], schema)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in."""

@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from marketlens.functions.money import cents_or_zero, currency_label
 from marketlens.operators.joins import with_keys
 from marketlens.plans.returns.ledger import CHARGE_PREFIXES, RETURNED_ITEM, refund_postings
-from marketlens.session import set_default
+from marketlens.session import session_with
 from marketlens.streaming.inbox import catch_up, read_deliveries
 
 PAIR_COLUMNS = """
     return_id bigint, posting_id bigint, order_id string, lag_days int, ccy string,
     refunded decimal(18,2)"""
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on the executors' disks, of which a batch uploads only its changes.
+ON_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def refund_pairs(returns: DataFrame, expenses: DataFrame, max_lag_days: int = 30) -> DataFrame:
@@ -53,13 +58,16 @@ def match_refunds(
     root: str,
     files_per_batch: int | None = None,
     max_lag_days: int = 30,
+    state_partitions: int | None = None,
 ) -> None:
     """Join the two streams and append each new pair, exactly once, to :func:`matched_refunds`.
 
     There is no watermark, since a late row must still find its partner. The join's state thus
-    grows with the returns, and is kept in RocksDB rather than on the executors' heap.
+    grows with the returns, and is kept in RocksDB rather than on the executors' heap. The first
+    run fixes the number of ``state_partitions``, by default one per core.
     """
-    set_default(spark, STATE_STORE_SETTING, ON_DISK_STATE)
+    partitions = str(state_partitions or spark.sparkContext.defaultParallelism)
+    spark = session_with(spark, {**ON_DISK_STATE, "spark.sql.shuffle.partitions": partitions})
     pairs = refund_pairs(
         read_deliveries(spark, inbox, "amazon_returns", files_per_batch),
         read_deliveries(spark, inbox, "order_expenses", files_per_batch),

@@ -7,7 +7,7 @@ from functools import partial
 
 import pytest
 
-from marketlens.session import SMALL_INPUT_SETTING, allow_hot_key_splits, build_session
+from marketlens.session import SMALL_INPUT_SETTING, build_session, session_with
 from tests import awkward, helpers
 
 
@@ -26,13 +26,13 @@ def spark():
 @pytest.fixture(scope="session")
 def big_spark(spark):
     """A session that plans as for huge tables: nothing is small and nothing is broadcast."""
-    session = spark.newSession()
-    allow_hot_key_splits(session)
-    session.conf.set(SMALL_INPUT_SETTING, "-1")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "3")
-    return session
+    settings = {
+        SMALL_INPUT_SETTING: "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+    }
+    return session_with(spark, settings)
 
 
 @pytest.fixture(params=["spark", "big_spark"])

@@ -37,7 +37,8 @@ def test_percentiles_are_real_amounts_within_half_a_percent_of_their_place(spark
     returns = [(reason, amount) for reason in amounts for amount in [*amounts[reason], None]]
     draw.shuffle(returns)
     folder = data(amazon_returns=records("reason refunded_amount", *returns))
-    found = rows(approx_refund_percentiles(spark, folder), "reason refund_count largest p50 p90 p99")
+    percentiles = approx_refund_percentiles(spark, folder)
+    found = rows(percentiles, "reason refund_count largest p50 p90 p99")
     assert len(found) == len(amounts)
     for reason, n, largest, *estimates in found:
         assert (n, largest) == (len(amounts[reason]), amounts[reason][-1])
@@ -84,8 +85,8 @@ def test_a_single_tag_is_suggested_for_everything(spark, data):
 def test_refund_estimates_beat_the_median_by_far(spark, large_sample_dir):
     training = "FROM amazon_returns WHERE request_date < '2026-06-01'"
     _, [(median,)] = run_sql(large_sample_dir, f"SELECT median(refunded_amount) {training}")
-    found = rows(missing_refund_estimate(spark, large_sample_dir), "id actual_refund estimated_refund")
-    held_out = [(actual, estimate) for _, actual, estimate in found if actual is not None]
+    found = rows(missing_refund_estimate(spark, large_sample_dir))
+    held_out = [(actual, estimate) for *_, actual, estimate in found if actual is not None]
     error = statistics.mean(abs(actual - estimate) for actual, estimate in held_out)
     assert error < 0.7 * statistics.mean(abs(actual - median) for actual, _ in held_out)
 

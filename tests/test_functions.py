@@ -48,6 +48,32 @@ def test_percentages_round_half_up_and_units_half_to_even(spark):
     assert evaluate(spark, measures.whole_units, [0.5, 1.5, 2.5, 2.6], "double") == [0, 2, 2, 3]
 
 
+@pytest.mark.parametrize(
+    ("codes", "ignoring_nulls", "counting_nulls"),
+    [
+        (["y", "x", None], "x", "x"),
+        (["z", None, None], "z", None),
+        (["", "", "a", None], "", ""),
+        (["\U0001f600", "\uffff"], "\uffff", "\uffff"),
+        ([None], None, None),
+    ],
+)
+def test_the_dominant_value_is_the_commonest_then_the_smallest(
+    spark, codes, ignoring_nulls, counting_nulls
+):
+    def dominant(x):
+        return F.struct(measures.dominant_value(x), measures.dominant_value(x, count_nulls=True))
+
+    assert evaluate(spark, dominant, codes) == [(ignoring_nulls, counting_nulls)]
+
+
+def test_money_totals_round_each_amount_first(spark):
+    amounts = [0.1, 0.2, 2.675, 0.004, 0.004, 2e15 + 0.25, 1e16, float("nan"), None]
+    expected = Decimal("2000000000000003.18")
+    assert evaluate(spark, lambda x: F.sum(money.cents(x)), amounts, "double") == [expected]
+    assert evaluate(spark, money.money_total, amounts, "double") == [expected]
+
+
 def test_whole_number_and_truncate(spark):
     doubles = [600306281530.0, 1.5, 1e30, float("nan")]
     assert evaluate(spark, measures.whole_number, doubles, "double") == [600306281530, *[None] * 3]

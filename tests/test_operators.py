@@ -60,24 +60,6 @@ def test_medians_are_exact(frame):
     assert dict(medians.collect()) == {g: statistics.median(v) for g, v in values.items()}
 
 
-def test_dominant_values_break_ties_and_treat_null_as_told(frame):
-    counts = frame(
-        "k string, a string, b string, n int",
-        [
-            ("tie", "y", "y", 2),
-            ("tie", "x", "x", 2),
-            ("tie", None, None, 2),
-            ("nulls", None, None, 5),
-            ("nulls", "z", "z", 1),
-            ("spread", "p", "q", 2),
-            ("spread", "p", "r", 2),
-            ("spread", "o", "s", 3),
-        ],
-    )
-    winners = aggregates.dominant_values(counts, ["k"], ["a", "b"], "n", nulls_count_in={"a"})
-    assert rows(winners) == [("nulls", None, "z"), ("spread", "p", "s"), ("tie", "x", "x")]
-
-
 def test_shares_of_a_group_and_of_everything(frame):
     df = frame("g string, n long", [("a", 1), ("a", 2), (None, 5)])
     assert rows(aggregates.share_of_total(df, "n", ["g"], "pct"), "n pct") == [

@@ -68,7 +68,8 @@ def test_an_export_never_replaces_a_folder(frame, tmp_path):
 
 def test_a_delivery_is_typed_defaulted_and_judged(spark, frame, tmp_path):
     # A made-up delivery with one fault of each kind.
-    lines = ["id,day,note", '1,2026-07-01," a ""b"" "', '2,2026-07-01,""', "3,,x", "4,soon,x", "5,x"]
+    lines = ["id,day,note", '1,2026-07-01," a ""b"" "', '2,2026-07-01,""']
+    lines += ["3,,x", "4,soon,x", "5,x"]
     (tmp_path / "in.csv").write_bytes("\r\n".join(lines).encode())
     schema = frame("id int, day date, note string", []).schema
     loaded = load_csv(spark, f"{tmp_path}/in.csv", schema, {"note": "none"}, required=["day"])

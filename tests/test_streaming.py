@@ -54,7 +54,8 @@ def test_reports_follow_corrections_and_survive_a_crash(spark, data, inbox, root
         return records("id request_date refunded_amount", *returns)
 
     def published(name):
-        return rows(reports.published_reports(spark, root).read(name), "return_count total_refunded")
+        report = reports.published_reports(spark, root).read(name)
+        return rows(report, "return_count total_refunded")
 
     deliver("amazon_returns", amazon((1, JULY, None), (2, MAY, 2.0)))
     deliver("ebay_returns", ebay)
@@ -79,7 +80,7 @@ def test_the_newest_sync_of_a_message_wins_in_any_order(spark, inbox, root, deli
         # The messages are made up for the test.
         return records("id message_id message_content is_resolved", *versions, source=1, no_reply=0)
 
-    far_ahead = 2**40
+    far_ahead = 2**30
     deliver("support_messages", syncs((5, "m1", "first", 0), (6, None, "no key", 0)))
     deliver("support_messages", syncs((far_ahead, "m1", None, 1), (far_ahead + 1, "m2", "hi", 0)))
     messages.sync_messages(spark, inbox, root, files_per_batch=1)
@@ -122,7 +123,8 @@ def test_refunds_pair_up_once_whichever_side_is_first(spark, inbox, root, delive
         return records("id order_id date charge_type", *bookings, **shared)
 
     deliver("amazon_returns", returns((1, "O1", JULY)))
-    deliver("order_expenses", postings((20, "O2", MAY, "Principal|0"), (21, "O1", JULY, "Principal")))
+    deliver("order_expenses", postings((20, "O2", MAY, "Principal|0")))
+    deliver("order_expenses", postings((21, "O1", JULY, "Principal")))
     refunds.match_refunds(spark, inbox, root)
     forget_last_batch(tmp_path)
 
