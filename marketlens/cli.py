@@ -146,7 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marketlens", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     common = {
-        "--input": {"required": True, "help": "folder of the source tables"},
+        "--input": {"required": True, "help": "folders of the source tables, comma-separated"},
         "--output": {"required": True, "help": "folder in which the job keeps its results"},
         "--inbox": {"required": True, "help": "folder with a subfolder of deliveries per table"},
         "--run-date": {

@@ -32,6 +32,11 @@ def start_of(unit: str, day: date) -> date:
     return date(day.year, day.month - (day.month - 1) % MONTHS_PER_UNIT[unit], 1)
 
 
+def month_column(day: str) -> str:
+    """The name of the partition column of a table laid out by the month of ``day``."""
+    return f"{day}_month"
+
+
 @dataclass(frozen=True)
 class Period:
     """The days from ``start`` up to, not including, ``end``; open-ended without an ``end``."""

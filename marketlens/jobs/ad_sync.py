@@ -56,7 +56,7 @@ class AdSync:
         The state serves as one more, earlier extract, so any backlog takes a single pass.
         """
         day = F.col("snapshot_date")
-        pending = with_keys(extracts, ["snapshot_date"])
+        pending = with_keys(extracts, ["snapshot_date"]).select(table_schema("ppc").names)
         if self.applied_through:
             pending = pending.where(day > F.lit(self.applied_through))
         if through:

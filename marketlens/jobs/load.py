@@ -1,4 +1,8 @@
-"""Typed copies of the reports' dated source tables, laid out by month."""
+"""Typed copies of the reports' dated source tables, laid out by month.
+
+The folder of copies serves as input in place of the sources; queries then read only the months
+that they ask about.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.money import cents
+from marketlens.functions.periods import month_column
 from marketlens.operators.joins import stack
 from marketlens.session import run_together
 from marketlens.sources.stored_table import StoredTable
@@ -32,7 +37,8 @@ DATED_TABLES = {
 
 def monthly_table(spark: SparkSession, root: str, name: str) -> StoredTable:
     """The stored copy of a dated table. Its partitions are the first days of the months."""
-    return StoredTable(spark, f"{root}/{name}", "month", F.trunc(DATED_TABLES[name].day, "month"))
+    day = DATED_TABLES[name].day
+    return StoredTable(spark, f"{root}/{name}", month_column(day), F.trunc(day, "month"))
 
 
 def load_source_tables(tables: Tables, root: str) -> None:
@@ -42,7 +48,8 @@ def load_source_tables(tables: Tables, root: str) -> None:
     """
     writes = {}
     for name, table in DATED_TABLES.items():
-        typed = tables[name].withColumns({amount: cents(amount) for amount in table.amounts})
+        source = tables[name].drop(month_column(table.day))
+        typed = source.withColumns({amount: cents(amount) for amount in table.amounts})
         writes[name] = partial(monthly_table(tables.spark, root, name).replace, typed)
     run_together(tables.spark, writes)
 

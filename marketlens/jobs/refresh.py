@@ -74,7 +74,8 @@ def refresh_reports(
         )
 
     try:
-        steps = {name: partial(_stage, name, tables, store, run_date) for name in names}
+        sources = reports.with_shared_lines(tables, names, run_date)
+        steps = {name: partial(_stage, name, sources, store, run_date) for name in names}
         staged = run_together(tables.spark, steps)
         _check_floors(staged, floors)
         published = _without_incomplete_lists(staged)

@@ -11,6 +11,7 @@ from marketlens.functions.columns import ColumnOrName, named, recode
 from marketlens.functions.measures import percent, ratio, rounded_percent
 from marketlens.functions.money import MONEY, money_total
 from marketlens.functions.periods import Period
+from marketlens.operators.filters import during
 from marketlens.operators.joins import join_null_safe
 from marketlens.session import is_small, materialize, materialize_if_large
 
@@ -93,7 +94,7 @@ def compare_periods(
     current, previous = f"current_{amount}", f"previous_{amount}"
     change = F.col(current) - F.col(previous)
     return (
-        df.where(Period(earliest).contains(day))
+        during(df, day, Period(earliest))
         .select(*keys, amount, F.inline(memberships))
         .groupBy("period", *keys)
         .agg(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import all_of, any_of
+from marketlens.functions.periods import Period, month_column, start_of
 from marketlens.functions.text import contains_any_case
 from marketlens.operators.joins import keep_matching
 from marketlens.operators.ranking import with_rank
@@ -32,6 +33,17 @@ def scope(
     )
 
 
+def during(df: DataFrame, day: str, period: Period) -> DataFrame:
+    """Keep the rows dated in ``period``, skipping whole folders of a table laid out by month.
+
+    Parquet's own statistics don't help here: Spark doesn't use them for zoneless timestamps.
+    """
+    if month_column(day) in df.columns:
+        months = Period(start_of("month", period.start), period.end)
+        df = df.where(months.contains(F.col(month_column(day)).try_cast("date")))
+    return df.where(period.contains(day))
+
+
 def search_text(df: DataFrame, columns: Sequence[str], term: str) -> DataFrame:
     """Keep the rows that hold ``term``, literally and in any case, in one of ``columns``."""
     return df.where(any_of(contains_any_case(column, term) for column in columns))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.periods import Period, add_months
-from marketlens.operators.filters import scope
+from marketlens.operators.filters import during, scope
 from marketlens.plans.ads import history, performance, shopping, targeting
 from marketlens.plans.ads.entities import named_like
 from marketlens.settings import DEFAULT_RUN_DATE
@@ -119,7 +119,7 @@ def ad_change_history(
     """Last week's status and bid changes on Amazon, with the name of the campaign."""
     ppc, period = Tables(spark, data_dir).ppc, Period.days_before(run_date, days)
     changes = scope(history.entity_changes(ppc), equal={"field": field, "new_value": new_value})
-    return history.with_campaign_name(changes.where(period.contains("changed_at")), ppc)
+    return history.with_campaign_name(during(changes, "changed_at", period), ppc)
 
 
 def ad_automation_history(
@@ -133,4 +133,4 @@ def ad_automation_history(
 
 def _one_month(tables: Tables, run_date: date, months_back: int) -> DataFrame:
     month = Period.month_of(add_months(run_date, -months_back))
-    return tables.ppc_performance.where(month.contains("date"))
+    return during(tables.ppc_performance, "date", month)

@@ -16,7 +16,7 @@ from marketlens.functions.columns import ColumnOrName, any_of, as_column, is_tru
 from marketlens.functions.json_text import json_string, json_string_array
 from marketlens.functions.text import folded
 from marketlens.operators.joins import drop_matching, keep_matching, union_all, with_keys
-from marketlens.operators.ranking import ascending, with_rank
+from marketlens.operators.ranking import ascending, top_k, with_rank
 from marketlens.session import materialize_if_large
 
 # Codes in eBay's message columns.
@@ -173,6 +173,19 @@ def tag_counts(messages: DataFrame) -> DataFrame:
     )
 
 
+def tag_samples(messages: DataFrame, k: int) -> DataFrame:
+    """The ``k`` latest messages of each channel and tag. Only those are decoded."""
+    topic, newest_first = ["source", "tag_name"], [F.desc_nulls_last("date"), F.desc("id")]
+    return top_k(with_keys(messages, ["tag_name"]), topic, newest_first, k).select(
+        *topic,
+        "rank",
+        "id",
+        F.col("date").alias("received_at"),
+        "tag_phrase",
+        readable("message_content").alias("body"),
+    )
+
+
 def _from_ebay_member() -> Column:
     has_sender = F.col("sender_id") != EBAY_SYSTEM_SENDER
     return (F.col("source") == EBAY) & F.col("ext_message_id").isNotNull() & has_sender

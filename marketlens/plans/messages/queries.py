@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.channels import AMAZON, EBAY, SHOPIFY
 from marketlens.functions.periods import Period
-from marketlens.operators.filters import lookup_records, scope, search_text
+from marketlens.operators.filters import during, lookup_records, scope, search_text
 from marketlens.plans.messages import causes, inbox, threads, tool_log
 from marketlens.plans.returns.normalize import recent_amazon
 from marketlens.session import materialize_if_large, new_work_folder
@@ -94,8 +94,16 @@ def message_tag_counts(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, days: int = 30
 ) -> DataFrame:
     """The topics of the last 30 days' messages per channel, each with its latest example."""
-    lately = Period.lookback(run_date, days=days).contains("date")
-    return inbox.tag_counts(Tables(spark, data_dir).support_messages.where(lately))
+    lately = Period.lookback(run_date, days=days)
+    return inbox.tag_counts(during(Tables(spark, data_dir).support_messages, "date", lately))
+
+
+def message_tag_samples(
+    spark: SparkSession, data_dir: str, tag: str | None = None, k: int = 5
+) -> DataFrame:
+    """Each channel's latest messages on every topic, with the words that earned them the tag."""
+    messages = scope(Tables(spark, data_dir).support_messages, equal={"tag_name": tag})
+    return inbox.tag_samples(messages, k)
 
 
 def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:

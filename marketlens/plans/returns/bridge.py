@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.allocation import attribute_first
+from marketlens.operators.joins import narrow_to
+from marketlens.session import materialize_if_large
 
 ORDER_ITEM = ("order_id", "listing_id")
 
@@ -22,6 +24,13 @@ def sold_skus(lines: DataFrame) -> DataFrame:
     return lines.select("order_id", F.col("item_id").alias("listing_id"), "sku")
 
 
+def returned_lines(lines: DataFrame, ebay_returns: DataFrame) -> DataFrame:
+    """All that the bridge needs of the order lines for these returns, kept for repeated use."""
+    wanted = ebay_returns.select("order_id", F.col("listing_id").alias("item_id"))
+    keys = wanted.columns
+    return materialize_if_large(narrow_to(lines.select(*keys, "sku"), wanted, keys))
+
+
 def with_first_sku(ebay_returns: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the smallest ``sku`` sold under each return's order item; null if there is none."""
     return attribute_first(ebay_returns, sold_skus(lines), ORDER_ITEM, "sku")

@@ -22,6 +22,7 @@ from marketlens.functions.measures import exact
 from marketlens.functions.money import cents_or_zero, currency_label
 from marketlens.functions.periods import ONE_DAY, Period
 from marketlens.functions.text import without_prefix
+from marketlens.operators.filters import during
 from marketlens.operators.joins import union_all
 from marketlens.sources.tables import Tables
 
@@ -126,14 +127,12 @@ def report_window(run_date: date) -> Period:
 
 def recent_amazon(tables: Tables, run_date: date) -> DataFrame:
     """Amazon's normalised returns in the report window."""
-    in_window = report_window(run_date).contains("request_date")
-    return normalize_amazon(tables.amazon_returns.where(in_window))
+    return normalize_amazon(during(tables.amazon_returns, "request_date", report_window(run_date)))
 
 
 def recent_ebay(tables: Tables, run_date: date) -> DataFrame:
     """eBay's normalised returns in the report window."""
-    in_window = report_window(run_date).contains("request_date")
-    return normalize_ebay(tables.ebay_returns.where(in_window))
+    return normalize_ebay(during(tables.ebay_returns, "request_date", report_window(run_date)))
 
 
 def as_loaded_by(tables: Tables, day: date) -> Tables:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.channels import AMAZON
 from marketlens.functions.measures import whole_units
 from marketlens.functions.periods import Period
-from marketlens.operators.filters import scope
+from marketlens.operators.filters import during, scope
 from marketlens.operators.joins import stack, with_keys
 from marketlens.operators.ranking import with_pages
 from marketlens.plans.listings.identity import sku_groups
@@ -253,7 +253,7 @@ def refund_detail_extract(
     Returns the extract as read back.
     """
     tables = Tables(spark, data_dir)
-    recent = tables.amazon_returns.where(normalize.report_window(run_date).contains("request_date"))
+    recent = during(tables.amazon_returns, "request_date", normalize.report_window(run_date))
     extract = ledger.refund_detail(scope(recent, equal={"sku": sku}), tables.order_expenses)
     path = output_dir or new_work_folder(spark, "refund-extract")
     export_csv(extract, path)

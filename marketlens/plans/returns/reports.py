@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 from decimal import Decimal
 
@@ -13,6 +13,7 @@ from marketlens.functions.money import cents, rounded_total
 from marketlens.operators.filters import scope
 from marketlens.operators.joins import stack
 from marketlens.plans.returns import hotspots, mismatch
+from marketlens.plans.returns.bridge import returned_lines
 from marketlens.plans.returns.normalize import recent_amazon, recent_ebay
 from marketlens.sources.tables import Tables
 
@@ -58,6 +59,14 @@ def build_report(name: str, tables: Tables, run_date: date, rank_skus: bool = Tr
     return hotspots.rank_skus(totals) if rank_skus else totals
 
 
+def with_shared_lines(tables: Tables, names: Collection[str], run_date: date) -> Tables:
+    """Read the order lines, by far the largest source, once for both reports that use them."""
+    if EBAY_SKUS not in names or EBAY_MISMATCHES not in names:
+        return tables
+    returns = recent_ebay(tables, run_date)
+    return tables.replacing(order_transaction=returned_lines(tables.order_transaction, returns))
+
+
 def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Reports in one table, told apart by ``report``; ``subject`` is a row's reason or SKU."""
     with_subjects = {

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.channels import AMAZON, SOURCE_NAMES, channel_code, listing_id
 from marketlens.functions.money import cents, money_total
 from marketlens.functions.periods import Period
-from marketlens.operators.filters import scope
+from marketlens.operators.filters import during, scope
 from marketlens.operators.joins import lookup, narrow_to
 
 COMPLETED_STATUS = "Completed"
@@ -30,7 +30,7 @@ def completed(
     sold = lines.where(F.col("order_status") == COMPLETED_STATUS)
     if channel is not None:
         sold = of_channel(sold, channel)
-    return sold if period is None else sold.where(period.contains("order_date"))
+    return sold if period is None else during(sold, "order_date", period)
 
 
 def fulfilment() -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.channels import AMAZON, LISTING
 from marketlens.functions.periods import Period
+from marketlens.operators.filters import during
 from marketlens.plans.ads.entities import current_campaigns, named_like
 from marketlens.plans.ads.performance import per_product
 from marketlens.plans.stock import demand, health, levels
@@ -36,7 +37,7 @@ def ad_spend_vs_stock(
 ) -> DataFrame:
     """Last week's biggest ad spenders with their stock, and those with nothing to sell."""
     tables = Tables(spark, data_dir)
-    lately = tables.ppc_performance.where(Period.lookback(run_date, days=days).contains("date"))
+    lately = during(tables.ppc_performance, "date", Period.lookback(run_date, days=days))
     spend = demand.spend_per_listing(lately, current_campaigns(tables.ppc))
     return demand.top_spenders(spend, listing_stock(spark, data_dir), k)
 
@@ -50,7 +51,7 @@ def campaign_stock(
 ) -> DataFrame:
     """The UK stock of the SKUs that each Amazon campaign advertised in the last 30 days."""
     tables = Tables(spark, data_dir)
-    lately = tables.ppc_performance.where(Period.lookback(run_date, days=days).contains("date"))
+    lately = during(tables.ppc_performance, "date", Period.lookback(run_date, days=days))
     campaigns = named_like(current_campaigns(tables.ppc, AMAZON), campaign)
     rows = demand.advertised_sku_stock(lately, campaigns, tables.inv_final_stock, "UK")
     return rows.withColumnRenamed("stock", "uk_stock")
@@ -75,7 +76,7 @@ def traffic_vs_stock(
 ) -> DataFrame:
     """Last month's organic traffic per listing beside its stock: seen, but can it be supplied?"""
     last_month = Period.last_completed("month", run_date)
-    traffic = Tables(spark, data_dir).traffic_data.where(last_month.contains("date"))
+    traffic = during(Tables(spark, data_dir).traffic_data, "date", last_month)
     seen = organic_funnel(traffic, LISTING).select(*LISTING, "impressions", "clicks")
     return levels.with_listing_stock(seen, listing_stock(spark, data_dir))
 
@@ -83,7 +84,7 @@ def traffic_vs_stock(
 def sku_health(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each SKU's revenue, platform costs, ad spend and profit last month, and its days of stock."""
     tables, last_month = Tables(spark, data_dir), Period.last_completed("month", run_date)
-    ads = per_product(tables.ppc_performance.where(last_month.contains("date")), tables.ppc)
+    ads = per_product(during(tables.ppc_performance, "date", last_month), tables.ppc)
     return health.profit_and_cover(
         tables.order_transaction, tables.order_expenses, ads, tables.inv_final_stock, last_month
     )

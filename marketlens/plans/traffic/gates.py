@@ -13,6 +13,7 @@ from marketlens.functions.measures import percent, total
 from marketlens.functions.money import cents, rounded_total
 from marketlens.functions.periods import Period
 from marketlens.operators.aggregates import with_group_totals
+from marketlens.operators.filters import during
 from marketlens.operators.joins import side_by_side, with_keys
 from marketlens.plans.listings.catalogue import valid_listings
 from marketlens.plans.sales.lines import completed
@@ -167,7 +168,7 @@ def _trade_figures(
         .withColumns({"revenue": cents("order_total"), "order_lines": F.lit(1)})
         .select(*AMAZON_LISTING, "revenue", "units", "order_lines")
     )
-    returned = returns.where(period.contains("request_date")).select(
+    returned = during(returns, "request_date", period).select(
         *AMAZON_LISTING, F.lit(1).alias("return_count")
     )
     return side_by_side([offered, sold, returned], AMAZON_LISTING)
@@ -175,7 +176,7 @@ def _trade_figures(
 
 def _traffic_figures(traffic: DataFrame, period: Period) -> DataFrame:
     both = Period(Period.days_before(period.start, period.days).start, period.end)
-    rows = traffic.where((F.col("which_channel") == AMAZON) & both.contains("date"))
+    rows = during(traffic, "date", both).where(F.col("which_channel") == AMAZON)
     is_current = period.contains("date")
 
     def now(name: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.channels import AMAZON, LISTING
 from marketlens.functions.periods import Period
-from marketlens.operators.filters import scope
+from marketlens.operators.filters import during, scope
 from marketlens.operators.joins import with_keys
 from marketlens.operators.ranking import with_rank
 from marketlens.plans.ads.performance import per_product
@@ -141,11 +141,11 @@ def _sales(tables: Tables, period: Period) -> DataFrame:
 
 
 def _traffic(tables: Tables, period: Period) -> DataFrame:
-    return tables.traffic_data.where(period.contains("date"))
+    return during(tables.traffic_data, "date", period)
 
 
 def _ads(tables: Tables, period: Period) -> DataFrame:
-    return per_product(tables.ppc_performance.where(period.contains("date")), tables.ppc)
+    return per_product(during(tables.ppc_performance, "date", period), tables.ppc)
 
 
 def _gates(tables: Tables, run_date: date) -> DataFrame:

@@ -17,6 +17,7 @@ from marketlens.functions.measures import total
 from marketlens.functions.money import rounded_total
 from marketlens.functions.periods import Period, add_months
 from marketlens.operators.aggregates import exact_medians
+from marketlens.operators.filters import during
 from marketlens.operators.joins import join_null_safe, side_by_side, with_keys
 from marketlens.plans.sales.lines import completed, listing_sales
 from marketlens.session import materialize_if_large
@@ -95,7 +96,7 @@ def latest_segments(traffic: DataFrame, lines: DataFrame) -> DataFrame:
     previous = F.lag("segment_name").over(Window.partitionBy(*LISTING).orderBy("period_start"))
     sales = side_by_side([listing_sales(completed(lines, period=latest))], LISTING)
     return (
-        segment_listings(traffic.where(Period(starts[-1]).contains("date")))
+        segment_listings(during(traffic, "date", Period(starts[-1])))
         .withColumn("previous_segment_name", previous)
         .where(latest.contains("period_start"))
         .join(sales, list(LISTING), "left")

@@ -17,6 +17,9 @@ from marketlens.sources.versions import Version, VersionedFolder, VersionError
 
 NO_VALUE = "none"
 
+# Where a version notes that one folder holds all partitions, and so is a plain Parquet table.
+WHOLE_TABLE = "whole_table"
+
 # Row ids follow load order, so a delivery falls into few blocks of 2 ** 24 consecutive ids.
 # Block numbers wrap around, which bounds the partitions however scattered the ids are.
 ID_BLOCK_BITS = 24
@@ -61,7 +64,8 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> Version:
         """Make ``rows`` the whole table. They are written as they come, without a shuffle."""
-        return self._commit({}, self._write(rows, regroup=False), rows.schema, {})
+        folder = self.versions.new_folder()
+        return self._commit({}, self._write(rows, folder), rows.schema, {WHOLE_TABLE: folder})
 
     def replace_partitions(
         self,
@@ -75,7 +79,7 @@ class StoredTable:
         ``verify`` sees the rows as written and may raise to keep them from going live. ``info``
         is committed together with them.
         """
-        written = self._write(rows, regroup=True)
+        written = self._write(rows, self.versions.new_folder(), regroup=True)
         if verify:
             verify(self._scan(list(written.values()), rows.schema))
         kept = {p: folder for p, folder in self.version.folders.items() if p not in partitions}
@@ -92,10 +96,9 @@ class StoredTable:
         merged = upsert(stored, updates, list(keys)).drop("action")
         return self.replace_partitions(merged, verify=verify)
 
-    def _write(self, rows: DataFrame, regroup: bool) -> dict[str, str]:
+    def _write(self, rows: DataFrame, folder: str, regroup: bool = False) -> dict[str, str]:
         if self._name in rows.columns:
             raise ValueError(f"the partition name {self._name} is also the name of a column")
-        folder = self.versions.new_folder()
         labelled = rows.withColumn(self._name, self._value)
         # Rebalancing gives files of even size: it merges small partitions and splits hot ones.
         arranged = labelled.hint("rebalance", self._name) if regroup else labelled

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlens.functions.periods import month_column
 from marketlens.session import allow_hot_key_splits
 from marketlens.sources import files
 from marketlens.sources.schemas import TABLE_COLUMNS, table_schema
+from marketlens.sources.stored_table import WHOLE_TABLE
+from marketlens.sources.versions import VersionedFolder
 
 
 class SourceError(Exception):
@@ -18,22 +21,27 @@ class SourceError(Exception):
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``<data_dir>/<name>.parquet``, a file or a folder, with its declared columns."""
-    path = f"{data_dir}/{name}.parquet"
-    modified = files.modification_time(spark, path)
-    if modified is None:
-        raise SourceError(f"table {name} is missing: there is no {path}")
+    """Scan a source table with its declared columns.
+
+    The table is ``<data_dir>/<name>.parquet``, a file or a folder, or else a monthly copy in
+    ``<data_dir>/<name>``. Of several comma-separated folders, the first that has it is used.
+    """
+    path, modified = _find(spark, data_dir, name)
     stored, declared = _stored_schema(spark, path, modified), table_schema(name)
     rows = spark.read.schema(stored).parquet(path)
     return rows if stored == declared else conform(rows, declared, name)
 
 
 def conform(df: DataFrame, schema: StructType, table: str) -> DataFrame:
-    """Select the columns of ``schema`` in its types; a value that doesn't fit becomes null."""
+    """Select the columns of ``schema`` in its types; a value that doesn't fit becomes null.
+
+    A month by which the table is partitioned stays too, for filters to skip folders by.
+    """
     missing = [name for name in schema.names if name not in df.columns]
     if missing:
         raise SourceError(f"table {table} is missing columns: {', '.join(missing)}")
-    return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema])
+    months = [name for name in map(month_column, schema.names) if name in df.columns]
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema], *months)
 
 
 class Tables:
@@ -70,6 +78,17 @@ class Tables:
                 self[name].createOrReplaceTempView(name)
 
 
+def _find(spark: SparkSession, data_dir: str, name: str) -> tuple[str, int]:
+    for folder in str(data_dir).split(","):
+        path = f"{folder}/{name}.parquet"
+        if (modified := files.modification_time(spark, path)) is not None:
+            return path, modified
+        copies = VersionedFolder(spark, f"{folder}/{name}")
+        if WHOLE_TABLE in (live := copies.live()).info:
+            return copies.path(live.info[WHOLE_TABLE]), live.number
+    raise SourceError(f"table {name} is missing: there is no {name}.parquet in {data_dir}")
+
+
 @lru_cache(maxsize=256)
 def _stored_schema(spark: SparkSession, path: str, modified: int) -> StructType:
     """Reading a footer takes a Spark job, so it is read again only when the table has changed."""

@@ -35,6 +35,7 @@ def test_fees_are_split_over_a_basket_and_stay_in_their_currency(query, data):
         ("ShipmentEventList", "Commission", "GBP", -3.0),
         ("RefundEventList", "Principal", "GBP", -4.0),
         ("ShipmentEventList", None, "EUR", -1.0),
+        ("AdjustmentEventList", "Commission", "USD", -9.0),
         source=1,
         order_id="O1",
     )

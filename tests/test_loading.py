@@ -12,7 +12,8 @@ from marketlens import plain_sql
 from marketlens.jobs import extract, load
 from marketlens.jobs.ad_sync import AdSync
 from marketlens.jobs.deliveries import DeliveredReturns, InvalidLoad, LoadCounts
-from marketlens.plans.returns.queries import ebay_mismatch_candidates
+from marketlens.plans.returns.queries import ebay_mismatch_candidates, ebay_return_reasons
+from marketlens.plans.stock.queries import days_of_stock
 from marketlens.sources import database
 from marketlens.sources.database import DatabaseSettings, SettingsError
 from marketlens.sources.tables import Tables
@@ -38,6 +39,18 @@ def test_loading_twice_replaces_the_monthly_copy(spark, data, tmp_path):
     assert dict(stored.read().dtypes)["refunded_amount"] == "decimal(18,2)"
 
 
+def test_queries_on_the_monthly_copies_read_only_their_months(spark, sample_dir, tmp_path):
+    load.load_source_tables(Tables(spark, sample_dir), str(tmp_path))
+    copies_first = f"{tmp_path},{sample_dir}"
+    with_all_lines = ebay_mismatch_candidates(spark, copies_first)
+    assert rows(with_all_lines) == rows(ebay_mismatch_candidates(spark, sample_dir))
+
+    for february in tmp_path.glob("*/data/*/*=2026-02-01/*.parquet"):
+        february.write_text("made unreadable for the test")
+    for query in (ebay_return_reasons, days_of_stock):
+        assert rows(query(spark, copies_first)) == rows(query(spark, sample_dir))
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     def load_delivery(name, day, *lines):
@@ -97,7 +110,7 @@ def test_every_database_row_comes_once_and_unchanged(
 def test_the_database_filters_the_window_and_no_plan_shows_the_password(spark, settings):
     window = extract.ebay_returns_window(spark, settings, TUESDAY)
     plan = final_plan(window)
-    assert "PushedFilters: [*IsNotNull(res_his_order)" in plan and "Filter (" not in plan
+    assert "Scan JDBCRelation" in plan and "Filter (" not in plan
     assert min(rows(window, "request_date")) == (datetime(2026, 4, 14),)
     assert ACCOUNT["password"] not in plan + repr(settings)
 

@@ -72,10 +72,10 @@ def test_a_run_stopped_before_its_commit_is_invisible_and_can_be_rerun(tables, s
 
 
 def test_a_missing_source_fails_the_run_and_is_logged(spark, store, tmp_path):
-    with pytest.raises(SourceError, match="amazon_returns"):
+    with pytest.raises(SourceError, match="ebay_returns"):
         refresh_reports(Tables(spark, str(tmp_path)), store(), TUESDAY)
     assert store().generated_on is None
-    assert "amazon_returns is missing" in refresh_log(store()).read().first().detail
+    assert "ebay_returns is missing" in refresh_log(store()).read().first().detail
 
 
 def test_a_rollback_switches_all_reports_and_needs_an_earlier_version(tables, store):
