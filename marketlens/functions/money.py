@@ -29,17 +29,25 @@ def cents_or_zero(amount: ColumnOrName) -> Column:
     return F.coalesce(cents(amount), F.lit(0).cast(MONEY))
 
 
-def money_total(amount: ColumnOrName) -> Column:
-    """The sum of amounts stored as doubles, each rounded to cents first; missing ones count 0.
+def minor_units(amount: ColumnOrName) -> Column:
+    """:func:`cents` as an integer, 19.99 as 1999, which is several times faster to add up.
 
-    Nearly all are whole cents already and are added as integers, which is about three times as
-    fast as going through a decimal on every row.
+    Nearly all stored amounts are whole cents already and get there without becoming a decimal.
     """
     value = as_column(amount).cast("double")
     nearest, rounded = F.rint(value * 100), cents(amount) * 100
     is_whole = (nearest / 100 == value) & (F.abs(value) < _EXACT_BELOW)
-    in_cents = F.when(is_whole, nearest.cast("bigint")).otherwise(rounded.cast("bigint"))
-    return (total(in_cents).cast("decimal(20,0)") / 100).cast(MONEY)
+    return F.when(is_whole, nearest.cast("bigint")).otherwise(rounded.cast("bigint"))
+
+
+def from_minor_units(units: ColumnOrName) -> Column:
+    """The amount that :func:`minor_units` stand for."""
+    return (as_column(units) * F.expr("0.01")).cast(MONEY)
+
+
+def money_total(amount: ColumnOrName) -> Column:
+    """The sum of amounts stored as doubles, each rounded to cents first; missing ones count 0."""
+    return from_minor_units(total(minor_units(amount)))
 
 
 def rounded_total(amount: ColumnOrName) -> Column:

@@ -53,7 +53,8 @@ class AdSync:
     def apply(self, extracts: DataFrame, through: date | None = None) -> None:
         """Apply the extracts newer than the last one applied, optionally only up to a date.
 
-        The state serves as one more, earlier extract, so any backlog takes a single pass.
+        The state serves as one more, earlier extract, so any backlog takes a single pass. Rows
+        that arrive later for a day already applied are ignored; the next extract supersedes them.
         """
         day = F.col("snapshot_date")
         pending = with_keys(extracts, ["snapshot_date"]).select(table_schema("ppc").names)

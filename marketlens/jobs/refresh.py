@@ -58,6 +58,8 @@ def refresh_reports(
     def record(outcome: str, detail: str | None = None) -> None:
         counts = {name: report.row_count for name, report in staged.items()}
         log.info("refresh for %s %s; rows: %s", run_date, outcome, counts)
+        if detail:
+            log.warning("the live reports stay as they were: %s", detail)
         refresh_log(store).append(
             {
                 "run_date": run_date,

@@ -48,7 +48,7 @@ def allocate_even(
     per_target = (
         lookup(facts, sizes, keys, how).groupBy(*keys, *by, "_targets").agg(*shares, *alongside)
     )
-    if is_small(per_target):
+    if is_small(per_target) or sizes.where(parts > TARGETS_PER_SALT).isEmpty():
         return per_target.join(targets, list(keys), how).drop("_targets")
 
     salts = F.ceil(parts / TARGETS_PER_SALT)

@@ -10,7 +10,7 @@ from marketlens.functions.json_text import json_integer
 from marketlens.functions.text import non_blank
 from marketlens.operators.joins import drop_matching, lookup, with_keys
 from marketlens.plans.messages.inbox import reporting_day
-from marketlens.plans.messages.tool_log import ROOT_CAUSE_TYPE, phrase_entries
+from marketlens.plans.messages.tool_log import ROOT_CAUSE_TYPE, phrase_entries, with_payload
 
 CONFIRMATION_ACTION = "root_cause_confirmed"
 UNCONFIRMED = "LLM suggestion (not confirmed)"
@@ -25,9 +25,8 @@ def confirmation_status(messages: DataFrame, logs: DataFrame) -> DataFrame:
     """
     message_id = json_integer("data", "message_row_id", allow_quoted=True)
     confirmations = (
-        logs.where(F.col("action") == CONFIRMATION_ACTION)
-        .select(message_id.alias("id"), "source", "date")
-        .groupBy("id", "source")
+        with_payload(logs, CONFIRMATION_ACTION, {"message_row_id": message_id})
+        .groupBy(F.col("message_row_id").alias("id"), "source")
         .agg(F.min("date").alias("date"))
         .groupBy("id")
         .agg(F.collect_list(F.struct("source", "date")).alias("per_channel"))

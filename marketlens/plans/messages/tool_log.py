@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import named, recode
@@ -57,15 +59,21 @@ def daily_activity(logs: DataFrame, messages: DataFrame) -> DataFrame:
     return with_store_name(totals, messages).select(*keys, "ss_name", *measures)
 
 
+def with_payload(logs: DataFrame, action: str, fields: Mapping[str, Column]) -> DataFrame:
+    """The log rows of one action whose payload yields all of ``fields``, with those added."""
+    # Behind a generator, so that filters on the fields can't move down to the scan, where they
+    # would have every row of the log parsed and not just those of this action.
+    payload = F.inline(F.array(F.struct(*named(fields))))
+    return with_keys(logs.where(F.col("action") == action).select("*", payload), fields)
+
+
 def phrase_entries(logs: DataFrame) -> DataFrame:
-    """Each well-formed addition to the dictionary: ``send_type``, ``phrase``, date and user."""
-    entries = logs.where(F.col("action") == PHRASE_ACTION).select(
-        json_integer("data", "send_type").alias("send_type"),
-        non_blank(json_string("data", "phrase")).alias("phrase"),
-        "date",
-        "user_id",
-    )
-    return with_keys(entries, ["send_type", "phrase"])
+    """Each well-formed addition to the dictionary, with its ``send_type`` and ``phrase``."""
+    fields = {
+        "send_type": json_integer("data", "send_type"),
+        "phrase": non_blank(json_string("data", "phrase")),
+    }
+    return with_payload(logs, PHRASE_ACTION, fields)
 
 
 def phrase_summary(entries: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.channels import AMAZON, GOOGLE_ADS, listing_id
 from marketlens.functions.measures import exact, ratio, total
-from marketlens.functions.money import MONEY, marketplace_currency, rounded_total
+from marketlens.functions.money import MONEY, from_minor_units, marketplace_currency, rounded_total
 from marketlens.functions.periods import Period
 from marketlens.operators.allocation import allocate_even
 from marketlens.operators.joins import side_by_side, union_all
@@ -58,7 +58,8 @@ def profit_and_cover(
 def _platform_shares(sold: DataFrame, expenses: DataFrame) -> DataFrame:
     order = ["source_name", "order_id"]
     costs = side_by_side([order_costs(expenses)], [*order, "ccy"])
-    return allocate_even(costs, sold, order, "sku", {"platform_cost": "platform_cost"}, by=["ccy"])
+    amounts = {"platform_cost": from_minor_units("platform_cost")}
+    return allocate_even(costs, sold, order, "sku", amounts, by=["ccy"])
 
 
 def _ad_shares(sold: DataFrame, product_ads: DataFrame) -> DataFrame:
