@@ -69,10 +69,10 @@ class DeliveredReturns:
         self.rejected.replace_partitions(rejects)
 
         updates = stamped(rows.where(~is_rejected).select(*schema.names), loaded_on)
-        stored = self.table.read(self.table.partitions_of(updates), updates.schema)
-        merged = upsert(stored, updates, ["id"])
+        touched = self.table.partitions_of(updates)
+        merged = upsert(self.table.read(touched, updates.schema), updates, ["id"])
         actions = dict(merged.groupBy("action").count().collect())
-        self.table.replace_partitions(merged.drop("action"), verify=_verify)
+        self.table.replace_partitions(merged.drop("action"), touched, verify=_verify)
 
         counts = LoadCounts(actions.get("inserted", 0), actions.get("updated", 0), rejects.count())
         log.info("loaded %s: %s", path, counts)

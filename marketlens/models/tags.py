@@ -1,8 +1,8 @@
 """Suggesting a topic tag for support messages, learnt from those already tagged.
 
-The model is multinomial naive Bayes over hashed words and word pairs. Training is one pass of
-counting, the model's size doesn't depend on the number of messages, and it needs no word lists,
-so it takes the inboxes' languages as they come.
+The model is complement naive Bayes (Rennie et al., ICML 2003) over hashed words and word pairs.
+Training is one pass of counting, the model's size doesn't depend on the number of messages, and
+it needs no word lists, so it takes the inboxes' languages as they come.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketlens.plans.messages.inbox import readable
 
 HASH_BUCKETS = 1 << 16
-SMOOTHING = 0.1
+SMOOTHING = 0.5
 
 
 @dataclass(frozen=True)
@@ -29,12 +29,18 @@ class TagModel:
     tags: list[str]
 
     def suggest(self, messages: DataFrame) -> DataFrame:
-        """Add ``predicted_tag`` and its probability, ``confidence``, going by the text alone."""
+        """Add ``predicted_tag`` and its probability, ``confidence``, going by the text alone.
+
+        Naive Bayes takes overlapping terms for independent evidence and is nearly certain of
+        everything, so the scores are first divided by the square root of the number of terms.
+        """
         scored = self.classifier.transform(_with_features(messages))
-        return scored.select(
+        scores, damping = F.col("scores"), F.sqrt(F.greatest(F.size("terms"), F.lit(1)))
+        odds = F.transform(scores, lambda score: F.exp((score - F.array_max(scores)) / damping))
+        return scored.withColumn("scores", vector_to_array("rawPrediction")).select(
             *messages.columns,
             F.lit(self.tags)[F.col("prediction").cast("int")].alias("predicted_tag"),
-            F.array_max(vector_to_array("probability")).alias("confidence"),
+            (1 / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b)).alias("confidence"),
         )
 
 
@@ -45,7 +51,7 @@ def train_tag_model(tagged: DataFrame) -> TagModel | None:
     if not tags:
         return None
     examples = numbering.transform(_with_features(tagged))
-    return TagModel(NaiveBayes(smoothing=SMOOTHING).fit(examples), tags)
+    return TagModel(NaiveBayes(modelType="complement", smoothing=SMOOTHING).fit(examples), tags)
 
 
 def _with_features(messages: DataFrame) -> DataFrame:
@@ -55,7 +61,6 @@ def _with_features(messages: DataFrame) -> DataFrame:
     pairs = F.array_compact(F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b)))
     split = messages.withColumn("words", F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0))
     # A term counts once per message, so a long quoted history can't drown the rest.
-    hashing = HashingTF(
-        inputCol="terms", outputCol="features", numFeatures=HASH_BUCKETS, binary=True
-    )
-    return hashing.transform(split.withColumn("terms", F.concat(words, pairs)))
+    terms = F.array_distinct(F.concat(words, pairs))
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASH_BUCKETS)
+    return hashing.transform(split.withColumn("terms", terms))

@@ -69,5 +69,5 @@ def attribute_first(
     facts: DataFrame, lines: DataFrame, keys: Sequence[str], target: str
 ) -> DataFrame:
     """Give each fact, whole, to the smallest non-null ``target`` of its key; null if none."""
-    candidates = narrow_to(with_keys(lines, [*keys, target]), facts, keys)
-    return lookup(facts, candidates.groupBy(*keys).agg(F.min(target).alias(target)), keys)
+    smallest = with_keys(lines, [*keys, target]).groupBy(*keys).agg(F.min(target).alias(target))
+    return lookup(facts, narrow_to(smallest, facts, keys), keys)

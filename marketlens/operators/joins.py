@@ -60,7 +60,9 @@ def drop_matching(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
 def narrow_to(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shed rows that a later join to ``others`` can't use, before costly work is spent on them.
 
-    This is only a saving, so a small ``df`` is returned as it is.
+    This is only a saving, so a small ``df`` is returned as it is. Where there is a choice, narrow
+    per-key totals rather than their rows: Spark moves the filter below the aggregation if it can
+    broadcast the keys, and otherwise a hot key is already a single row when it meets them.
     """
     return df if is_small(df) else keep_matching(df, others, keys)
 

@@ -60,16 +60,12 @@ def join_inflation(
     per_key = facts.groupBy(*by, key).agg(
         F.count("*").alias("_facts"), money_total(amount).alias("_amount")
     )
-    line_counts = (
-        narrow_to(lines, facts, [key])
-        .groupBy(key)
-        .agg(F.count("*").alias("_lines"), F.count(target).alias("_named"))
-    )
+    counts = lines.groupBy(key).agg(F.count("*").alias("_lines"), F.count(target).alias("_named"))
     fans_out = (F.col("_named") > 1) | ((F.col("_named") == 1) & (F.col("_facts") > 1))
     true_total = F.sum("_amount")
     naive_total = F.sum(F.col("_amount") * F.coalesce("_lines", F.lit(1)))
     return (
-        lookup(per_key, line_counts, [key])
+        lookup(per_key, narrow_to(counts, facts, [key]), [key])
         .groupBy(*by)
         .agg(
             true_total.cast(MONEY).alias("true_total"),

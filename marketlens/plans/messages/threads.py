@@ -87,7 +87,7 @@ def order_context(
     ebay_links = rows.where(on_ebay).drop("order_id").join(purchases, bought, "left")
     links = materialize_if_large(rows.where(~on_ebay).unionByName(ebay_links).drop("sender_id"))
 
-    orders = order_totals(narrow_to(lines, links, ["order_id"]))
+    orders = narrow_to(order_totals(lines), links, ["order_id"])
     titles = (
         valid_listings(listings)
         .groupBy(F.col("which_channel").alias("source"), "ref_id")

@@ -96,5 +96,5 @@ def with_order_context(df: DataFrame, lines: DataFrame, per_line: bool = False)
     if per_line:
         details = lines.select("order_id", "order_item_info", "order_total", *ORDER_CONTEXT)
         return df.join(details, "order_id", "left")
-    orders = order_totals(narrow_to(lines, df, ["order_id"]))
+    orders = narrow_to(order_totals(lines), df, ["order_id"])
     return lookup(df, orders, ["order_id"]).select(*df.columns, "order_value", *ORDER_CONTEXT)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +25,9 @@ WHOLE_TABLE = "whole_table"
 ID_BLOCK_BITS = 24
 ID_BLOCKS = 4096
 
+# A task writes a file for each partition it has rows of. Beyond this many, a shuffle is cheaper.
+FILES_PER_TASK = 8
+
 
 def id_block(column: str = "id") -> Column:
     """A partition value that keeps rows loaded around the same time together."""
@@ -79,22 +82,18 @@ class StoredTable:
         ``verify`` sees the rows as written and may raise to keep them from going live. ``info``
         is committed together with them.
         """
-        written = self._write(rows, self.versions.new_folder(), regroup=True)
+        into_few = 0 < len(partitions) <= FILES_PER_TASK
+        written = self._write(rows, self.versions.new_folder(), regroup=not into_few)
         if verify:
             verify(self._scan(list(written.values()), rows.schema))
         kept = {p: folder for p, folder in self.version.folders.items() if p not in partitions}
         return self._commit(kept, written, rows.schema, info or {})
 
-    def upsert(
-        self,
-        updates: DataFrame,
-        keys: Collection[str],
-        verify: Callable[[DataFrame], None] | None = None,
-    ) -> Version:
+    def upsert(self, updates: DataFrame, keys: Sequence[str]) -> Version:
         """Insert or update by ``keys``, which must determine the partition."""
-        stored = self.read(self.partitions_of(updates), updates.schema)
-        merged = upsert(stored, updates, list(keys)).drop("action")
-        return self.replace_partitions(merged, verify=verify)
+        touched = self.partitions_of(updates)
+        merged = upsert(self.read(touched, updates.schema), updates, keys)
+        return self.replace_partitions(merged.drop("action"), touched)
 
     def _write(self, rows: DataFrame, folder: str, regroup: bool = False) -> dict[str, str]:
         if self._name in rows.columns:

@@ -2,5 +2,5 @@
 
 Each job takes in what has arrived since its last run and stops. Its progress is kept with its
 output, so it can be stopped at any point and run again. Rows come weeks late in this business,
-and no job drops one for that.
+and no job drops one for that unless it is told to.
 """

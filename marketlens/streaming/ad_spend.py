@@ -29,10 +29,9 @@ def track_ad_spend(
     table = daily_totals(spark, root)
 
     def fold(batch: DataFrame, note: dict[str, int]) -> None:
-        added = metric_totals(batch, CAMPAIGN_DAY)
-        stored = table.read(table.partitions_of(batch), added.schema)
-        totals = metric_totals(stored.unionByName(added), CAMPAIGN_DAY)
-        table.replace_partitions(with_rates(totals, ["acos"]), info=note)
+        added, weeks = metric_totals(batch, CAMPAIGN_DAY), table.partitions_of(batch)
+        totals = metric_totals(table.read(weeks, added.schema).unionByName(added), CAMPAIGN_DAY)
+        table.replace_partitions(with_rates(totals, ["acos"]), weeks, info=note)
 
     deliveries = read_deliveries(spark, inbox, "ppc_performance", files_per_batch)
     metrics = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,17 +26,27 @@ ON_DISK_STATE = {
 }
 
 
-def refund_pairs(returns: DataFrame, expenses: DataFrame, max_lag_days: int = 30) -> DataFrame:
+def refund_pairs(
+    returns: DataFrame,
+    expenses: DataFrame,
+    max_lag_days: int = 30,
+    max_delay_days: int | None = None,
+) -> DataFrame:
     """Each return with each refund of its principal posted up to ``max_lag_days`` later.
 
     Works on streams and on tables alike. Both sides are cut down to a few columns, and the
     ledger to its refunded principals, before the join has to remember them.
     """
-    requested = with_keys(returns, [*RETURNED_ITEM, "request_date"]).select(
-        *RETURNED_ITEM, F.col("id").alias("return_id"), "request_date"
-    )
+
+    def dated(rows: DataFrame, day: str) -> DataFrame:
+        timed = with_keys(rows, [*RETURNED_ITEM, day]).withColumn(day, F.col(day).cast("timestamp"))
+        if max_delay_days is None:
+            return timed
+        return timed.withWatermark(day, f"{max_delay_days} days")
+
+    requested = returns.select(*RETURNED_ITEM, F.col("id").alias("return_id"), "request_date")
     posted = (
-        with_keys(refund_postings(expenses), ["date"])
+        refund_postings(expenses)
         .where(F.col("charge_type").startswith(CHARGE_PREFIXES["principal"]))
         .select(
             *RETURNED_ITEM,
@@ -44,11 +56,13 @@ def refund_pairs(returns: DataFrame, expenses: DataFrame, max_lag_days: int = 30
             cents_or_zero(-F.col("amount")).alias("refunded"),
         )
     )
-    lag = F.datediff("date", "request_date")
+    last_day = F.col("request_date") + F.lit(timedelta(days=max_lag_days))
+    lag_days = F.datediff("date", "request_date").alias("lag_days")
     return (
-        requested.join(posted, RETURNED_ITEM)
-        .where(lag.between(0, max_lag_days))
-        .select("return_id", "posting_id", "order_id", lag.alias("lag_days"), "ccy", "refunded")
+        dated(requested, "request_date")
+        .join(dated(posted, "date"), RETURNED_ITEM)
+        .where(F.col("date").between(F.col("request_date"), last_day))
+        .select("return_id", "posting_id", "order_id", lag_days, "ccy", "refunded")
     )
 
 
@@ -58,13 +72,16 @@ def match_refunds(
     root: str,
     files_per_batch: int | None = None,
     max_lag_days: int = 30,
+    max_delay_days: int | None = None,
     state_partitions: int | None = None,
 ) -> None:
     """Join the two streams and append each new pair, exactly once, to :func:`matched_refunds`.
 
-    There is no watermark, since a late row must still find its partner. The join's state thus
-    grows with the returns, and is kept in RocksDB rather than on the executors' heap. The first
-    run fixes the number of ``state_partitions``, by default one per core.
+    By default a row finds its partner however late it comes. The join's state then grows with
+    the returns, and so is kept in RocksDB rather than on the executors' heap. If no row is ever
+    delivered more than ``max_delay_days`` late, saying so lets the join forget what is older.
+
+    The first run fixes the number of ``state_partitions``, by default one per core.
     """
     partitions = str(state_partitions or spark.sparkContext.defaultParallelism)
     spark = session_with(spark, {**ON_DISK_STATE, "spark.sql.shuffle.partitions": partitions})
@@ -72,6 +89,7 @@ def match_refunds(
         read_deliveries(spark, inbox, "amazon_returns", files_per_batch),
         read_deliveries(spark, inbox, "order_expenses", files_per_batch),
         max_lag_days,
+        max_delay_days,
     )
     catch_up(pairs.writeStream.format("parquet").option("path", f"{root}/pairs"), root)
 

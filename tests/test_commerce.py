@@ -5,16 +5,18 @@ from __future__ import annotations
 import json
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
 from marketlens.catalog import QUERIES
+from marketlens.plain_sql import statement
 from marketlens.plans.messages import tool_log
 from marketlens.plans.sales import lines, revenue
 from marketlens.plans.traffic.segments import last_finished_period
 from marketlens.sources.stored_table import StoredTable
 from marketlens.sources.tables import Tables
-from tests.helpers import records, rows
+from tests.helpers import assert_matches_sql, records, rows
 
 SOLD = {"order_status": "Completed", "market_place": "UK", "source_name": "AMAZON"}
 LISTED = {"which_channel": 1, "market_place": "UK", "sub_source": 301}
@@ -83,6 +85,14 @@ def test_sales_scopes_and_their_guards(spark, data):
         revenue.sales_summary(table, ["owner"])
 
 
+def test_the_sku_rules_agree_with_their_sql_on_every_short_spelling(query, data):
+    pieces = ["", "a1", "_", "-", " ", "\t", "CA", "IDE"]
+    spellings = {"".join(choice) for choice in product(pieces, repeat=5)}
+    folder = data(listing_data=records("sku", *zip(spellings), wrong_sku=0))
+    cleaned = query("sku_cleaning", folder)
+    assert_matches_sql(cleaned.columns, cleaned.collect(), folder, statement("sku_cleaning"))
+
+
 def test_every_verification_status_and_an_override(query, data, tmp_path):
     listed = ["A1", "A1_AMX", "B2-JK_AMZ", "amzn.gr.A1", "LOST", "ODD"]
     folder = data(

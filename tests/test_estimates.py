@@ -57,6 +57,10 @@ def test_tags_beat_the_commonest_tag_by_far(spark, large_sample_dir):
     assert accuracy > statistics.mean(row.tag_name == commonest for row in held_out) + 0.3
     assert all(row.predicted_tag and 0 <= row.confidence <= 1 for row in found)
 
+    by_confidence = sorted(held_out, key=lambda row: row.confidence)
+    hits = [row.predicted_tag == row.tag_name for row in by_confidence]
+    assert sum(hits[:100]) < sum(hits[-100:])
+
 
 def test_tags_go_by_the_decoded_text_alone(spark, data):
     # The messages are made up for the test.

@@ -13,6 +13,7 @@ from marketlens.sources.report_store import ReportStore
 from marketlens.sources.stored_table import StoredTable
 from marketlens.sources.tables import Tables
 from marketlens.streaming import ad_spend, messages, refunds, reports
+from marketlens.streaming.inbox import read_deliveries
 from tests.helpers import failing, records, rows, write_table
 
 MAY, JULY, RUN_DATE = date(2026, 5, 4), date(2026, 7, 1), date(2026, 7, 14)
@@ -145,3 +146,19 @@ def test_refunds_pair_up_once_whichever_side_is_first(spark, inbox, root, delive
         (1, 21, 0, 5.0),
         (2, 20, 0, 5.0),
     ]
+
+
+@pytest.mark.parametrize(("max_delay_days", "remembered"), [(None, 4), (10, 2)])
+def test_a_longest_delay_bounds_the_state_of_the_join(
+    big_spark, inbox, root, deliver, max_delay_days, remembered
+):
+    items = [("O1", MAY), ("O2", JULY)]
+    principal = {"source": 1, "event": "RefundEventList", "charge_type": "Principal"}
+    deliver("amazon_returns", records("order_id request_date", *items, item_id=1))
+    deliver("order_expenses", records("order_id date", *items, item_id=1, **principal))
+    sides = [read_deliveries(big_spark, inbox, t) for t in ("amazon_returns", "order_expenses")]
+    writer = refunds.refund_pairs(*sides, max_delay_days=max_delay_days).writeStream.format("noop")
+    query = writer.trigger(availableNow=True).start(checkpointLocation=root)
+    query.awaitTermination()
+    assert sum(batch.sink.numOutputRows for batch in query.recentProgress) == 2
+    assert query.lastProgress.stateOperators[0].numRowsTotal == remembered
