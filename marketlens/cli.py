@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass, replace
 from datetime import date
 from decimal import Decimal
 
@@ -66,8 +67,7 @@ def _query(args: argparse.Namespace) -> None:
     for name, text in args.set:
         if name not in parameters:
             raise ValueError(f"{args.name} has no parameter {name}")
-        kind = parameters[name].annotation.removesuffix(" | None")
-        values[name] = PARAMETER_TYPES.get(kind, json.loads)(text)
+        values[name] = _parse(parameters[name], text)
     _deliver(QUERIES[args.name](build_session(), args.input, **values), args)
 
 
@@ -170,7 +170,14 @@ def _parser() -> argparse.ArgumentParser:
     command(_list)
     query = command(_query, "--input", "--run-date", "--save", "--format")
     query.add_argument("name", choices=QUERIES, metavar="name")
-    query.add_argument("--set", action="append", type=_pair, default=[], metavar="PARAMETER=VALUE")
+    query.add_argument(
+        "--set",
+        action="append",
+        type=_pair,
+        default=[],
+        metavar="PARAMETER=VALUE",
+        help="give flags, lists and groups of settings as JSON",
+    )
     command(_sql, "--input", "--save", "--format").add_argument("statement")
     refresh = command(_refresh, "--input", "--output", "--run-date")
     refresh.add_argument("--floor", action="append", type=_floor, default=[], metavar="REPORT=ROWS")
@@ -191,6 +198,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _parse(parameter: inspect.Parameter, text: str) -> object:
+    if is_dataclass(parameter.default):
+        return replace(parameter.default, **json.loads(text))
+    return PARAMETER_TYPES.get(parameter.annotation.removesuffix(" | None"), json.loads)(text)
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value

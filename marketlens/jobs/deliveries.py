@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import asdict, dataclass
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ class DeliveredReturns:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.table = StoredTable(spark, f"{root}/returns", "id_block", id_block())
-        self.rejected = StoredTable(spark, f"{root}/rejected", "delivery_key", F.md5("delivery"))
+        self.rejected = StoredTable(spark, f"{root}/rejected", "key", F.sha2("delivery", 256))
         self.loads = RunLog(
             spark,
             f"{root}/load_log",
@@ -66,7 +67,7 @@ class DeliveredReturns:
             "rejection",
             "delivered.*",
         )
-        self.rejected.replace_partitions(rejects)
+        self.rejected.replace_partitions(rejects, [sha256(path.encode()).hexdigest()])
 
         updates = stamped(rows.where(~is_rejected).select(*schema.names), loaded_on)
         touched = self.table.partitions_of(updates)

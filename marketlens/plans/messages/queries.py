@@ -11,6 +11,7 @@ from marketlens.functions.channels import AMAZON, EBAY, SHOPIFY
 from marketlens.functions.periods import Period
 from marketlens.operators.filters import during, lookup_records, scope, search_text
 from marketlens.plans.messages import causes, inbox, threads, tool_log
+from marketlens.plans.messages.inbox import DEFAULT_EXCLUSIONS, Exclusions
 from marketlens.plans.returns.normalize import recent_amazon
 from marketlens.session import materialize_if_large, new_work_folder
 from marketlens.settings import DEFAULT_RUN_DATE
@@ -18,7 +19,7 @@ from marketlens.sources.tables import Tables
 
 
 def customer_message_volume(
-    spark: SparkSession, data_dir: str, exclusions: inbox.Exclusions = inbox.DEFAULT_EXCLUSIONS
+    spark: SparkSession, data_dir: str, exclusions: Exclusions = DEFAULT_EXCLUSIONS
 ) -> DataFrame:
     """How many messages real customers sent each day, per channel, store and type."""
     tables = Tables(spark, data_dir)

@@ -15,6 +15,7 @@ from marketlens.operators.ranking import with_rank
 from marketlens.plans.ads.performance import per_product
 from marketlens.plans.sales.lines import completed
 from marketlens.plans.traffic import funnel, gates, segments
+from marketlens.plans.traffic.gates import DEFAULT_THRESHOLDS, Thresholds
 from marketlens.session import new_work_folder
 from marketlens.settings import DEFAULT_RUN_DATE
 from marketlens.sources.stored_table import StoredTable
@@ -107,6 +108,7 @@ def listing_gates(
     spark: SparkSession,
     data_dir: str,
     run_date: date = DEFAULT_RUN_DATE,
+    limits: Thresholds = DEFAULT_THRESHOLDS,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The first health gate that each Amazon listing failed in the last finished period.
@@ -115,24 +117,30 @@ def listing_gates(
     """
     period = [segments.last_finished_period(run_date).start.isoformat()]
     table = _table_by_period(spark, output_dir or new_work_folder(spark, "gates"))
-    table.replace_partitions(_gates(Tables(spark, data_dir), run_date), period)
+    table.replace_partitions(_gates(Tables(spark, data_dir), run_date, limits), period)
     return table.read(period).select(*gates.AMAZON_LISTING, "gate", "label")
 
 
-def gate_report(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def gate_report(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    limits: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
     """Where each owner's Amazon listings get stuck, and how much revenue depends on them."""
-    return gates.failure_distribution(_gates(Tables(spark, data_dir), run_date))
+    return gates.failure_distribution(_gates(Tables(spark, data_dir), run_date, limits), limits)
 
 
 def gate_watchlists(
     spark: SparkSession,
     data_dir: str,
     run_date: date = DEFAULT_RUN_DATE,
+    limits: Thresholds = DEFAULT_THRESHOLDS,
     owner: str | None = None,
     category: str | None = None,
 ) -> DataFrame:
     """Amazon listings to scale up or look into: falling sessions, clicks or rank, high returns."""
-    listed = gates.watchlists(_gates(Tables(spark, data_dir), run_date))
+    listed = gates.watchlists(_gates(Tables(spark, data_dir), run_date, limits), limits)
     return scope(listed, equal={"category_name": category}, equal_any_case={"owner": owner})
 
 
@@ -148,7 +156,7 @@ def _ads(tables: Tables, period: Period) -> DataFrame:
     return per_product(during(tables.ppc_performance, "date", period), tables.ppc)
 
 
-def _gates(tables: Tables, run_date: date) -> DataFrame:
+def _gates(tables: Tables, run_date: date, limits: Thresholds) -> DataFrame:
     figures = gates.listing_figures(
         tables.traffic_data,
         tables.listing_data,
@@ -156,7 +164,7 @@ def _gates(tables: Tables, run_date: date) -> DataFrame:
         tables.amazon_returns,
         segments.last_finished_period(run_date),
     )
-    return gates.evaluate_gates(figures)
+    return gates.evaluate_gates(figures, limits)
 
 
 def _table_by_period(spark: SparkSession, root: str) -> StoredTable:

@@ -6,10 +6,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.sources.files import locate
@@ -53,7 +54,11 @@ def build_session(
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A copy of the session with some settings changed; the caller's session stays as it is."""
     copy = spark.newSession()
-    for key, value in {**spark.conf.getAll, **settings}.items() - copy.conf.getAll.items():
+    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        # A session may list settings of the whole application, which no session can change.
+        with suppress(AnalysisException):
+            copy.conf.set(key, value)
+    for key, value in settings.items():
         copy.conf.set(key, value)
     return copy
 

@@ -26,7 +26,10 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     The table is ``<data_dir>/<name>.parquet``, a file or a folder, or else a monthly copy in
     ``<data_dir>/<name>``. Of several comma-separated folders, the first that has it is used.
     """
-    path, modified = _find(spark, data_dir, name)
+    found = _find(spark, data_dir, name)
+    if not found:
+        raise SourceError(f"table {name} is missing: there is no {name}.parquet in {data_dir}")
+    path, modified = found
     stored, declared = _stored_schema(spark, path, modified), table_schema(name)
     rows = spark.read.schema(stored).parquet(path)
     return rows if stored == declared else conform(rows, declared, name)
@@ -72,13 +75,13 @@ class Tables:
 
     def register_views(self) -> None:
         """Make the tables that are there available to ``spark.sql`` under their names."""
-        stored = files.list_names(self.spark, self.data_dir)
         for name in TABLE_COLUMNS:
-            if name in self._frames or f"{name}.parquet" in stored:
+            if name in self._frames or _find(self.spark, self.data_dir, name):
                 self[name].createOrReplaceTempView(name)
 
 
-def _find(spark: SparkSession, data_dir: str, name: str) -> tuple[str, int]:
+def _find(spark: SparkSession, data_dir: str, name: str) -> tuple[str, int] | None:
+    """A table's path, and a number that changes whenever the table does."""
     for folder in str(data_dir).split(","):
         path = f"{folder}/{name}.parquet"
         if (modified := files.modification_time(spark, path)) is not None:
@@ -86,7 +89,7 @@ def _find(spark: SparkSession, data_dir: str, name: str) -> tuple[str, int]:
         copies = VersionedFolder(spark, f"{folder}/{name}")
         if WHOLE_TABLE in (live := copies.live()).info:
             return copies.path(live.info[WHOLE_TABLE]), live.number
-    raise SourceError(f"table {name} is missing: there is no {name}.parquet in {data_dir}")
+    return None
 
 
 @lru_cache(maxsize=256)

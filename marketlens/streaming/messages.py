@@ -35,8 +35,9 @@ def sync_messages(
     table, unkeyed = current_messages(spark, root), unkeyed_messages(spark, root)
 
     def fold(batch: DataFrame, note: dict[str, int]) -> None:
-        without_key = batch.where(F.col("message_id").isNull())
-        unkeyed.replace_partitions(without_key.withColumn("batch_id", F.lit(note["batch_id"])))
+        batch_id = note["batch_id"]
+        without_key = batch.where(F.isnull("message_id")).withColumn("batch_id", F.lit(batch_id))
+        unkeyed.replace_partitions(without_key, [str(batch_id)])
 
         arrived = with_keys(batch, ["message_id"]).withColumns(
             {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -10,7 +10,7 @@ from marketlens.catalog import QUERIES
 from marketlens.cli import main
 from marketlens.plans.returns.reports import ALL_REPORTS, MAIN_REPORTS
 from marketlens.sources.report_store import ReportStore
-from tests.helpers import records, rows
+from tests.helpers import records, rows, write_table
 
 
 def test_the_list_describes_every_query(capsys):
@@ -33,6 +33,39 @@ def test_a_query_takes_typed_parameters_and_saves_its_rows(spark, data, tmp_path
     assert main([*command, "--set", "colour=red"]) == 1
 
 
+def test_a_group_of_settings_is_given_as_json(spark, data, tmp_path):
+    # The addresses are made up for the test.
+    senders = [("ann@mail.example",), ("robot@mail.example",), ("robot@mail.example",)]
+    folder = data(support_messages=records("from_msg", *senders, source=1, date=datetime.max))
+    exclusions = 'exclusions={"addresses": ["robot@mail.example"]}'
+    command = ["query", "customer_message_volume", "--input", folder, "--set", exclusions]
+    assert main([*command, "--save", f"{tmp_path}/out"]) == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/out"), "message_count") == [(1,)]
+
+
+@pytest.mark.parametrize(
+    ("command", "output"),
+    [
+        ("load-tables --input {tables}", "amazon_returns"),
+        ("sync-ads --input {tables} --run-date 2026-07-14", "."),
+        ("load-csv {inbox}/returns.csv", "returns"),
+        ("stream ad-spend --inbox {inbox}", "totals"),
+        ("stream-reports --input {tables} --inbox {inbox}", "reports"),
+    ],
+)
+def test_each_job_commits_its_output(data, tmp_path, command, output):
+    tables, inbox = data(ppc=[{"snapshot_date": date(2026, 7, 1)}]), tmp_path / "inbox"
+    for name in ("amazon_returns", "ebay_returns", "ppc_performance"):
+        write_table(inbox / name / "first.parquet", name, [{}])
+    header = "id,order_id,request_date,currency,qty,refunded_amount,comments"
+    (inbox / "returns.csv").write_text(f"{header}\n1,O1,2026-07-01,,,,\n")
+
+    arguments = command.format(tables=tables, inbox=inbox).split()
+    assert main([*arguments, "--output", f"{tmp_path}/out"]) == 0
+    assert (tmp_path / "out" / output / "versions" / "0000000001.json").exists()
+    assert main(["unused-folders", "--output", f"{tmp_path}/out/{output}"]) == 0
+
+
 def test_sql_sees_the_source_tables(spark, data, capsys):
     folder = data(inv_final_stock=records("stock", (1200,), (34,)))
     assert main(["sql", "SELECT sum(stock) FROM inv_final_stock", "--input", folder]) == 0

@@ -78,6 +78,9 @@ def test_deliveries_insert_update_and_reject(spark, deliver, tmp_path):
     assert rows(loaded.rejected.read(), "id rejection") == [("4", "order_id is missing")]
     assert loaded.loads.read().count() == 3
 
+    deliver("second", TUESDAY, "4,O4,2026-07-02,,,,")
+    assert DeliveredReturns(spark, f"{tmp_path}/loaded").rejected.read().isEmpty()
+
 
 def test_a_delivery_that_repeats_an_id_leaves_the_table_alone(spark, deliver, tmp_path):
     deliver("good", MONDAY, "1,O1,2026-07-01,,,,")
