@@ -12,13 +12,16 @@ from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlens.catalog import QUERIES
 from marketlens.jobs import extract, load, share
 from marketlens.jobs.ad_sync import AdSync
 from marketlens.jobs.deliveries import DeliveredReturns
+from marketlens.jobs.published import last_changes
 from marketlens.jobs.refresh import PRODUCTION_FLOORS, refresh_reports
-from marketlens.plans.returns.reports import ALL_REPORTS
+from marketlens.operators.ranking import sorted_page
+from marketlens.plans.returns.reports import ALL_REPORTS, MAIN_REPORTS, filter_report
 from marketlens.session import build_session, discarding_intermediates
 from marketlens.sources.csv_files import export_csv
 from marketlens.sources.database import DEFAULT_CONNECTIONS, DatabaseSettings, redact
@@ -29,6 +32,8 @@ from marketlens.streaming import ad_spend, messages, refunds, reports
 
 log = logging.getLogger("marketlens")
 
+ROWS_SHOWN = 25
+
 STREAMS = {
     "messages": messages.sync_messages,
     "refunds": refunds.match_refunds,
@@ -84,6 +89,21 @@ def _refresh(args: argparse.Namespace) -> None:
     refresh_reports(tables, ReportStore(tables.spark, args.output), args.run_date, floors)
 
 
+def _show(args: argparse.Namespace) -> None:
+    """Page through one currency of a published main report, or save all its matching rows."""
+    report = ReportStore(build_session(), args.output).read(args.report)
+    limits = (args.min_refund, args.max_refund, args.min_returns)
+    rows = filter_report(report, args.ccy, args.reason, *limits)
+    order = [F.desc_nulls_last(args.sort), "rank"]
+    shown = rows.orderBy(order) if args.save else sorted_page(rows, order, args.page, ROWS_SHOWN)
+    _deliver(shown, args)
+
+
+def _changes(args: argparse.Namespace) -> None:
+    """Show what the last refresh changed in a published report."""
+    _deliver(last_changes(ReportStore(build_session(), args.output), args.report), args)
+
+
 def _rollback(args: argparse.Namespace) -> None:
     """Make the previously published reports live again."""
     store = ReportStore(build_session(), args.output)
@@ -181,6 +201,16 @@ def _parser() -> argparse.ArgumentParser:
     command(_sql, "--input", "--save", "--format").add_argument("statement")
     refresh = command(_refresh, "--input", "--output", "--run-date")
     refresh.add_argument("--floor", action="append", type=_floor, default=[], metavar="REPORT=ROWS")
+    show = command(_show, "--output", "--save", "--format")
+    show.add_argument("report", choices=MAIN_REPORTS)
+    show.add_argument("--ccy", required=True)
+    show.add_argument("--reason")
+    show.add_argument("--min-refund", type=Decimal)
+    show.add_argument("--max-refund", type=Decimal)
+    show.add_argument("--min-returns", type=int, default=1)
+    show.add_argument("--sort", default="total_refunded", help="column to sort by, descending")
+    show.add_argument("--page", type=int, default=1)
+    command(_changes, "--output", "--save", "--format").add_argument("report", choices=ALL_REPORTS)
     command(_rollback, "--output")
     sharing = command(_share, "--output", "--run-date")
     sharing.add_argument("--input", **{**common["--input"], "required": False})
@@ -222,7 +252,7 @@ def _tables(args: argparse.Namespace) -> Tables:
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if not args.save:
-        result.show(truncate=40)
+        result.show(ROWS_SHOWN, truncate=40)
     elif args.format == "csv":
         export_csv(result, args.save)
     else:

@@ -1,4 +1,4 @@
-"""The live reports as one table, for readers that want them together."""
+"""Reading what the refresh has published: all reports as one table, and what last changed."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from marketlens.plans.returns.reports import stack_reports
+from marketlens.operators.comparison import diff_snapshots
+from marketlens.plans.returns.reports import REPORT_KEYS, stack_reports
 from marketlens.sources.report_store import ReportStore
 
 # Every column that a published report can have. In a report without it, it reads as null.
@@ -23,3 +24,9 @@ PUBLISHED_COLUMNS = """
 def live_rows(store: ReportStore, names: Sequence[str]) -> DataFrame:
     """The rows of the named reports with ``report`` and ``subject``; none if never published."""
     return stack_reports({name: store.read(name, PUBLISHED_COLUMNS) for name in names})
+
+
+def last_changes(store: ReportStore, name: str) -> DataFrame:
+    """The rows and cells that the last refresh changed in a report, to decide on a rollback."""
+    old, new = store.previous().read(name), store.read(name).drop("generated_on")
+    return diff_snapshots(old, new, REPORT_KEYS[name]).drop("allowed")

@@ -54,7 +54,8 @@ def report_snapshot_diff(
     tables, then = Tables(spark, data_dir), run_date - timedelta(days=days_earlier)
     old = reports.build_report(reports.AMAZON_SKUS, normalize.as_loaded_by(tables, then), then)
     new = reports.build_report(reports.AMAZON_SKUS, tables, run_date)
-    return diff_snapshots(old, new.drop("is_top3"), ["ccy", "sku", "asin"], may_change)
+    keys = reports.REPORT_KEYS[reports.AMAZON_SKUS]
+    return diff_snapshots(old, new.drop("is_top3"), keys, may_change)
 
 
 def report_fingerprint(

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.allocation import attribute_first
-from marketlens.operators.joins import narrow_to
-from marketlens.session import materialize_if_large
+from marketlens.operators.joins import keep_matching
+from marketlens.session import is_small, materialize
 
 ORDER_ITEM = ("order_id", "listing_id")
 
@@ -26,9 +26,11 @@ def sold_skus(lines: DataFrame) -> DataFrame:
 
 def returned_lines(lines: DataFrame, ebay_returns: DataFrame) -> DataFrame:
     """All that the bridge needs of the order lines for these returns, kept for repeated use."""
+    if is_small(lines):
+        return lines
     wanted = ebay_returns.select("order_id", F.col("listing_id").alias("item_id"))
     keys = wanted.columns
-    return materialize_if_large(narrow_to(lines.select(*keys, "sku"), wanted, keys))
+    return materialize(keep_matching(lines.select(*keys, "sku"), wanted, keys).distinct())
 
 
 def with_first_sku(ebay_returns: DataFrame, lines: DataFrame) -> DataFrame:

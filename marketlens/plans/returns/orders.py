@@ -10,7 +10,7 @@ from marketlens.functions.measures import percent, total, whole_units
 from marketlens.functions.money import cents, rounded_total
 from marketlens.operators.aggregates import at_levels
 from marketlens.operators.joins import lookup, narrow_to, side_by_side, with_keys
-from marketlens.operators.ranking import pick_one, with_rank
+from marketlens.operators.ranking import with_rank
 from marketlens.plans.sales.lines import with_order_context
 
 BREAKDOWN_LEVELS = {
@@ -27,18 +27,11 @@ def return_details(returns: DataFrame, lines: DataFrame, listing_column: str) ->
     ``listing_column`` is where that channel's order lines keep the listing id.
     """
     keys = ["order_id", "listing_id"]
-    sold = lines.select(
-        "order_item_info",
-        "order_id",
-        F.col(listing_column).alias("listing_id"),
-        "sku",
-        "order_date",
-        F.lower("user_name").alias("owner"),
-        "category_name",
+    line = F.struct("sku", "order_date", "user_name", "category_name")
+    first_lines = lines.groupBy("order_id", F.col(listing_column).alias("listing_id")).agg(
+        F.min_by(line, "order_item_info").alias("line")
     )
-    candidates = narrow_to(with_keys(sold, keys), returns, keys)
-    first_lines = pick_one(candidates, keys, ["order_item_info"])
-    own_columns = returns.select(
+    return lookup(returns, narrow_to(first_lines, returns, keys), keys).select(
         "channel",
         "id",
         "return_date",
@@ -49,8 +42,11 @@ def return_details(returns: DataFrame, lines: DataFrame, listing_column: str) ->
         "ccy",
         "refund",
         "quantity",
+        "line.sku",
+        "line.order_date",
+        F.lower("line.user_name").alias("owner"),
+        "line.category_name",
     )
-    return lookup(own_columns, first_lines, keys)
 
 
 def breakdown(details: DataFrame) -> DataFrame:

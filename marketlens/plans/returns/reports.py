@@ -30,6 +30,16 @@ MAIN_REPORTS = (AMAZON_REASONS, AMAZON_SKUS, EBAY_REASONS, EBAY_SKUS)
 MISMATCH_REPORTS = (AMAZON_MISMATCHES, EBAY_MISMATCHES)
 ALL_REPORTS = MAIN_REPORTS + MISMATCH_REPORTS
 
+# The columns that identify a report's row from one run to the next.
+REPORT_KEYS = {
+    AMAZON_REASONS: ("ccy", "reason"),
+    AMAZON_SKUS: ("ccy", "sku", "asin"),
+    EBAY_REASONS: ("ccy", "reason"),
+    EBAY_SKUS: ("ccy", "sku"),
+    AMAZON_MISMATCHES: ("sku", "asin", "market_place"),
+    EBAY_MISMATCHES: ("sku", "item_id", "ccy"),
+}
+
 
 def channel_of(report: str) -> str:
     """``amazon`` or ``ebay``."""

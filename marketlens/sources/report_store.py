@@ -50,11 +50,15 @@ class ReportStore:
     so the reports that one reader gets always belong together.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, version: Version | None = None) -> None:
         self.spark = spark
         self.root = root
         self.versions = VersionedFolder(spark, root)
-        self.version = self.versions.live()
+        self.version = version or self.versions.live()
+
+    def previous(self) -> ReportStore:
+        """The reports as they were one publication earlier, for reading."""
+        return ReportStore(self.spark, self.root, self.versions.parent_of(self.version))
 
     @property
     def generated_on(self) -> date | None:

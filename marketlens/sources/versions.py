@@ -51,6 +51,12 @@ class VersionedFolder:
         numbers = self._numbers()
         return self._load(numbers[-1]) if numbers else Version()
 
+    def parent_of(self, version: Version) -> Version:
+        """The version that a rollback from ``version`` leads to."""
+        if not version.parent:
+            raise VersionError(f"{self.root} has no earlier version")
+        return self._load(version.parent)
+
     def new_folder(self) -> str:
         """A name for data that no version uses yet."""
         return f"data/{uuid.uuid4().hex}"
@@ -68,9 +74,7 @@ class VersionedFolder:
     def roll_back(self) -> Version:
         """Make the live version's predecessor live again. No data is read or moved."""
         live = self.live()
-        if not live.parent:
-            raise VersionError(f"{self.root} has no earlier version to go back to")
-        return self._save(replace(self._load(live.parent), number=live.number + 1))
+        return self._save(replace(self.parent_of(live), number=live.number + 1))
 
     def unused_folders(self, keep: int = 2) -> list[str]:
         """Paths of data that neither the live version nor ``keep - 1`` rollbacks would need.
@@ -79,7 +83,7 @@ class VersionedFolder:
         """
         versions = [self.live()]
         while len(versions) < keep and versions[-1].parent:
-            versions.append(self._load(versions[-1].parent))
+            versions.append(self.parent_of(versions[-1]))
         used = {folder.split("/")[1] for kept in versions for folder in kept.folders.values()}
         written = files.list_names(self.spark, self.path("data"))
         return [self.path(f"data/{name}") for name in written if name not in used]

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 
 import pytest
 
 from marketlens.catalog import QUERIES
 from marketlens.cli import main
-from marketlens.plans.returns.reports import ALL_REPORTS, MAIN_REPORTS
+from marketlens.jobs.refresh import refresh_reports
+from marketlens.plans.returns.reports import ALL_REPORTS, AMAZON_REASONS, MAIN_REPORTS
 from marketlens.sources.report_store import ReportStore
+from marketlens.sources.tables import Tables
 from tests.helpers import records, rows, write_table
 
 
@@ -83,6 +86,27 @@ def test_the_refresh_exits_with_1_unless_it_publishes(spark, sample_dir, tmp_pat
     assert main(["rollback", *output]) == 1
 
 
+def test_published_reports_can_be_browsed_and_compared(spark, data, tmp_path, capsys):
+    day, output = date(2026, 7, 14), ["--output", f"{tmp_path}/reports"]
+    returns = [("CHEAP", 1.0), ("CHEAP", 1.0), ("COSTLY", 9.0), ("ADDED", 0.5)]
+    for known in (returns[:3], returns):
+        amazon = records("reason refunded_amount", *known, request_date=day, currency="GBP")
+        tables = Tables(spark, data(amazon_returns=amazon))
+        refresh_reports(tables, ReportStore(spark, output[1]), day, {}, [AMAZON_REASONS])
+
+    show = ["show", AMAZON_REASONS, *output, "--ccy", "GBP"]
+    assert main([*show, "--min-refund", "1", "--sort", "return_count"]) == 0
+    assert re.findall("CHEAP|COSTLY|ADDED", capsys.readouterr().out) == ["CHEAP", "COSTLY"]
+    assert main([*show, "--reason", "ADDED", "--save", f"{tmp_path}/csv", "--format", "csv"]) == 0
+    assert rows(spark.read.csv(f"{tmp_path}/csv", header=True), "reason rank") == [("ADDED", "3")]
+    assert main(["changes", AMAZON_REASONS, *output, "--save", f"{tmp_path}/changes"]) == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/changes").drop("ccy")) == [
+        ("ADDED", "added", None, None, None),
+        ("CHEAP", "changed", "pct_of_count", "66.7", "50.0"),
+        ("COSTLY", "changed", "pct_of_count", "33.3", "25.0"),
+    ]
+
+
 def test_a_misspelt_floor_is_refused():
     with pytest.raises(SystemExit):
         main(["refresh", "--input", "in", "--output", "out", "--floor", "amazon=1"])

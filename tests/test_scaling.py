@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import tempfile
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from marketlens.session import (
     discarding_intermediates,
     is_small,
     materialize,
+    new_work_folder,
     session_with,
 )
 from tests.helpers import final_plan, stored_frame
@@ -101,3 +104,14 @@ def test_intermediates_lie_in_the_shared_folder_until_their_run_ends(spark):
         own = file_of(materialize(spark.range(3)))
         assert own.is_relative_to(spark.conf.get(SHARED_FOLDER_SETTING, "/")) and own.exists()
     assert earlier.exists() and not own.exists()
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    spark = mock.Mock()
+    spark.conf.get.return_value = spark.sparkContext.getCheckpointDir.return_value = None
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        spark.sparkContext.master = master
+        with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+            new_work_folder(spark, "test")
+    spark.sparkContext.master = "local[2]"
+    assert new_work_folder(spark, "test").startswith(tempfile.gettempdir())
