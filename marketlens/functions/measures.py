@@ -32,7 +32,7 @@ def dominant_value(text: ColumnOrName, count_nulls: bool = False) -> Column:
 
 
 def heaviest_value(value: ColumnOrName, weight: Column) -> Column:
-    """Like :func:`dominant_value`, for rows that each hold a distinct value and its count.
+    """Like :func:`dominant_value`, for rows that each hold a value and its whole count.
 
     Null is a value that loses ties; rows with a null ``weight`` are ignored.
     """

@@ -9,7 +9,7 @@ from functools import partial
 
 from marketlens.plans.returns import reports
 from marketlens.plans.returns.mismatch import review_list
-from marketlens.session import run_together
+from marketlens.session import discarding_intermediates, run_together
 from marketlens.sources.report_store import ReportStore, StagedReport
 from marketlens.sources.run_log import RunLog, describe
 from marketlens.sources.tables import Tables
@@ -76,9 +76,10 @@ def refresh_reports(
         )
 
     try:
-        sources = reports.with_shared_lines(tables, names, run_date)
-        steps = {name: partial(_stage, name, sources, store, run_date) for name in names}
-        staged = run_together(tables.spark, steps)
+        with discarding_intermediates():
+            sources = reports.with_shared_lines(tables, names, run_date)
+            steps = {name: partial(_stage, name, sources, store, run_date) for name in names}
+            staged = run_together(tables.spark, steps)
         _check_floors(staged, floors)
         published = _without_incomplete_lists(staged)
         store.publish(published, run_date)

@@ -15,7 +15,7 @@ from marketlens.functions.channels import AMAZON
 from marketlens.functions.columns import recode
 from marketlens.functions.measures import ratio
 from marketlens.functions.money import cents
-from marketlens.operators.joins import lookup, narrow_to
+from marketlens.operators.joins import keep_matching, lookup
 from marketlens.plans.listings.catalogue import valid_listings
 from marketlens.plans.sales.lines import of_channel
 
@@ -44,7 +44,7 @@ def with_unit_price(returns: DataFrame, lines: DataFrame, listings: DataFrame) -
     listed = valid_listings(listings, AMAZON).select(
         F.col("ref_id").alias("asin"), "market_place", cents("price").alias("price")
     )
-    ordered = narrow_to(sold, returns, ["order_id"])
+    ordered = keep_matching(sold, returns, ["order_id"])
     sources_best_first = {
         "order_item": (ordered, ["order_id", "asin"]),
         "sold_in_marketplace": (sold, ["asin", "market_place"]),

@@ -13,7 +13,6 @@ from marketlens.functions.money import MONEY, money_total
 from marketlens.functions.periods import Period
 from marketlens.operators.filters import during
 from marketlens.operators.joins import join_null_safe
-from marketlens.session import is_small, materialize, materialize_if_large
 
 
 def ratio_of_sums(
@@ -32,17 +31,12 @@ def with_group_totals(
 ) -> DataFrame:
     """Put aggregates of each row's group, or of all rows, beside the row.
 
-    A window function would gather each group in one task, so it is used only for input known to
-    be small. Other input is stored right away, aggregated and joined to its totals.
+    A window function would gather each group in one task, so the rows are aggregated and joined
+    to their totals instead. That reads ``df`` twice; store it first if it is costly to compute.
     """
-    if is_small(df):
-        group = Window.partitionBy(*within)
-        return df.withColumns({name: value.over(group) for name, value in totals.items()})
-    rows = materialize(df)
     if not within:
-        return rows.withColumns({name: rows.agg(value).scalar() for name, value in totals.items()})
-    groups = rows.groupBy(*within).agg(*named(totals))
-    return join_null_safe(rows, materialize_if_large(groups), within)
+        return df.withColumns({name: df.agg(value).scalar() for name, value in totals.items()})
+    return join_null_safe(df, df.groupBy(*within).agg(*named(totals)), within)
 
 
 def share_of_total(df: DataFrame, count: str, within: Sequence[str], name: str) -> DataFrame:

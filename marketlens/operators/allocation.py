@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ColumnOrName
 from marketlens.functions.money import even_share
-from marketlens.operators.joins import lookup, narrow_to, with_keys
-from marketlens.session import is_small, materialize_if_large
+from marketlens.operators.joins import fan_out, keep_matching, lookup, with_keys
+from marketlens.operators.ranking import top_k
 
-TARGETS_PER_SALT = 100
+# Up to this many targets of a key travel together as one list.
+LISTED_TARGETS = 100
 
 
 def distinct_targets(lines: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
@@ -37,31 +38,29 @@ def allocate_even(
     whole under a null target; otherwise they are left out.
 
     Shares are added up per key before they are handed out, so a key with many facts and many
-    targets never yields a row for every pair of them. Such a key is also salted, in proportion
-    to its targets, since Spark judges skew by a join's input and not by what it fans out to.
+    targets never yields a row for every pair of them. Nearly every key has few targets and is
+    done in one join to their list. Only the others take a second, salted join.
     """
-    how = "left" if keep_unmatched else "inner"
-    targets = materialize_if_large(distinct_targets(lines, keys, target))
-    sizes = targets.groupBy(*keys).agg(F.count("*").alias("_targets"))
-    parts = F.coalesce("_targets", F.lit(1))
-    shares = [F.sum(even_share(value, parts)).alias(name) for name, value in amounts.items()]
-    per_target = (
-        lookup(facts, sizes, keys, how).groupBy(*keys, *by, "_targets").agg(*shares, *alongside)
-    )
-    if is_small(per_target) or sizes.where(parts > TARGETS_PER_SALT).isEmpty():
-        return per_target.join(targets, list(keys), how).drop("_targets")
 
-    salts = F.ceil(parts / TARGETS_PER_SALT)
-    salted_targets = lookup(targets, sizes, keys, "inner").select(
-        *keys, target, F.pmod(F.xxhash64(target), salts).alias("_salt")
-    )
-    # A stated number of partitions keeps Spark from merging the salts again for being small.
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def shares(sized_facts: DataFrame, size: str, parts: Column) -> DataFrame:
+        sums = [F.sum(even_share(value, parts)).alias(name) for name, value in amounts.items()]
+        return sized_facts.groupBy(*keys, *by, size).agg(*sums, *alongside)
+
+    targets = distinct_targets(lines, keys, target)
+    # One target more than a list may hold shows that the key has too many.
+    leading = top_k(targets, keys, [target], LISTED_TARGETS + 1, "_place")
+    lists = leading.groupBy(*keys).agg(F.collect_list(F.struct(target)).alias("_list"))
+    length = F.coalesce(F.array_size("_list"), F.lit(1))
+    listed = lookup(facts, lists, keys, "left" if keep_unmatched else "inner")
+    to_few = shares(listed.where(length <= LISTED_TARGETS), "_list", length)
+
+    sizes = targets.groupBy(*keys).agg(F.count("*").alias("_targets"))
+    crowded = lookup(facts, sizes.where(F.col("_targets") > LISTED_TARGETS), keys, "inner")
+    to_many = fan_out(shares(crowded, "_targets", F.col("_targets")), targets, keys)
     return (
-        per_target.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        .repartition(partitions, *keys, "_salt")
-        .join(salted_targets, [*keys, "_salt"], how)
-        .drop("_targets", "_salt")
+        to_few.select("*", F.inline_outer("_list"))
+        .drop("_list")
+        .unionByName(to_many.drop("_targets"))
     )
 
 
@@ -70,4 +69,4 @@ def attribute_first(
 ) -> DataFrame:
     """Give each fact, whole, to the smallest non-null ``target`` of its key; null if none."""
     smallest = with_keys(lines, [*keys, target]).groupBy(*keys).agg(F.min(target).alias(target))
-    return lookup(facts, narrow_to(smallest, facts, keys), keys)
+    return lookup(facts, keep_matching(smallest, facts, keys), keys)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.joins import lookup
-from marketlens.session import materialize
+from marketlens.session import materialize, materialize_steps
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,8 +22,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each pass every node moves to the neighbour, or itself, with the lowest hash. That merges
     a fixed share of the nodes whatever the graph's shape, and finished components drop out, so
     the passes are logarithmic in number and each is smaller than the last. No neighbour list is
-    ever gathered, and each pass is stored, so losing an executor repeats at most one.
+    ever gathered, and each pass is stored, so losing an executor repeats at most one. Only the
+    result stays stored.
     """
+    return materialize_steps(links.sparkSession, lambda: _contract(links))
+
+
+def _contract(links: DataFrame) -> DataFrame:
     edges = _distinct_edges(links.toDF("a", "b"), "a", "b")
     labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
     passes = []

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import all_of
 from marketlens.functions.measures import total
-from marketlens.session import is_small
+
+# A key that pairs up more rows than this on one side is spread over several tasks.
+ROWS_PER_SALT = 100
 
 
 def lookup(
@@ -48,7 +50,12 @@ def with_keys(df: DataFrame, keys: Iterable[str]) -> DataFrame:
 
 
 def keep_matching(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key occurs in ``others``, however often."""
+    """Keep the rows whose key occurs in ``others``, however often.
+
+    To shed what a later join can't use, apply it to per-key totals rather than to their rows:
+    Spark moves the filter below the aggregation if it can broadcast the keys, and otherwise a hot
+    key is already a single row when it meets them.
+    """
     return lookup(df, with_keys(others, keys).select(*keys).distinct(), keys, "left_semi")
 
 
@@ -57,14 +64,29 @@ def drop_matching(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     return lookup(df, with_keys(others, keys).select(*keys).distinct(), keys, "left_anti")
 
 
-def narrow_to(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shed rows that a later join to ``others`` can't use, before costly work is spent on them.
+def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join for results that need a row per pair, with many rows on both sides.
 
-    This is only a saving, so a small ``df`` is returned as it is. Where there is a choice, narrow
-    per-key totals rather than their rows: Spark moves the filter below the aggregation if it can
-    broadcast the keys, and otherwise a hot key is already a single row when it meets them.
+    Spark judges skew by a join's input and not by what it fans out to. So a key's ``right`` rows
+    are dealt into salts in proportion to their number, and its ``left`` rows go to each of those.
     """
-    return df if is_small(df) else keep_matching(df, others, keys)
+    needed = F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")
+    crowded = with_keys(right, keys).groupBy(*keys).agg(needed).where(F.col("_salts") > 1)
+    salts = F.coalesce("_salts", F.lit(1))
+    own_salt = F.pmod(F.xxhash64(*right.columns), salts).alias("_salt")
+    dealt = lookup(right, crowded, keys).select(*right.columns, own_salt, F.lit(True).alias("_met"))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+
+    # A stated number of partitions keeps Spark from merging the salts again for being small.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        lookup(left, crowded, keys)
+        .withColumn("_salt", every_salt)
+        .repartition(partitions, *keys, "_salt")
+        .join(dealt, [*keys, "_salt"], how)
+        .where(F.isnull("_salts") | F.col("_met"))
+        .drop("_salts", "_salt", "_met")
+    )
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

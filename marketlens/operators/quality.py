@@ -12,7 +12,7 @@ from marketlens.functions.measures import rounded_percent, total
 from marketlens.functions.money import MONEY, cents, money_total
 from marketlens.operators.aggregates import share_of_total
 from marketlens.operators.allocation import distinct_targets
-from marketlens.operators.joins import lookup, narrow_to, side_by_side, stack, with_keys
+from marketlens.operators.joins import keep_matching, lookup, side_by_side, stack, with_keys
 
 # Ids are checked for order in blocks of 2 ** 16; three such steps leave 16 bits of a 64-bit id.
 _BLOCK_BITS = 16
@@ -65,7 +65,7 @@ def join_inflation(
     true_total = F.sum("_amount")
     naive_total = F.sum(F.col("_amount") * F.coalesce("_lines", F.lit(1)))
     return (
-        lookup(per_key, narrow_to(counts, facts, [key]), [key])
+        lookup(per_key, keep_matching(counts, facts, [key]), [key])
         .groupBy(*by)
         .agg(
             true_total.cast(MONEY).alias("true_total"),
@@ -85,7 +85,7 @@ def match_outcomes(
     by: Sequence[str],
 ) -> DataFrame:
     """Count and total, per group, the facts whose key leads to one, several or no targets."""
-    targets = distinct_targets(narrow_to(lines, facts, keys), keys, target)
+    targets = distinct_targets(keep_matching(lines, facts, keys), keys, target)
     sizes = targets.groupBy(*keys).agg(F.count("*").alias("_targets"))
     outcome = (
         F.when(F.col("_targets") == 1, f"one_{target}")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ColumnOrName
 from marketlens.operators.joins import join_null_safe
-from marketlens.session import is_small, materialize, materialize_if_large
 
 Order = Sequence[ColumnOrName]
 
@@ -39,11 +38,26 @@ def top_k(
 def with_rank(df: DataFrame, within: Sequence[str], order: Order, name: str = "rank") -> DataFrame:
     """Number all rows of each group from 1, however large the group.
 
-    A window function would sort a whole group, such as a currency, in one task, so it is used
-    only for input known to be small. Other input is sorted and stored right away.
+    A window function would sort a whole group, such as a currency, in one task. Here the rows are
+    dealt into even slices of the order, right away, and numbered within those. Only a slice's last
+    group can go on in the next, so what has to be carried over is one count per slice.
     """
-    number = _numbered if is_small(df) else _numbered_across_slices
-    return number(df, within, order, name)
+    rows, slices = _sliced(df, [*within, *order])
+    # Structs order as the slices do, so the greatest is that of the last group.
+    runs = rows.where(F.col("_slice") < slices - 1).groupBy("_slice", *within)
+    tails = (
+        runs.agg(F.count("*").alias("_rows"))
+        .groupBy("_slice")
+        .agg(F.max(F.struct(*within, "_rows")).alias("_tail"))
+        .select("_slice", "_tail.*")
+    )
+    so_far = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_slice"))
+    carried = tails.select((F.col("_slice") + 1).alias("_slice"), *within, so_far.alias("_carried"))
+
+    local = _numbered(rows.repartitionById(slices, "_slice"), ["_slice", *within], order, name)
+    ranked = join_null_safe(local, F.broadcast(carried), ["_slice", *within])
+    rank = F.col(name) + F.coalesce("_carried", F.lit(0))
+    return ranked.withColumn(name, rank).drop("_slice", "_carried")
 
 
 def with_pages(df: DataFrame, order: Order, page_size: int) -> DataFrame:
@@ -65,27 +79,17 @@ def _numbered(df: DataFrame, within: Sequence[str], order: Order, name: str) ->
     return df.withColumn(name, F.row_number().over(window).cast("bigint"))
 
 
-def _numbered_across_slices(
-    df: DataFrame, within: Sequence[str], order: Order, name: str
-) -> DataFrame:
-    """Sort into even slices, then add to a row's place in its slice the group's rows before it.
+def _sliced(df: DataFrame, order: Order) -> tuple[DataFrame, int]:
+    """``df`` with the number of each row's ``_slice`` of the order, and how many slices there are.
 
-    The slice bounds come from a sample, so the sorted rows are stored: both readers, and any
-    retried task, must see the same slices. With few groups the shifts turn out small enough to
-    be broadcast, and the rows are shuffled only once.
+    Each slice but the last ends with a sampled row, so none of them is empty. Two readers of a
+    DataFrame would draw different samples; going through its RDD fixes the bounds for all readers,
+    and for any task that has to be run again.
     """
-    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    rows = materialize(df.orderBy(*within, *order).withColumns(places))
-    runs = rows.groupBy("_slice", *within).agg(
-        F.count("*").alias("_rows"), F.max("_place").alias("_last_place")
-    )
-    rank_of_last = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_slice"))
-    shifts = runs.select("_slice", *within, (rank_of_last - F.col("_last_place")).alias("_shift"))
-    return (
-        join_null_safe(rows, materialize_if_large(shifts), ["_slice", *within], "inner")
-        .withColumn(name, F.col("_place") + F.col("_shift"))
-        .drop("_slice", "_place", "_shift")
-    )
+    ranged = df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())._jdf
+    spark, rows = df.sparkSession, ranged.rdd()
+    fixed = spark._jsparkSession.createDataFrame(rows, ranged.schema())
+    return DataFrame(fixed, spark), max(rows.getNumPartitions(), 1)
 
 
 def _require_positive(**values: int) -> None:

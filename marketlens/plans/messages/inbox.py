@@ -17,7 +17,6 @@ from marketlens.functions.json_text import json_string, json_string_array
 from marketlens.functions.text import folded
 from marketlens.operators.joins import drop_matching, keep_matching, union_all, with_keys
 from marketlens.operators.ranking import ascending, top_k, with_rank
-from marketlens.session import materialize_if_large
 
 # Codes in eBay's message columns.
 EBAY_INBOX = 0
@@ -77,14 +76,14 @@ def customer_messages(
 
     automatic = sender.isin(*exclusions.addresses) | folded("from_name").isin(*exclusions.names)
     mail = rows.where(~is_true(automatic))
-    mailboxes = materialize_if_large(
+    mailboxes = (
         messages.where(source == SHOPIFY)
         .select(folded("to_msg").alias("sender"))
         .where(any_of(sender.startswith(prefix) for prefix in exclusions.mailbox_prefixes))
         .distinct()
     )
 
-    stores = materialize_if_large(
+    stores = (
         listings.where(F.col("which_channel") == EBAY)
         .select("sub_source", F.col("sub_source").cast("string").alias("sender"))
         .distinct()

@@ -13,7 +13,7 @@ from marketlens.operators.filters import during, lookup_records, scope, search_t
 from marketlens.plans.messages import causes, inbox, threads, tool_log
 from marketlens.plans.messages.inbox import DEFAULT_EXCLUSIONS, Exclusions
 from marketlens.plans.returns.normalize import recent_amazon
-from marketlens.session import materialize_if_large, new_work_folder
+from marketlens.session import materialize, new_work_folder
 from marketlens.settings import DEFAULT_RUN_DATE
 from marketlens.sources.tables import Tables
 
@@ -85,7 +85,7 @@ def root_cause_breakdown(
 ) -> DataFrame:
     """Monthly messages per canonical root cause; writes those with other causes for review."""
     tables = Tables(spark, data_dir)
-    canonical = materialize_if_large(causes.canonical_causes(tables.message_app_logs))
+    canonical = materialize(causes.canonical_causes(tables.message_app_logs))
     unmapped = causes.unmapped_causes(tables.support_messages, canonical)
     unmapped.write.parquet(output_dir or new_work_folder(spark, "unmapped-causes"))
     return causes.monthly_causes(tables.support_messages, canonical)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from marketlens.functions.channels import AMAZON, EBAY, SHOPIFY
 from marketlens.functions.columns import recode
 from marketlens.functions.text import non_empty
-from marketlens.operators.joins import join_null_safe, lookup, narrow_to, with_keys
+from marketlens.operators.joins import join_null_safe, keep_matching, lookup, with_keys
 from marketlens.operators.ranking import top_k, with_rank
 from marketlens.plans.listings.catalogue import valid_listings
 from marketlens.plans.messages.inbox import EBAY_SENT, message_time
 from marketlens.plans.sales.lines import order_totals
-from marketlens.session import materialize_if_large
+from marketlens.session import materialize
 
 THREAD = ["source", "party", "order_id", "ref_id", "subject"]
 
@@ -85,9 +85,9 @@ def order_context(
         .join(shipping.select("order_id", F.col("ebay_buyer_id").alias("sender_id")), "order_id")
     )
     ebay_links = rows.where(on_ebay).drop("order_id").join(purchases, bought, "left")
-    links = materialize_if_large(rows.where(~on_ebay).unionByName(ebay_links).drop("sender_id"))
+    links = materialize(rows.where(~on_ebay).unionByName(ebay_links).drop("sender_id"))
 
-    orders = narrow_to(order_totals(lines), links, ["order_id"])
+    orders = keep_matching(order_totals(lines), links, ["order_id"])
     titles = (
         valid_listings(listings)
         .groupBy(F.col("which_channel").alias("source"), "ref_id")

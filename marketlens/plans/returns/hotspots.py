@@ -17,7 +17,7 @@ from marketlens.functions.measures import (
 )
 from marketlens.functions.money import rounded_total
 from marketlens.operators.allocation import allocate_even
-from marketlens.operators.joins import narrow_to, with_keys
+from marketlens.operators.joins import keep_matching, with_keys
 from marketlens.operators.ranking import ascending, with_rank
 from marketlens.plans.returns.bridge import ORDER_ITEM, UNATTRIBUTED, sold_skus
 
@@ -75,40 +75,38 @@ def ebay_sku_totals(returns: DataFrame, lines: DataFrame) -> DataFrame:
 
     Refunds and units add up to the channel's. Counts don't: a split return counts for each SKU.
     """
-    # Returns reach their SKUs already counted, once by reason and once by marketplace, so an
-    # order item with many SKUs hands each of them two short tallies and not all its returns.
-    ballots = returns.unpivot(
-        [*ORDER_ITEM, "ccy", "amount", "quantity", "return_date"],
-        ["reason", "market_place_code"],
-        "question",
-        "answer",
-    )
+    # Reasons and marketplaces are code lists, so returns reach their SKUs as short tallies.
+    codes = ["reason", "market_place_code"]
     shares = allocate_even(
-        ballots,
-        narrow_to(sold_skus(lines), returns, ORDER_ITEM),
+        returns,
+        keep_matching(sold_skus(lines), returns, ORDER_ITEM),
         ORDER_ITEM,
         "sku",
         amounts={"refund": "amount", "units": "quantity"},
-        by=["ccy", "question", "answer"],
+        by=["ccy", *codes],
         alongside=[F.count("*").alias("votes"), F.max("return_date").alias("return_date")],
         keep_unmatched=True,
     )
     sku = F.coalesce("sku", F.lit(UNATTRIBUTED)).alias("sku")
-    tallies = shares.groupBy("ccy", sku, "question", "answer").agg(
+    tallies = shares.groupBy("ccy", sku, *codes).agg(
         *[F.sum(name).alias(name) for name in ("votes", "refund", "units")],
         F.max("return_date").alias("return_date"),
     )
 
-    by_reason = F.col("question") == "reason"
-    votes, refund, units = (F.when(by_reason, F.col(name)) for name in ("votes", "refund", "units"))
-    marketplace_votes = F.when(~by_reason & F.isnotnull("answer"), F.col("votes"))
-    return tallies.groupBy("ccy", "sku").agg(
-        F.sum(votes).alias("return_count"),
-        rounded_total(refund).alias("total_refunded"),
-        heaviest_value("answer", votes).alias("top_reason"),
-        total(units).cast("decimal(18,1)").alias("units"),
-        heaviest_value("answer", marketplace_votes).alias("marketplace"),
-        _last_return(),
+    votes = {f"{c}_votes": F.sum("votes").over(Window.partitionBy("ccy", "sku", c)) for c in codes}
+    marketplace_votes = F.when(F.isnotnull("market_place_code"), F.col("market_place_code_votes"))
+    return (
+        tallies.repartition("ccy", "sku")
+        .withColumns(votes)
+        .groupBy("ccy", "sku")
+        .agg(
+            F.sum("votes").alias("return_count"),
+            rounded_total("refund").alias("total_refunded"),
+            heaviest_value("reason", F.col("reason_votes")).alias("top_reason"),
+            total("units").cast("decimal(18,1)").alias("units"),
+            heaviest_value("market_place_code", marketplace_votes).alias("marketplace"),
+            _last_return(),
+        )
     )
 
 

@@ -9,7 +9,7 @@ from marketlens.functions.channels import SOURCE_NAMES
 from marketlens.functions.measures import percent, total, whole_units
 from marketlens.functions.money import cents, rounded_total
 from marketlens.operators.aggregates import at_levels
-from marketlens.operators.joins import lookup, narrow_to, side_by_side, with_keys
+from marketlens.operators.joins import keep_matching, lookup, side_by_side, with_keys
 from marketlens.operators.ranking import with_rank
 from marketlens.plans.sales.lines import with_order_context
 
@@ -31,7 +31,7 @@ def return_details(returns: DataFrame, lines: DataFrame, listing_column: str) ->
     first_lines = lines.groupBy("order_id", F.col(listing_column).alias("listing_id")).agg(
         F.min_by(line, "order_item_info").alias("line")
     )
-    return lookup(returns, narrow_to(first_lines, returns, keys), keys).select(
+    return lookup(returns, keep_matching(first_lines, returns, keys), keys).select(
         "channel",
         "id",
         "return_date",

@@ -11,7 +11,7 @@ from marketlens.functions.channels import AMAZON, SOURCE_NAMES, channel_code, li
 from marketlens.functions.money import cents, money_total
 from marketlens.functions.periods import Period
 from marketlens.operators.filters import during, scope
-from marketlens.operators.joins import lookup, narrow_to
+from marketlens.operators.joins import keep_matching, lookup
 
 COMPLETED_STATUS = "Completed"
 
@@ -96,5 +96,5 @@ def with_order_context(df: DataFrame, lines: DataFrame, per_line: bool = False)
     if per_line:
         details = lines.select("order_id", "order_item_info", "order_total", *ORDER_CONTEXT)
         return df.join(details, "order_id", "left")
-    orders = narrow_to(order_totals(lines), df, ["order_id"])
+    orders = keep_matching(order_totals(lines), df, ["order_id"])
     return lookup(df, orders, ["order_id"]).select(*df.columns, "order_value", *ORDER_CONTEXT)

@@ -18,6 +18,7 @@ from marketlens.operators.joins import side_by_side, with_keys
 from marketlens.plans.listings.catalogue import valid_listings
 from marketlens.plans.sales.lines import completed
 from marketlens.plans.traffic.segments import FUNNEL_STEPS
+from marketlens.session import materialize
 
 AMAZON_LISTING = ["asin", "market_place", "sub_source"]
 
@@ -74,7 +75,7 @@ def listing_figures(
         "return_rate": percent("return_count", "units"),
         "rank_slip": F.col("sales_rank") - F.col("previous_sales_rank"),
     }
-    with_peers = with_group_totals(figures, ["category_name"], category_totals)
+    with_peers = with_group_totals(materialize(figures), ["category_name"], category_totals)
     return with_peers.withColumns(rates).drop(*category_totals)
 
 

@@ -20,7 +20,7 @@ from marketlens.operators.aggregates import exact_medians
 from marketlens.operators.filters import during
 from marketlens.operators.joins import join_null_safe, side_by_side, with_keys
 from marketlens.plans.sales.lines import completed, listing_sales
-from marketlens.session import materialize_if_large
+from marketlens.session import materialize
 
 PERIOD_DAYS = 14
 FUNNEL_STEPS = ("impressions", "clicks", "conversions")
@@ -57,7 +57,7 @@ def segment_listings(traffic: DataFrame) -> DataFrame:
     A figure is high only if it is strictly above the median of its category in that period.
     """
     peers = ["period_start", "category_name"]
-    figures = materialize_if_large(
+    figures = materialize(
         _in_periods(traffic)
         .groupBy("period_start", *LISTING)
         .agg(
@@ -71,7 +71,7 @@ def segment_listings(traffic: DataFrame) -> DataFrame:
     letters = [
         F.when(F.col(step) > F.col(f"median_{step}"), "H").otherwise("L") for step in FUNNEL_STEPS
     ]
-    medians = materialize_if_large(exact_medians(figures, peers, FUNNEL_STEPS))
+    medians = materialize(exact_medians(figures, peers, FUNNEL_STEPS))
     return (
         join_null_safe(figures, medians, peers)
         .select(*figures.columns, F.concat(*letters).alias("segment"))

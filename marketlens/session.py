@@ -1,4 +1,4 @@
-"""Session set-up, the shared work folder, and the size check that chooses between plans."""
+"""Session set-up, and intermediate results in the shared work folder."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,9 +20,6 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-SMALL_INPUT_SETTING = "spark.marketlens.smallInputBytes"
-SMALL_INPUT_BYTES = 10 * 1024 * 1024
-
 # Lets Spark split a hot join key even when the next step then needs a shuffle of its own.
 SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
@@ -35,8 +33,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# The folders that materialize has created in this process, oldest first.
-_intermediates: list[tuple[SparkSession, str]] = []
+# The folders that materialize has made for the innermost run that is under way.
+_run_folders: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("run_folders")
 
 
 def build_session(
@@ -47,7 +45,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
-    allow_hot_key_splits(spark)
+    if spark.conf.get(SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(SPLIT_HOT_KEYS, "true")
     return spark
 
 
@@ -63,12 +62,6 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return copy
 
 
-def allow_hot_key_splits(spark: SparkSession) -> None:
-    """Turn on the skew handling that the joins count on, unless the session has its own say."""
-    if spark.conf.get(SPLIT_HOT_KEYS, None) is None:
-        spark.conf.set(SPLIT_HOT_KEYS, "true")
-
-
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -83,55 +76,64 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/marketlens-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether everything that ``df`` reads would fit comfortably in one task.
-
-    Goes by the stored size of the sources and runs no job. A source of unknown size is large.
-    """
-    limit = int(df.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(i).stats().sizeInBytes() for i in range(sources.size())) <= limit
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now into a table in the shared folder, where it outlives any executor.
 
+    The table goes at the end of the enclosing :func:`discarding_intermediates`, or else when the
+    application ends.
+
     Unlike a checkpoint, a table tells the planner its real size, so a small one is broadcast and
     a large one is not. A checkpoint keeps its plan's estimate, which every join multiplies; in a
     loop, that soon has the planner computing with numbers of thousands of digits.
     """
-    spark = df.sparkSession
-    path = new_work_folder(spark, "intermediate")
-    df.write.parquet(path)
-    _intermediates.append((spark, path))
-    return spark.read.schema(df.schema).parquet(path)
+    return _stored(df, _own_folder(df.sparkSession))
 
 
-def materialize_if_large(df: DataFrame) -> DataFrame:
-    """For a result that is read repeatedly, or may be small enough to broadcast once measured."""
-    return df if is_small(df) else materialize(df)
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``steps``, and at once remove what they stored on the way."""
+    folder = _own_folder(spark)
+    with discarding_intermediates():
+        return _stored(steps(), folder)
 
 
 @contextmanager
 def discarding_intermediates() -> Iterator[None]:
-    """At the end of the block, remove the folders that :func:`materialize` made during it.
+    """However the block ends, remove the folders that :func:`materialize` made for it.
 
-    Wrap a whole run in it: DataFrames built meanwhile, on any thread, can't be used afterwards.
+    DataFrames built in the block can't be used afterwards. Tasks that it starts through
+    :func:`run_together` belong to it; other threads' runs are not affected.
     """
-    earlier = len(_intermediates)
+    folders: list[tuple[SparkSession, str]] = []
+    outer = _run_folders.set(folders)
     try:
         yield
     finally:
-        while len(_intermediates) > earlier:
-            system, own_folder = locate(*_intermediates.pop())
+        _run_folders.reset(outer)
+        for spark, folder in folders:
+            system, own_folder = locate(spark, folder)
             system.delete(own_folder, True)
+            system.cancelDeleteOnExit(own_folder)
 
 
 def run_together(spark: SparkSession, tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark actions at once, so that one's stragglers don't idle the cluster."""
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(task))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(task))
             for name, task in tasks.items()
         }
         return {name: future.result() for name, future in running.items()}
+
+
+def _own_folder(spark: SparkSession) -> str:
+    folder = new_work_folder(spark, "intermediate")
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    _run_folders.get([]).append((spark, folder))
+    return folder
+
+
+def _stored(df: DataFrame, empty_folder: str) -> DataFrame:
+    df.write.parquet(empty_folder, mode="append")
+    return df.sparkSession.read.schema(df.schema).parquet(empty_folder)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlens.functions.periods import month_column
-from marketlens.session import allow_hot_key_splits
 from marketlens.sources import files
 from marketlens.sources.schemas import TABLE_COLUMNS, table_schema
 from marketlens.sources.stored_table import WHOLE_TABLE
@@ -54,7 +53,6 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, **given: DataFrame) -> None:
-        allow_hot_key_splits(spark)
         self.spark = spark
         self.data_dir = data_dir
         self._frames = given

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from marketlens.session import allow_hot_key_splits
 from marketlens.sources.schemas import table_schema
 from marketlens.sources.stored_table import StoredTable
 
@@ -16,7 +15,6 @@ def read_deliveries(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files anywhere below ``<inbox>/<table>``, as a stream of the declared schema."""
-    allow_hot_key_splits(spark)
     reader = spark.readStream.schema(table_schema(table)).option("recursiveFileLookup", True)
     # By default Spark would skip a file that is a week older than the newest it has seen.
     reader = reader.option("maxFileAge", "36500d")

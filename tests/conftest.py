@@ -7,7 +7,7 @@ from functools import partial
 
 import pytest
 
-from marketlens.session import SMALL_INPUT_SETTING, build_session, session_with
+from marketlens.session import build_session, session_with
 from tests import awkward, helpers
 
 
@@ -25,9 +25,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def big_spark(spark):
-    """A session that plans as for huge tables: nothing is small and nothing is broadcast."""
+    """A session that plans as for huge tables: nothing is broadcast and no partitions merge."""
     settings = {
-        SMALL_INPUT_SETTING: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "3",
@@ -37,18 +36,25 @@ def big_spark(spark):
 
 @pytest.fixture(params=["spark", "big_spark"])
 def any_spark(request):
-    """Runs a test with the plans for small input and again with those for large input."""
+    """Runs a test as Spark executes small tables, and again as it executes huge ones."""
     return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def samples_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def sample_dir(samples_root):
+    return f"{samples_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(samples_root):
+    return f"{samples_root}/sf0.1"
 
 
 @pytest.fixture(scope="session")

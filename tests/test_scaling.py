@@ -19,7 +19,6 @@ from marketlens.operators.ranking import pick_one, top_k, with_rank
 from marketlens.session import (
     SHARED_FOLDER_SETTING,
     discarding_intermediates,
-    is_small,
     materialize,
     new_work_folder,
     session_with,
@@ -76,7 +75,7 @@ def test_picks_and_top_lists_are_trimmed_before_the_shuffle(skewed):
 def test_size_estimates_stay_sane_over_many_passes(spark):
     chain = spark.range(20_000).select("id", F.col("id") + 1)
     components = connected_components(chain)
-    assert is_small(components)
+    assert components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**7
     assert components.agg(F.count("*"), F.count_distinct("component")).first() == (20_001, 1)
 
 
@@ -88,13 +87,6 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
     assert "comments" not in plan
 
 
-def test_only_sources_of_known_size_are_small(spark, tmp_path):
-    stored = stored_frame(spark, tmp_path, "id long", [(1,)])
-    assert is_small(stored)
-    assert not is_small(stored.join(spark.range(10**9), "id"))
-    assert not is_small(spark.createDataFrame(spark.sparkContext.emptyRDD(), "id long"))
-
-
 def test_intermediates_lie_in_the_shared_folder_until_their_run_ends(spark):
     def file_of(df):
         return Path(df.inputFiles()[0].removeprefix("file://"))
