@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ColumnOrName
-from marketlens.llm.tasks import collect_bounded, columns_except
+from marketlens.llm.tasks import collect_bounded, columns_except, short_table
 from marketlens.operators.joins import join_null_safe
 
 # Sources are weighted by name, so they are a list. One row for each is collected and broadcast.
@@ -116,7 +116,8 @@ def with_copies(drawn: DataFrame, quotas: Mapping[Source, Quota]) -> DataFrame:
 
     A source without a quota gives no copies, and an empty table gives an empty one.
     """
-    table = drawn.sparkSession.createDataFrame(
+    table = short_table(
+        drawn.sparkSession,
         [(name, q.source_size, q.target, q.epochs, q.threshold) for name, q in quotas.items()],
         "source string, source_size long, target double, epochs int, threshold long",
     )
@@ -139,7 +140,7 @@ def _boundary_buckets(
     drawn: DataFrame, searches: list[tuple[Source, int, int]], shift: int
 ) -> DataFrame:
     """For each search, the bucket from ``low`` on with which the sizes first exceed ``missing``."""
-    table = drawn.sparkSession.createDataFrame(searches, "source string, low long, missing long")
+    table = short_table(drawn.sparkSession, searches, "source string, low long, missing long")
     rows = drawn.select(F.col("source").cast("string"), "size", "draw")
     inside = (F.col("draw") - F.col("low")).between(0, (1 << shift + _LEVEL_BITS) - 1)
     histogram = (

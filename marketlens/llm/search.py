@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from marketlens.llm.arrays import ranges
-from marketlens.llm.tasks import supply_library
+from marketlens.llm.tasks import prepare_session
 
 # The leading components hold this share of the candidates' squared lengths.
 _LEADING_ENERGY = 0.85
@@ -72,7 +72,7 @@ def top_inner_products(
     def search(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
         return _search_blocks(query_block, candidate_block, k, skip_own_id)
 
-    supply_library(candidates.sparkSession)
+    prepare_session(candidates.sparkSession)
     cells = [side.groupBy("query_block", "candidate_block") for side in sides]
     found = cells[0].cogroup(cells[1]).applyInArrow(search, f"query_id long, vec_id long, score {kind}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

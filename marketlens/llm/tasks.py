@@ -28,6 +28,11 @@ Columns = Mapping[str, Any]
 # Working arrays take some fifty bytes for each byte of text, so batches are cut to this size.
 CHUNK_BYTES = 1 << 19
 
+# Spark's own limit suits short rows. With documents, each task would hold several copies of a
+# 64 MB batch outside the heap, in the JVM and in Python, and neither gives that memory back.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -78,7 +83,7 @@ def add_columns(
 
     Only the argument travels to Python. The fields replace columns of the same names.
     """
-    supply_library(df.sparkSession)
+    prepare_session(df.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 
@@ -95,7 +100,7 @@ def map_partitions(
     df: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], fields: str
 ) -> DataFrame:
     """The rows that ``compute`` makes of each partition's batches."""
-    supply_library(df.sparkSession)
+    prepare_session(df.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 
@@ -118,7 +123,21 @@ def collect_bounded(df: DataFrame, most: int, what: str) -> list[Row]:
     return rows
 
 
-def supply_library(spark: SparkSession) -> None:
+def short_table(spark: SparkSession, rows: Iterable[tuple], fields: str) -> DataFrame:
+    """A DataFrame of a few rows that is part of the plan, so reading it takes no Python task."""
+    schema = StructType.fromDDL(fields)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Get ready to run Python tasks: ship the code, and set ``BATCH_SETTING`` if it is unset."""
+    _supply_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def _supply_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that they need not install it.
 
     A library that was itself imported from an archive has come through ``--py-files`` already.
@@ -132,6 +151,7 @@ def supply_library(spark: SparkSession) -> None:
             archive.write(source, source.relative_to(package.parent))
     system, location = locate(spark, new_work_folder(spark, "library") + ".zip")
     stream = system.create(location, False)
+    system.deleteOnExit(location)
     try:
         stream.write(content.getvalue())
     finally:
