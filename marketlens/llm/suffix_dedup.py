@@ -24,7 +24,7 @@ from marketlens.llm.induced_sort import END, sorted_suffixes
 from marketlens.llm.spill import spill, zeros_on_disk
 from marketlens.llm.tasks import CHUNK_BYTES, Columns, as_bytes, chunks, map_partitions
 from marketlens.operators.joins import lookup
-from marketlens.session import materialize
+from marketlens.session import materialize, materialize_steps
 
 # A piece is known by the 128-bit hash of its bytes.
 _PIECE = ["piece_high", "piece_low"]
@@ -57,8 +57,9 @@ def remove_repeated_bytes(
     if length < 1:
         raise ValueError("length must be positive")
     texts = docs.select(*key_columns(), F.col("text").cast("binary"), F.lit(1).alias("copies"))
-    spans = _repeated_spans(texts, length, min(-(-length // 6), 64), shard_bytes, group_pieces)
-    return cut_spans(docs, materialize(spans), "kept_bytes", "binary")
+    anchor_bytes = min(-(-length // 6), 64)
+    spans = partial(_repeated_spans, texts, length, anchor_bytes, shard_bytes, group_pieces)
+    return cut_spans(docs, materialize_steps(docs.sparkSession, spans), "kept_bytes", "binary")
 
 
 def _repeated_spans(
