@@ -9,19 +9,28 @@ occurs twice counts once, and a row without a ``conv_id`` belongs to no conversa
 ordered by number, nulls last, and those with equal numbers by the hash of their content. A null
 text is empty and a null role is ``UNKNOWN_ROLE``. Texts are compared whole and exactly, and an
 empty table gives an empty one.
+
+No task holds more of a conversation than a *part*: the turns whose numbers give the same quotient
+by ``part_turns``. So an ordinary conversation is just its part 0, which also takes the turns
+without a number, while the endless log of a machine is spread over the cluster.
 """
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from marketlens.functions.columns import ColumnOrName, named
 from marketlens.operators.joins import drop_matching, lookup
 
 UNKNOWN_ROLE = "unknown"
+PART_TURNS = 4096
 
+_PART = ["conv_id", "part"]
 _PREFIX = ["n_turns", "prefix_high", "prefix_low"]
 
 
@@ -38,65 +47,97 @@ class ChatTemplate:
 CHATML = ChatTemplate()
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
-    """One rendered row for each of the :func:`maximal_conversations`, with their columns.
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = CHATML, part_turns: int = PART_TURNS
+) -> DataFrame:
+    """One rendered row for each ``part`` of the :func:`maximal_conversations`, with their columns.
 
-    ``text`` is the conversation in the template. ``loss_spans`` are the code point offsets, ends
-    exclusive, of the text and closing of each turn by a trained role. A conversation is one
-    training example and one value, so like a document it has to fit into a task.
+    ``text`` is the part in the template; a conversation's parts, end to end, are all of it.
+    ``loss_spans`` are the code point offsets into ``text``, ends exclusive, of the text and closing
+    of each turn by a trained role.
     """
-    kept = _tidy(turns).join(maximal_conversations(turns), "conv_id").distinct()
+    tidied = _tidy(turns, part_turns)
+    maximal = maximal_conversations(turns, part_turns)
+    parts = lookup(tidied.select(*_PART).distinct(), maximal, ["conv_id"], "inner")
     body = F.concat("text", F.lit(template.closing))
     rendered = F.concat(F.lit(template.opening), "role", F.lit(template.after_role), body)
-    end = F.sum(F.length(rendered)).over(_turns_so_far()).cast("int")
-    placed = kept.withColumns({"text": rendered, "end": end, "start": end - F.length(body)})
+    end = F.sum(F.length(rendered)).over(_part_so_far()).cast("int")
+    placed = (
+        tidied.join(parts, _PART)
+        .distinct()
+        .withColumns({"text": rendered, "end": end, "start": end - F.length(body)})
+    )
 
+    in_order = F.sort_array(F.collect_list(F.struct("end", "text")))["text"]
     trained = F.when(F.col("role").isin(*template.trained_roles), F.struct("start", "end"))
-    return placed.groupBy("conv_id", "n_turns", "n_copies").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("end", "text")))["text"], "").alias("text"),
+    return placed.groupBy(*_PART, "n_turns", "n_copies").agg(
+        F.array_join(in_order, "").alias("text"),
         F.sort_array(F.collect_list(trained)).alias("loss_spans"),
     )
 
 
-def maximal_conversations(turns: DataFrame) -> DataFrame:
+def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """``conv_id``, ``n_turns`` and ``n_copies`` of the conversations that no other one continues.
 
     Of equal conversations the lowest id stays, and ``n_copies`` counts them. Only hashes are
     shuffled, and an opening that most conversations share is one row by the time it is joined.
+    ``part_turns`` has no effect on the result.
     """
-    digests = _tidy(turns).select("conv_id", "turn", "digest").distinct()
-    numbered = digests.withColumns(
-        {
-            "n_turns": F.row_number().over(_turn_order()),
-            "is_last": F.lead("digest").over(_turn_order()).isNull(),
-        }
-    )
-    prefixes = numbered.withColumns({name: _rolling_hash(name) for name in _PREFIX[1:]})
+    digests = _tidy(turns, part_turns).select(*_PART, "turn", "digest").distinct()
+    numbered = _with_running(digests, {"n_turns": F.lit(1)}, F.sum, operator.add)
+    # A prefix's hash is the XOR of those of its turns. Each has its place in it, so order counts.
+    terms = {half: F.xxhash64(F.lit(half), "n_turns", "digest") for half in _PREFIX[1:]}
+    prefixes = _with_running(numbered, terms, F.bit_xor, _xor)
+
+    before_turn = {half: _xor(F.col(half), term) for half, term in terms.items()}
+    continued = prefixes.select((F.col("n_turns") - 1).alias("n_turns"), *named(before_turn))
+    all_turns = {half: F.bit_xor(term) for half, term in terms.items()}
     whole = (
-        prefixes.where("is_last")
+        numbered.groupBy("conv_id")
+        .agg(F.count("*").alias("n_turns"), *named(all_turns))
         .groupBy(*_PREFIX)
         .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     )
-    continued = prefixes.where(~F.col("is_last"))
     return drop_matching(whole, continued, _PREFIX).select("conv_id", "n_turns", "n_copies")
 
 
-def _tidy(turns: DataFrame) -> DataFrame:
+def _tidy(turns: DataFrame, part_turns: int) -> DataFrame:
+    if part_turns < 1:
+        raise ValueError("part_turns must be positive")
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
-    digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256))
     return turns.where(F.isnotnull("conv_id")).select(
-        "conv_id", "turn", role.alias("role"), text.alias("text"), digest.alias("digest")
+        "conv_id",
+        F.coalesce(F.expr(f"turn div {int(part_turns)}"), F.lit(0)).alias("part"),
+        "turn",
+        role.alias("role"),
+        text.alias("text"),
+        F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("digest"),
     )
 
 
-def _rolling_hash(seed: str) -> Column:
-    """64 bits for the turns so far. Each is hashed with its place, so their order counts."""
-    return F.bit_xor(F.xxhash64(F.lit(seed), "n_turns", "digest")).over(_turns_so_far())
+def _with_running(
+    turns: DataFrame,
+    values: Mapping[str, Column],
+    fold: Callable[[ColumnOrName], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Add the ``fold`` of each value over the conversation so far, working part by part."""
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        turns.groupBy(*_PART)
+        .agg(*[fold(value).alias(name) for name, value in values.items()])
+        .withColumns({name: F.coalesce(fold(name).over(earlier), F.lit(0)) for name in values})
+    )
+    within_part = {name: fold(value).over(_part_so_far()) for name, value in values.items()}
+    return turns.join(carried, _PART).withColumns(
+        {name: combine(F.col(name), own) for name, own in within_part.items()}
+    )
 
 
-def _turn_order() -> WindowSpec:
-    return Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "digest")
+def _xor(one: Column, other: Column) -> Column:
+    return one.bitwiseXOR(other)
 
 
-def _turns_so_far() -> WindowSpec:
-    return _turn_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _part_so_far() -> WindowSpec:
+    in_order = Window.partitionBy(*_PART).orderBy(F.asc_nulls_last("turn"), "digest")
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

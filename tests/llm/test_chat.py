@@ -28,7 +28,8 @@ def log(table):
     return build
 
 
-def test_maximal_conversations_equal_brute_force(log):
+@pytest.mark.parametrize("part_turns", [4096, 3])
+def test_maximal_conversations_equal_brute_force(log, part_turns):
     draw = random.Random(4)
     talks = ["".join(draw.choices("ab", k=draw.randint(1, 8))) for _ in range(200)]
     expected = {
@@ -36,17 +37,26 @@ def test_maximal_conversations_equal_brute_force(log):
         for talk in talks
         if not any(other != talk and other.startswith(talk) for other in talks)
     }
-    assert rows(maximal_conversations(log(talks))) == sorted(expected)
+    assert rows(maximal_conversations(log(talks), part_turns)) == sorted(expected)
 
 
 def test_only_whole_turns_make_a_prefix_and_spans_mark_the_answers(log):
     long = "x" * 2_000_000
     talks = [["hi"], ["hi", "é😀"], ["hi", "é😀", "more", "ok"], ["hi", "é"], [long], [long + "y"]]
     assert rows(format_conversations(log(talks), BRACKETS)) == [
-        (2, 4, 1, "[user]hi;[assistant]é😀;[user]more;[assistant]ok;", [(20, 23), (45, 48)]),
-        (3, 2, 1, "[user]hi;[assistant]é;", [(20, 22)]),
-        (4, 1, 1, f"[user]{long};", []),
-        (5, 1, 1, f"[user]{long}y;", []),
+        (2, 0, 4, 1, "[user]hi;[assistant]é😀;[user]more;[assistant]ok;", [(20, 23), (45, 48)]),
+        (3, 0, 2, 1, "[user]hi;[assistant]é;", [(20, 22)]),
+        (4, 0, 1, 1, f"[user]{long};", []),
+        (5, 0, 1, 1, f"[user]{long}y;", []),
+    ]
+
+
+def test_a_long_conversation_is_rendered_whole_in_parts(log):
+    parts = format_conversations(log(["abcde", "abc"]), BRACKETS, part_turns=2)
+    assert rows(parts) == [
+        (0, 0, 5, 1, "[user]a;[assistant]b;", [(19, 21)]),
+        (0, 1, 5, 1, "[user]c;[assistant]d;", [(19, 21)]),
+        (0, 2, 5, 1, "[user]e;", []),
     ]
 
 
