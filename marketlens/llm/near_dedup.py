@@ -32,7 +32,7 @@ from marketlens.llm.tasks import Columns, as_strings, chunks, map_partitions
 from marketlens.llm.weighted_minhash import Weighting, band_keys, learn_weighting, weighted_samples
 from marketlens.operators.components import connected_components
 from marketlens.operators.joins import keep_matching, lookup
-from marketlens.session import materialize
+from marketlens.session import materialize, materialize_steps
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPIES)
 
 
 def _clustered(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's id and ``KEY``, those of its cluster's ``first`` row, and the ``cluster_size``."""
+    """Each row's id and ``KEY``, those of its cluster's ``first`` row, and its ``cluster_size``."""
+    return materialize_steps(docs.sparkSession, partial(_find_clusters, docs, similarity))
+
+
+def _find_clusters(docs: DataFrame, similarity: Similarity) -> DataFrame:
     weighting = docs.sparkSession.sparkContext.broadcast(
         learn_weighting(docs, similarity.shingle_words, similarity.table_size)
     )
@@ -117,7 +121,8 @@ def _clustered(docs: DataFrame, similarity: Similarity) -> DataFrame:
         F.min("first").alias("first"), F.sum("copies").alias("cluster_size")
     )
     by_content = lookup(labelled.select("content", "component"), clusters, ["component"], "inner")
-    return lookup(signed, by_content, ["content"], "inner")
+    members = lookup(signed, by_content, ["content"], "inner")
+    return members.select(*KEY, "doc_id", "first", "cluster_size")
 
 
 def _components(
@@ -145,13 +150,13 @@ def _components(
 
     members = _in_blocks(members, "block", similarity.block_texts)
     links = verify(_blocks_with_pivot(members))
-    components = materialize(connected_components(links))
+    components = connected_components(links)
 
     split = _with_component(members.where(F.col("blocks") > 1), components)
     further = verify(_strays_with_blocks(materialize(split), similarity.block_texts))
     if further.isEmpty():
         return components
-    return materialize(connected_components(components.union(further)))
+    return connected_components(components.union(further))
 
 
 def _in_blocks(members: DataFrame, name: str, block_texts: int) -> DataFrame:
