@@ -12,6 +12,7 @@ sources and lengths stop no document, and an empty table stays empty.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,12 @@ from marketlens.llm.near_dedup import drop_near_duplicates
 from marketlens.llm.queries import read_table, standard_model_path, standard_quotas
 from marketlens.llm.tasks import columns_except
 from marketlens.llm.tokens import encode_texts, load_model
-from marketlens.session import build_session, discarding_intermediates, materialize
+from marketlens.session import (
+    build_session,
+    discarding_intermediates,
+    materialize,
+    materialize_steps,
+)
 
 # A document stays if at least this share of its letters is in one known language.
 MIN_LANGUAGE_SHARE = 0.5
@@ -82,7 +88,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``."""
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_steps(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
