@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from marketlens.operators.joins import lookup
 from marketlens.session import materialize, materialize_steps
 
+# The first passes go by the nodes' own order. Families of copies are mostly linked to their lowest
+# member, and that finishes them at once, where a hash would only halve them.
+_ORDERED_PASSES = 3
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label everything that a two-column table links, in either direction and at any distance.
@@ -53,7 +57,8 @@ def _distinct_edges(df: DataFrame, one: str, other: str) -> DataFrame:
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("holder"))
+        draw = F.lit(0) if seed < _ORDERED_PASSES else F.xxhash64(F.lit(seed), end)
+        return F.struct(draw.alias("draw"), F.col(end).alias("holder"))
 
     return (
         edges.select(
