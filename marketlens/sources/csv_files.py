@@ -51,14 +51,11 @@ def load_csv(
 ) -> DataFrame:
     """Read a delivery whose header names the columns of ``schema``, and judge every row.
 
-    An empty field, quoted or not, is null and takes its column's default. Beside the typed
-    columns come ``delivered``, the row as text, and ``rejection``: null for a good row, else
-    what is wrong with it.
+    Each file's rows end like its header, in LF or CRLF. An empty field, quoted or not, is null and
+    takes its column's default. Beside the typed columns come ``delivered``, the row as text, and
+    ``rejection``: null for a good row, else what is wrong with it.
     """
     defaults = defaults or {}
-    as_text = StructType([StructField(name, StringType()) for name in [*schema.names, "_broken"]])
-    text = spark.read.schema(as_text).options(**_READING, columnNameOfCorruptRecord="_broken")
-
     typed, faults = [], [F.when(F.col("_broken").isNotNull(), "wrong number of fields")]
     for field in schema:
         given = F.col(field.name)
@@ -69,8 +66,29 @@ def load_csv(
         faults.append(F.when(given.isNotNull() & parsed.isNull(), unreadable))
         if field.name in required:
             faults.append(F.when(given.isNull() & default.isNull(), f"{field.name} is missing"))
-    return text.csv(path).select(
+    return _read_as_text(spark, path, schema.names).select(
         *typed,
         F.struct(*schema.names).alias("delivered"),
         non_empty(F.concat_ws("; ", *faults)).alias("rejection"),
     )
+
+
+def _read_as_text(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """Left to detect the row end, the parser would rewrite quoted line breaks, so it is told."""
+    as_text = StructType([StructField(name, StringType()) for name in [*names, "_broken"]])
+    file = F.col("_metadata.file_path")
+
+    def read(row_end: str) -> DataFrame:
+        options = {**_READING, "lineSep": row_end, "columnNameOfCorruptRecord": "_broken"}
+        return spark.read.schema(as_text).options(**options).csv(path)
+
+    header_has_cr = F.min_by(F.col("value").endswith("\r"), "line")
+    headers = (
+        spark.read.text(path, lineSep="\n")
+        .where(F.col("_metadata.file_block_start") == 0)
+        .select(file.alias("file"), "value", F.monotonically_increasing_id().alias("line"))
+        .groupBy("file")
+        .agg(header_has_cr)
+    )
+    with_crlf = file.isin([name for name, has_cr in headers.collect() if has_cr])
+    return read("\n").where(~with_crlf).union(read("\r\n").where(with_crlf))
