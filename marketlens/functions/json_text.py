@@ -1,8 +1,8 @@
 """Strict readers for text columns that hold JSON on some rows and anything at all on others.
 
 Each gives null unless the whole text is one JSON value and what is asked for has the right JSON
-type. Spark's ``from_json`` and ``get_json_object`` are too forgiving for that: they accept single
-quotes and trailing text, and turn numbers into strings.
+type. By themselves, ``from_json`` and ``get_json_object`` are too forgiving for that: they accept
+single quotes and trailing text, and turn numbers into strings. Of a repeated key, the last counts.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ColumnOrName, as_column
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def json_string(text: ColumnOrName, field: str | None = None) -> Column:
     """The decoded string that the text is, or that its top-level ``field`` holds."""
@@ -51,12 +53,16 @@ def _read(text: ColumnOrName, field: str | None, convert: Callable[[Column], Col
     # finding the text's own hash in second place proves that nothing else followed the value.
     text = as_column(text)
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    path = f"$[0].{field}" if field else "$[0]"
+    opening, closing = (f'{{"{field}":', "}") if field else ("", "")
+    sealed = F.concat(F.lit("["), text, F.lit(f",{opening}"), seal.cast("string"), F.lit(f"{closing}]"))
+    if field:
+        # Only the field becomes a variant, since a variant can't hold an object with a key twice.
+        values = F.from_json(sealed, f"array<struct<`{field}`: variant>>", _STRICT)[field]
+    else:
+        values = F.try_parse_json(sealed).try_cast("array<variant>")
 
-    def unseal(document: Column) -> Column:
-        complete = F.try_variant_get(document, "$[1]", "bigint") == seal
-        return F.when(complete, convert(F.try_variant_get(document, path, "variant")))
+    def unseal(pair: Column) -> Column:
+        return F.when(F.get(pair, 1).try_cast("bigint") == seal, convert(F.get(pair, 0)))
 
     # Going through a one-element array parses the text once, however often it is looked at.
-    return F.transform(F.array(F.try_parse_json(sealed)), unseal)[0]
+    return F.transform(F.array(values), unseal)[0]

@@ -69,9 +69,3 @@ def whole_number(column: ColumnOrName) -> Column:
     value = as_column(column)
     number = value.try_cast("bigint")
     return F.when(number == value, number)
-
-
-def truncate(column: ColumnOrName, places: int) -> Column:
-    """Cut a number towards zero after ``places`` decimals."""
-    value = exact(column)
-    return F.when(value < 0, F.ceil(value, places)).otherwise(F.floor(value, places))

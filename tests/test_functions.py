@@ -74,11 +74,9 @@ def test_money_totals_round_each_amount_first(spark):
     assert evaluate(spark, money.money_total, amounts, "double") == [expected]
 
 
-def test_whole_number_and_truncate(spark):
+def test_whole_numbers_are_read_out_of_doubles(spark):
     doubles = [600306281530.0, 1.5, 1e30, float("nan")]
     assert evaluate(spark, measures.whole_number, doubles, "double") == [600306281530, *[None] * 3]
-    cut = evaluate(spark, lambda x: measures.truncate(x, 2), [1.999, -1.999], "double")
-    assert cut == [Decimal("1.99"), Decimal("-1.99")]
 
 
 def test_recode_falls_back_to_its_default(spark):
@@ -163,6 +161,14 @@ def test_json_integer_takes_only_whole_documents_and_real_integers(spark):
     assert lenient == [7, 7, None, None, None, None]
 
 
+def test_a_repeated_key_spoils_no_json_object(spark):
+    # Made-up payloads: three with a key twice, and three that are broken beside the wanted key.
+    payloads = ['{"n":1,"m":"a","m":"b"}', '{"n":2,"m":{"k":1,"k":2}}', '{"n":0,"n":3}']
+    payloads += ['{"n":4,"m":"\\x"}', '{"n":5,"m":NaN}', '{"n":6},{"n":6}']
+    found = evaluate(spark, lambda x: json_text.json_integer(x, "n"), payloads)
+    assert found == [1, 2, 3, None, None, None]
+
+
 def test_a_long_json_string_is_decoded_whole(spark):
     body = 'line "one" 😀\n' * 100_000
     assert evaluate(spark, json_text.json_string, [json.dumps(body)]) == [body]
