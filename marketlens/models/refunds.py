@@ -2,6 +2,7 @@
 
 A refund is close to what was paid. So each return is valued at the most specific price that can
 be found for it, and returns with a known refund teach what share of that value comes back.
+Prices and refunds are only ever taken from marketplaces with the currency of the return's own.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.channels import AMAZON
 from marketlens.functions.columns import recode
 from marketlens.functions.measures import ratio
-from marketlens.functions.money import cents
+from marketlens.functions.money import cents, marketplace_currency
 from marketlens.operators.joins import keep_matching, lookup
 from marketlens.plans.listings.catalogue import valid_listings
 from marketlens.plans.sales.lines import of_channel
@@ -24,33 +25,38 @@ UNPRICED = "none"
 
 @dataclass(frozen=True)
 class RefundModel:
-    """The median share refunded for each source of prices, and the median refund per unit."""
+    """The median share refunded per source of prices, and the median unit refund per currency."""
 
     shares: dict[str, float]
-    per_unit: float
+    per_unit: dict[str, float]
 
     def estimate(self, priced: DataFrame) -> DataFrame:
-        """Add ``estimated_refund`` to rows from :func:`with_unit_price`."""
+        """Add ``estimated_refund`` to rows from :func:`with_unit_price`.
+
+        It is 0 for a return without a price whose currency has no known refund either.
+        """
         share = recode("price_source", self.shares, default=1.0)
-        per_unit = F.coalesce(F.col("unit_price") * share, F.lit(self.per_unit))
+        per_unit = F.coalesce(F.col("unit_price") * share, recode("ccy", self.per_unit))
         estimate = F.greatest(F.round(per_unit * F.col("units"), 2), F.lit(0.0))
         return priced.withColumn("estimated_refund", estimate)
 
 
 def with_unit_price(returns: DataFrame, lines: DataFrame, listings: DataFrame) -> DataFrame:
-    """Add ``units`` (at least 1), the best ``unit_price`` found and its ``price_source``."""
+    """Add ``ccy``, ``units`` (at least 1), the best ``unit_price`` found and its ``price_source``."""
     paid = F.coalesce(cents(F.try_divide("order_total", "quantity")), F.col("item_price"))
     sold = of_channel(lines, AMAZON).select("order_id", "asin", "market_place", paid.alias("price"))
     listed = valid_listings(listings, AMAZON).select(
         F.col("ref_id").alias("asin"), "market_place", cents("price").alias("price")
     )
+    ccy = marketplace_currency("market_place")
+    returns, sold = returns.withColumn("ccy", ccy), sold.withColumn("ccy", ccy)
     ordered = keep_matching(sold, returns, ["order_id"])
     sources_best_first = {
-        "order_item": (ordered, ["order_id", "asin"]),
+        "order_item": (ordered, ["order_id", "asin", "ccy"]),
         "sold_in_marketplace": (sold, ["asin", "market_place"]),
         "listed_in_marketplace": (listed, ["asin", "market_place"]),
-        "sold_anywhere": (sold, ["asin"]),
-        "whole_order": (ordered, ["order_id"]),
+        "sold_in_currency": (sold, ["asin", "ccy"]),
+        "whole_order": (ordered, ["order_id", "ccy"]),
     }
 
     priced = returns
@@ -72,11 +78,15 @@ def train_refund_model(priced: DataFrame) -> RefundModel | None:
     Medians keep the absolute error low and ignore the odd goodwill payment.
     """
     per_unit = ratio(cents("refunded_amount"), "units")
-    medians = [F.percentile_approx(x, 0.5) for x in (ratio(per_unit, "unit_price"), per_unit)]
-    fitted = priced.rollup("price_source").agg(*medians).collect()
+    share = F.percentile_approx(ratio(per_unit, "unit_price"), 0.5).alias("share")
+    fitted = (
+        priced.groupingSets([["price_source"], ["ccy"]], "price_source", "ccy")
+        .agg(share, F.percentile_approx(per_unit, 0.5).alias("per_unit"))
+        .collect()
+    )
     if not fitted:
         return None
     return RefundModel(
-        shares={source: share for source, share, _ in fitted if source and share is not None},
-        per_unit=next(value for source, _, value in fitted if source is None) or 0.0,
+        shares={r.price_source: r.share for r in fitted if r.price_source and r.share is not None},
+        per_unit={r.ccy: r.per_unit for r in fitted if r.ccy and r.per_unit is not None},
     )

@@ -115,6 +115,22 @@ def test_refund_estimates_fall_back_step_by_step_and_never_peek(spark, data):
     assert found == [(2, 999.0, 10.0), (3, None, 8.0), (4, None, 5.0)]
 
 
+def test_refund_estimates_never_borrow_from_another_currency(spark, data):
+    returns = records(
+        "request_date market_place asin refunded_amount",
+        (MAY, "UK", None, 7.0),
+        (MAY, "US", None, 900.0),
+        (MAY, "US", None, 900.0),
+        (JULY, "UK", "B1", None),
+        (JULY, "France", "B1", None),
+        (JULY, "Canada", "B2", None),
+    )
+    sales = [("Canada", 180.0), ("US", 130.0), ("Germany", 120.0)]
+    lines = records("market_place order_total", *sales, source_name="AMAZON", asin="B1", quantity=1)
+    found = missing_refund_estimate(spark, data(amazon_returns=returns, order_transaction=lines))
+    assert rows(found, "id estimated_refund") == [(4, 7.0), (5, 120.0), (6, 0.0)]
+
+
 @pytest.mark.parametrize("model", [message_tag_model, missing_refund_estimate])
 def test_models_cope_with_awkward_rows_and_with_none(big_spark, awkward_dir, empty_dir, model):
     estimates = [row[-1] for row in model(big_spark, awkward_dir).collect()]
