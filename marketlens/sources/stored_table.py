@@ -20,9 +20,9 @@ NO_VALUE = "none"
 # Where a version notes that one folder holds all partitions, and so is a plain Parquet table.
 WHOLE_TABLE = "whole_table"
 
-# Row ids follow load order, so a delivery falls into few blocks of 2 ** 24 consecutive ids.
+# Row ids follow load order, so a delivery falls into few blocks of 2 ** 20 consecutive ids.
 # Block numbers wrap around, which bounds the partitions however scattered the ids are.
-ID_BLOCK_BITS = 24
+ID_BLOCK_BITS = 20
 ID_BLOCKS = 4096
 
 # A task writes a file for each partition it has rows of. Beyond this many, a shuffle is cheaper.

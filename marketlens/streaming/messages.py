@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import is_true
-from marketlens.operators.joins import keep_matching, with_keys
+from marketlens.operators.joins import drop_matching, keep_matching, with_keys
 from marketlens.plans.messages.inbox import is_unresolved
 from marketlens.sources.stored_table import StoredTable, id_block
 from marketlens.streaming.inbox import catch_up, once_per_batch, read_deliveries
@@ -30,7 +30,8 @@ def sync_messages(
     """Fold the arriving syncs into :func:`current_messages`, in whatever order they come.
 
     A new version has a new id and may move to another partition, so the stored keys are searched
-    for the batch's messages. Only the partitions that gain or lose a row are rewritten.
+    for the batch's messages. Only those messages are regrouped, and only the partitions that gain
+    or lose a row are rewritten.
     """
     table, unkeyed = current_messages(spark, root), unkeyed_messages(spark, root)
 
@@ -47,8 +48,10 @@ def sync_messages(
         )
         resynced = keep_matching(table.read(schema=arrived.schema), arrived, MESSAGE_KEY)
         touched = table.partitions_of(resynced.unionByName(arrived))
-        versions = table.read(touched, arrived.schema).unionByName(arrived)
-        table.replace_partitions(_newest_versions(versions), touched, info=note)
+        stored = table.read(touched, arrived.schema)
+        newest = _newest_versions(keep_matching(stored, arrived, MESSAGE_KEY).unionByName(arrived))
+        unchanged = drop_matching(stored, arrived, MESSAGE_KEY)
+        table.replace_partitions(unchanged.unionByName(newest), touched, info=note)
 
     deliveries = read_deliveries(spark, inbox, "support_messages", files_per_batch)
     catch_up(deliveries.writeStream.foreachBatch(once_per_batch(table, fold)), root)

@@ -2,67 +2,56 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlens.functions.money import cents_or_zero, currency_label
-from marketlens.operators.joins import with_keys
+from marketlens.operators.joins import fan_out, with_keys
 from marketlens.plans.returns.ledger import CHARGE_PREFIXES, RETURNED_ITEM, refund_postings
-from marketlens.session import session_with
-from marketlens.streaming.inbox import catch_up, read_deliveries
+from marketlens.session import discarding_intermediates, materialize
+from marketlens.sources.stored_table import StoredTable
+from marketlens.streaming.inbox import catch_up, once_per_batch, read_deliveries
 
 PAIR_COLUMNS = """
     return_id bigint, posting_id bigint, order_id string, lag_days int, ccy string,
     refunded decimal(18,2)"""
 
-# State on the executors' disks, of which a batch uploads only its changes.
-ON_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
-
-def refund_pairs(
-    returns: DataFrame,
-    expenses: DataFrame,
-    max_lag_days: int = 30,
-    max_delay_days: int | None = None,
-) -> DataFrame:
-    """Each return with each refund of its principal posted up to ``max_lag_days`` later.
-
-    Works on streams and on tables alike. Both sides are cut down to a few columns, and the
-    ledger to its refunded principals, before the join has to remember them.
-    """
-
-    def dated(rows: DataFrame, day: str) -> DataFrame:
-        timed = with_keys(rows, [*RETURNED_ITEM, day]).withColumn(day, F.col(day).cast("timestamp"))
-        if max_delay_days is None:
-            return timed
-        return timed.withWatermark(day, f"{max_delay_days} days")
-
-    requested = returns.select(*RETURNED_ITEM, F.col("id").alias("return_id"), "request_date")
+def refund_events(returns: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Returns and refunded principals as one narrow table or stream, told apart by ``posted``."""
+    requested = returns.select(
+        *RETURNED_ITEM, "id", F.col("request_date").alias("date"), F.lit(False).alias("posted")
+    )
     posted = (
         refund_postings(expenses)
         .where(F.col("charge_type").startswith(CHARGE_PREFIXES["principal"]))
         .select(
             *RETURNED_ITEM,
-            F.col("id").alias("posting_id"),
+            "id",
             "date",
+            F.lit(True).alias("posted"),
             currency_label("currency").alias("ccy"),
             cents_or_zero(-F.col("amount")).alias("refunded"),
         )
     )
-    last_day = F.col("request_date") + F.lit(timedelta(days=max_lag_days))
+    events = requested.unionByName(posted, allowMissingColumns=True)
+    return with_keys(events, [*RETURNED_ITEM, "date"])
+
+
+def refund_pairs(events: DataFrame, others: DataFrame, max_lag_days: int) -> DataFrame:
+    """Each return in ``events`` with each posting in ``others`` up to ``max_lag_days`` later."""
+    requested = events.where(~F.col("posted")).select(
+        *RETURNED_ITEM, F.col("id").alias("return_id"), F.col("date").alias("request_date")
+    )
+    posted = others.where("posted").withColumnRenamed("id", "posting_id")
     lag_days = F.datediff("date", "request_date").alias("lag_days")
     return (
-        dated(requested, "request_date")
-        .join(dated(posted, "date"), RETURNED_ITEM)
-        .where(F.col("date").between(F.col("request_date"), last_day))
+        fan_out(requested, posted, RETURNED_ITEM)
         .select("return_id", "posting_id", "order_id", lag_days, "ccy", "refunded")
+        .where(F.col("lag_days").between(0, max_lag_days))
     )
 
 
@@ -72,28 +61,46 @@ def match_refunds(
     root: str,
     files_per_batch: int | None = None,
     max_lag_days: int = 30,
-    max_delay_days: int | None = None,
-    state_partitions: int | None = None,
 ) -> None:
-    """Join the two streams and append each new pair, exactly once, to :func:`matched_refunds`.
-
-    By default a row finds its partner however late it comes. The join's state then grows with
-    the returns, and so is kept in RocksDB rather than on the executors' heap. If no row is ever
-    delivered more than ``max_delay_days`` late, saying so lets the join forget what is older.
+    """Add each pair that the two streams complete, exactly once, to :func:`matched_refunds`.
 
-    The first run fixes the number of ``state_partitions``, by default one per core.
+    A stream join would have to either drop late rows or hold every row in its state for ever.
+    Here the events are stored by week, and a batch is joined to just the weeks within its reach.
+    So a row finds its partner however late it comes, and the stream itself keeps no state.
     """
-    partitions = str(state_partitions or spark.sparkContext.defaultParallelism)
-    spark = session_with(spark, {**ON_DISK_STATE, "spark.sql.shuffle.partitions": partitions})
-    pairs = refund_pairs(
+    seen = StoredTable(spark, f"{root}/events", "week", F.trunc("date", "week"))
+    pairs = _stored_pairs(spark, root)
+
+    @discarding_intermediates()
+    def fold(batch: DataFrame, note: dict[str, int]) -> None:
+        arrived = materialize(batch)
+        weeks = seen.partitions_of(arrived)
+        earlier = seen.read(_within_reach(weeks, max_lag_days), arrived.schema)
+        found = refund_pairs(earlier, arrived, max_lag_days).union(
+            refund_pairs(arrived, earlier.union(arrived), max_lag_days)
+        )
+        # The events are committed last, so a batch that is run again finds the same pairs.
+        batch_id = note["batch_id"]
+        pairs.replace_partitions(found.withColumn("batch_id", F.lit(batch_id)), [str(batch_id)])
+        seen.replace_partitions(seen.read(weeks, arrived.schema).union(arrived), weeks, info=note)
+
+    events = refund_events(
         read_deliveries(spark, inbox, "amazon_returns", files_per_batch),
         read_deliveries(spark, inbox, "order_expenses", files_per_batch),
-        max_lag_days,
-        max_delay_days,
     )
-    catch_up(pairs.writeStream.format("parquet").option("path", f"{root}/pairs"), root)
+    catch_up(events.writeStream.foreachBatch(once_per_batch(seen, fold)), root)
 
 
 def matched_refunds(spark: SparkSession, root: str) -> DataFrame:
-    """The pairs of all completed batches."""
-    return spark.read.schema(PAIR_COLUMNS).parquet(f"{root}/pairs")
+    """The pairs found so far."""
+    return _stored_pairs(spark, root).read(schema=StructType.fromDDL(PAIR_COLUMNS))
+
+
+def _stored_pairs(spark: SparkSession, root: str) -> StoredTable:
+    return StoredTable(spark, f"{root}/pairs", "batch", "batch_id")
+
+
+def _within_reach(weeks: set[str], days: int) -> set[str]:
+    reach = -(-days // 7)
+    steps = [timedelta(weeks=step) for step in range(-reach, reach + 1)]
+    return {(date.fromisoformat(week) + step).isoformat() for week in weeks for step in steps}

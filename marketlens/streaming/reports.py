@@ -17,6 +17,7 @@ from marketlens.sources.report_store import ReportStore
 from marketlens.sources.schemas import table_schema
 from marketlens.sources.stored_table import StoredTable, id_block
 from marketlens.sources.tables import Tables
+from marketlens.sources.versions import VersionedFolder
 from marketlens.streaming.inbox import catch_up, read_deliveries
 
 STREAMED_TABLES = ("amazon_returns", "ebay_returns")
@@ -35,29 +36,21 @@ def published_reports(spark: SparkSession, root: str) -> ReportStore:
 def refresh_from_stream(
     tables: Tables, inbox: str, root: str, run_date: date, files_per_batch: int | None = None
 ) -> None:
-    """Upsert arriving returns by id and republish after each batch; ``tables`` has the lines.
+    """Upsert arriving returns by id, batch by batch, then republish; ``tables`` has the lines.
 
     The reports are rebuilt from the stored returns, not kept as streaming state: their window
-    slides, returns get corrected, and ranks can't be adjusted row by row. Both steps can be
+    slides, returns get corrected, and ranks can't be adjusted row by row. That takes a scan of the
+    order lines, so it is done once per run, and only if the reports are behind. Both steps can be
     repeated without harm, so a replayed or twice delivered batch changes nothing.
     """
     spark = tables.spark
 
-    def republish() -> None:
-        returns = {
-            name: stored_returns(spark, root, name).read(schema=table_schema(name))
-            for name in STREAMED_TABLES
-        }
-        store = published_reports(spark, root)
-        refresh_reports(tables.replacing(**returns), store, run_date, {}, MAIN_REPORTS)
-
     def fold(batch: DataFrame, _batch_id: int) -> None:
         upserts = {
             name: partial(stored_returns(spark, root, name).upsert, _latest(batch, name), ["id"])
             for name in STREAMED_TABLES
         }
         run_together(spark, upserts)
-        republish()
 
     # Both tables travel in one stream, so that there is one progress and one publisher.
     arrivals = union_all(
@@ -68,8 +61,20 @@ def refresh_from_stream(
         for name in STREAMED_TABLES
     )
     catch_up(arrivals.writeStream.foreachBatch(fold), root)
-    if published_reports(spark, root).generated_on != run_date:
-        republish()
+    _publish_if_behind(tables, root, run_date)
+
+
+def _publish_if_behind(tables: Tables, root: str, run_date: date) -> None:
+    """What was published is noted only afterwards, so the run after a crash makes up for it."""
+    stored = {name: stored_returns(tables.spark, root, name) for name in STREAMED_TABLES}
+    versions = {name: table.version.number for name, table in stored.items()}
+    store = published_reports(tables.spark, root)
+    notes = VersionedFolder(tables.spark, f"{root}/published_from")
+    last_note = notes.live()
+    if store.generated_on != run_date or last_note.info != versions:
+        returns = {name: table.read(schema=table_schema(name)) for name, table in stored.items()}
+        refresh_reports(tables.replacing(**returns), store, run_date, {}, MAIN_REPORTS)
+        notes.commit(last_note, {}, versions)
 
 
 def _latest(batch: DataFrame, name: str) -> DataFrame:

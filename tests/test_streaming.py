@@ -12,8 +12,8 @@ from marketlens.plans.returns.reports import AMAZON_REASONS, EBAY_SKUS
 from marketlens.sources.report_store import ReportStore
 from marketlens.sources.stored_table import StoredTable
 from marketlens.sources.tables import Tables
+from marketlens.sources.versions import VersionedFolder
 from marketlens.streaming import ad_spend, messages, refunds, reports
-from marketlens.streaming.inbox import read_deliveries
 from tests.helpers import failing, records, rows, write_table
 
 MAY, JULY, RUN_DATE = date(2026, 5, 4), date(2026, 7, 1), date(2026, 7, 14)
@@ -148,17 +148,31 @@ def test_refunds_pair_up_once_whichever_side_is_first(spark, inbox, root, delive
     ]
 
 
-@pytest.mark.parametrize(("max_delay_days", "remembered"), [(None, 4), (10, 2)])
-def test_a_longest_delay_bounds_the_state_of_the_join(
-    big_spark, inbox, root, deliver, max_delay_days, remembered
+def test_a_refund_batch_keeps_no_state_and_reads_only_the_weeks_in_its_reach(
+    spark, inbox, root, deliver, tmp_path
 ):
-    items = [("O1", MAY), ("O2", JULY)]
-    principal = {"source": 1, "event": "RefundEventList", "charge_type": "Principal"}
-    deliver("amazon_returns", records("order_id request_date", *items, item_id=1))
-    deliver("order_expenses", records("order_id date", *items, item_id=1, **principal))
-    sides = [read_deliveries(big_spark, inbox, t) for t in ("amazon_returns", "order_expenses")]
-    writer = refunds.refund_pairs(*sides, max_delay_days=max_delay_days).writeStream.format("noop")
-    query = writer.trigger(availableNow=True).start(checkpointLocation=root)
-    query.awaitTermination()
-    assert sum(batch.sink.numOutputRows for batch in query.recentProgress) == 2
-    assert query.lastProgress.stateOperators[0].numRowsTotal == remembered
+    long_ago = date(2019, 1, 7)
+    principal = {"source": 1, "event": "RefundEventList", "charge_type": "Principal", "item_id": 1}
+    requests = [("O1", long_ago), ("O2", MAY)]
+    deliver("amazon_returns", records("order_id request_date", *requests, item_id=1))
+    deliver("order_expenses", [])
+    refunds.match_refunds(spark, inbox, root)
+    (may,) = tmp_path.glob(f"output/events/data/*/week={MAY}/*.parquet")
+    may.write_text("made unreadable for the test")
+
+    deliver("order_expenses", records("order_id date", ("O1", long_ago), **principal))
+    refunds.match_refunds(spark, inbox, root)
+    assert rows(refunds.matched_refunds(spark, root), "order_id lag_days") == [("O1", 0)]
+    assert not (tmp_path / "output" / "progress" / "state").exists()
+
+
+def test_a_backlog_is_published_once_and_an_idle_run_not_at_all(spark, data, inbox, root, deliver):
+    tables = Tables(spark, data())
+    deliver("ebay_returns", [])
+    for number in range(3):
+        deliver("amazon_returns", records("id request_date", (number, JULY)))
+    for _ in range(2):
+        reports.refresh_from_stream(tables, inbox, root, RUN_DATE, files_per_batch=1)
+    store = reports.published_reports(spark, root)
+    assert rows(store.read(AMAZON_REASONS), "return_count") == [(3,)]
+    assert VersionedFolder(spark, store.root).live().number == 1
