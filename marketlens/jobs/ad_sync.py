@@ -10,23 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketlens.operators.joins import with_keys
-from marketlens.operators.ranking import pick_one
-from marketlens.plans.ads.history import ENTITY, entity_changes
+from marketlens.functions.periods import ONE_DAY, Period
+from marketlens.operators.joins import join_null_safe, with_keys
+from marketlens.plans.ads import history
 from marketlens.session import run_together
 from marketlens.sources.schemas import table_schema
 from marketlens.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
-_STATE = "state"
+# The kinds of stored folder. A run replaces the state, and adds a folder of each other kind.
+_STATE, _CHANGES, _HISTORY = "state", "changes", "history"
 
 
 class AdSync:
     """The entity state and change log under ``root``.
 
-    One commit switches the state, adds to the log and records how far the extracts are applied,
-    so a run that stops anywhere can neither lose nor repeat a change.
+    One commit switches the state, adds to the log and records which extracts are applied, so a
+    run that stops anywhere can neither lose nor repeat a change.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -34,51 +35,64 @@ class AdSync:
         self.versions = VersionedFolder(spark, root)
         self.version = self.versions.live()
 
-    @property
-    def applied_through(self) -> date | None:
-        """The date of the last extract applied."""
-        day = self.version.info.get("applied_through")
-        return date.fromisoformat(day) if day else None
-
     def state(self) -> DataFrame:
         """The newest row of every entity ever seen, on all platforms."""
-        folders = [folder for name, folder in self.version.folders.items() if name == _STATE]
-        return self._read(folders, table_schema("ppc"))
+        return self._read(_STATE, table_schema("ppc"))
 
     def change_log(self) -> DataFrame:
         """Every change found so far, with the time at which the sync saw it."""
-        folders = [folder for name, folder in self.version.folders.items() if name != _STATE]
-        return self._read(folders, _detected_changes(self.state()).schema)
+        return self._read(_CHANGES, _detected_changes(self.state()).schema)
 
     def apply(self, extracts: DataFrame, through: date | None = None) -> None:
-        """Apply the extracts newer than the last one applied, optionally only up to a date.
+        """Apply the days whose rows are not yet applied, optionally only up to a date.
 
-        The state serves as one more, earlier extract, so any backlog takes a single pass. Rows
-        that arrive later for a day already applied are ignored; the next extract supersedes them.
+        Extracts may come in any order and in several parts, by themselves or together with those
+        that came before. The log ends up as if all had come at once.
         """
         day = F.col("snapshot_date")
-        pending = with_keys(extracts, ["snapshot_date"]).select(table_schema("ppc").names)
-        if self.applied_through:
-            pending = pending.where(day > F.lit(self.applied_through))
+        offered = with_keys(extracts, ["snapshot_date"]).select(table_schema("ppc").names)
         if through:
-            pending = pending.where(day <= F.lit(through))
-        (newest,) = pending.agg(F.max(day)).first()
-        if newest is None:
-            log.info("no extract after %s", self.applied_through)
+            offered = offered.where(day <= F.lit(through))
+        applied = self.version.info.get("applied", {})
+        unseen = {date_: mark for date_, mark in _marks(offered) if applied.get(date_) != mark}
+        if not unseen:
+            log.info("all extracts are applied already")
             return
 
-        known = self.state().unionByName(pending)
+        pending = offered.where(day.isin(*map(date.fromisoformat, unseen)))
+        known, kept = self.state().unionByName(pending), self.version.folders
+        applied_through = self.version.info.get("applied_through", "")
+        if min(unseen) > applied_through:
+            # The state serves as one more, earlier extract, so no history has to be read.
+            changes = _detected_changes(known)
+        else:
+            log.warning("the extract of %s came late; correcting the log", min(unseen))
+            changes = self._corrected_log(pending, date.fromisoformat(min(unseen)))
+            kept = {name: folder for name, folder in kept.items() if not name.startswith(_CHANGES)}
+
         outputs = {
-            _STATE: pick_one(known, ENTITY, [day.desc(), F.desc("ppc_etl_id")]),
-            f"changes through {newest}": _detected_changes(known),
+            _STATE: history.last_extracted(known),
+            f"{_CHANGES} {self.version.number}": changes,
+            f"{_HISTORY} {self.version.number}": history.tracked_rows(pending),
         }
         writes = {name: partial(self._write, rows) for name, rows in outputs.items()}
-        folders = {**self.version.folders, **run_together(self.spark, writes)}
-        progress = {"applied_through": newest.isoformat()}
+        folders = {**kept, **run_together(self.spark, writes)}
+        progress = {"applied": applied | unseen, "applied_through": max(applied_through, *unseen)}
         self.version = self.versions.commit(self.version, folders, progress)
-        log.info("applied extracts through %s", newest)
-
-    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
+        log.info("applied %d extracts from %s to %s", len(unseen), min(unseen), max(unseen))
+
+    def _corrected_log(self, pending: DataFrame, earliest: date) -> DataFrame:
+        """The whole log, worked out anew from an extract on. What stays true keeps its time."""
+        added, logged = history.tracked_rows(pending), self.change_log()
+        affected = Period(earliest - ONE_DAY)
+        found = history.changes_during(self._read(_HISTORY, added.schema).union(added), affected)
+        timed = join_null_safe(found, logged, found.columns).withColumn(
+            "detected_at", F.coalesce("detected_at", F.current_timestamp())
+        )
+        return logged.where(~affected.contains("changed_at")).unionByName(timed)
+
+    def _read(self, kind: str, schema: StructType) -> DataFrame:
+        folders = [folder for name, folder in self.version.folders.items() if name.startswith(kind)]
         return self.spark.read.schema(schema).parquet(*map(self.versions.path, folders))
 
     def _write(self, rows: DataFrame) -> str:
@@ -87,5 +101,11 @@ class AdSync:
         return folder
 
 
+def _marks(extracts: DataFrame) -> list[tuple[str, list[int]]]:
+    """Each day with its row count and a digest of its row ids, which any further row changes."""
+    marked = extracts.groupBy("snapshot_date").agg(F.count("*"), F.bit_xor(F.xxhash64("ppc_etl_id")))
+    return [(day.isoformat(), mark) for day, *mark in marked.collect()]
+
+
 def _detected_changes(extracts: DataFrame) -> DataFrame:
-    return entity_changes(extracts).withColumn("detected_at", F.current_timestamp())
+    return history.entity_changes(extracts).withColumn("detected_at", F.current_timestamp())

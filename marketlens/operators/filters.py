@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,13 @@ def during(df: DataFrame, day: str, period: Period) -> DataFrame:
     return df.where(period.contains(day))
 
 
+def in_range(df: DataFrame, day: str, start: date | None, end: date | None) -> DataFrame:
+    """Keep the rows from ``start`` up to, not including, ``end``; all rows if neither is given."""
+    if start:
+        return during(df, day, Period(start, end))
+    return df.where(F.col(day) < F.lit(end)) if end else df
+
+
 def search_text(df: DataFrame, columns: Sequence[str], term: str) -> DataFrame:
     """Keep the rows that hold ``term``, literally and in any case, in one of ``columns``."""
     return df.where(any_of(contains_any_case(column, term) for column in columns))

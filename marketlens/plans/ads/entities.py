@@ -29,9 +29,9 @@ CAMPAIGN = ("source", "parent_id")
 DESCRIPTION = ("record_name", "record_subtype", "record_status")
 
 
-def newest(ppc: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Name, subtype and status from the last row loaded for each complete key."""
-    rows = with_keys(ppc, keys).select(*keys, "ppc_etl_id", *DESCRIPTION)
+def newest(ppc: DataFrame, keys: Sequence[str], fields: Sequence[str] = DESCRIPTION) -> DataFrame:
+    """The ``fields`` of the last row loaded for each complete key."""
+    rows = with_keys(ppc, keys).select(*keys, "ppc_etl_id", *fields)
     return pick_one(rows, keys, [F.desc("ppc_etl_id")]).drop("ppc_etl_id")
 
 

@@ -5,19 +5,22 @@ An extract shows the state at the end of the day before, so that is the date of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.channels import AMAZON
-from marketlens.functions.columns import any_of, is_true
-from marketlens.functions.money import MONEY, cents
-from marketlens.functions.periods import Period
+from marketlens.functions.columns import any_of, is_true, named
+from marketlens.functions.measures import total
+from marketlens.functions.money import MONEY, cents, rounded_total
+from marketlens.functions.periods import ONE_DAY, Period
 from marketlens.operators.comparison import changed_cells
-from marketlens.operators.filters import scope
+from marketlens.operators.filters import during, scope
 from marketlens.operators.joins import lookup, with_keys
 from marketlens.operators.ranking import pick_one
 from marketlens.plans.ads.entities import CAMPAIGN, NONE, current_campaigns
-from marketlens.plans.ads.metrics import campaign_grain, metric_totals
+from marketlens.plans.ads.metrics import COUNTS, METRICS, campaign_grain, metric_totals
 
 ENTITY = ("source", "sub_source_id", "marketplace_id", "record_main_type", "parent_id", "child_id")
 
@@ -28,14 +31,32 @@ ACTIVE = "active"
 ACTION = ("source", "parent_id", "child_id", "action_type", "status", "action_datetime")
 
 
+def tracked_rows(extracts: DataFrame) -> DataFrame:
+    """All that it takes of the extracts to find their changes."""
+    amazon = with_keys(extracts, ["snapshot_date"]).where(F.col("source") == AMAZON)
+    return amazon.select(*ENTITY, "snapshot_date", "ppc_etl_id", "record_status", "bid")
+
+
+def last_extracted(extracts: DataFrame) -> DataFrame:
+    """Each entity's last row in the last extract that has it."""
+    return pick_one(extracts, ENTITY, [F.desc("snapshot_date"), F.desc("ppc_etl_id")])
+
+
+def changes_during(extracts: DataFrame, period: Period) -> DataFrame:
+    """The :func:`entity_changes` of a period. Older extracts are cut to a row per entity first."""
+    rows = tracked_rows(extracts)
+    showing = Period(period.start + ONE_DAY, period.end and period.end + ONE_DAY)
+    before = last_extracted(rows.where(F.col("snapshot_date") < F.lit(showing.start)))
+    return entity_changes(before.unionByName(during(rows, "snapshot_date", showing)))
+
+
 def entity_changes(extracts: DataFrame) -> DataFrame:
     """Each tracked field that differs from the entity's previous extract, however old that is.
 
     A rerun repeats entities within an extract; the last row counts. That leaves an entity at
     most a row per day, so its history is short enough for a window.
     """
-    amazon = with_keys(extracts, ["snapshot_date"]).where(F.col("source") == AMAZON)
-    daily = pick_one(amazon, [*ENTITY, "snapshot_date"], [F.desc("ppc_etl_id")])
+    daily = pick_one(tracked_rows(extracts), [*ENTITY, "snapshot_date"], [F.desc("ppc_etl_id")])
     state = F.struct(F.col("record_status").alias("status"), "bid")
     previous = F.lag("after").over(Window.partitionBy(*ENTITY).orderBy("snapshot_date"))
     differences = changed_cells(F.col("before"), F.col("after"), list(TRACKED_FIELDS))
@@ -116,6 +137,37 @@ def automation_actions(ppc: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def with_prior_results(actions: DataFrame, performance: DataFrame, spans: Sequence[int]) -> DataFrame:
+    """Add the metrics of each action's campaign or ad group over spans of days before its day.
+
+    They are named as in ``spend_7d``, and worked out once for all of an entity's actions of a day.
+    """
+    entity = [*CAMPAIGN, "child_id"]
+    of_groups = performance.where((F.col("record_type") == "ad") & (F.col("child_id") != NONE))
+    of_campaigns = campaign_grain(performance).withColumn("child_id", F.lit(NONE))
+    daily = metric_totals(of_groups.union(of_campaigns), [*entity, "date"])
+
+    dated = actions.withColumn("acted_on", F.col("action_datetime").cast("date"))
+    occasion = [*entity, "acted_on"]
+    sums = {
+        f"{name}_{span}d": (total if name in COUNTS else rounded_total)(
+            F.when(F.col("days_back") <= span, F.col(name))
+        )
+        for span in spans
+        for name in METRICS
+    }
+    prior = (
+        dated.select(*occasion)
+        .distinct()
+        .withColumn("days_back", F.explode(F.sequence(F.lit(1), F.lit(max(spans)))))
+        .withColumn("date", F.date_sub("acted_on", "days_back"))
+        .join(daily, [*entity, "date"])
+        .groupBy(*occasion)
+        .agg(*named(sums))
+    )
+    return lookup(dated, prior, occasion).select(*actions.columns, *sums).fillna(0, list(sums))
+
+
 def _plain_number(name: str) -> Column:
     """Logged values are free text: bids, but also statuses and remarks."""
     return F.when(F.col(name).rlike(r"\A-?[0-9]{1,8}(\.[0-9]+)?\z"), cents(name))

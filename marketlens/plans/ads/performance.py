@@ -1,4 +1,4 @@
-"""Results per platform, campaign, group and product.
+"""Results per platform, store, campaign, group and product.
 
 Daily rows are totalled before any name is looked up, so only totals reach a join.
 """
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.channels import AMAZON, EBAY, GOOGLE_ADS
 from marketlens.functions.columns import recode
 from marketlens.functions.money import UNSPECIFIED
+from marketlens.operators.filters import scope
 from marketlens.operators.joins import lookup
 from marketlens.plans.ads import entities
 from marketlens.plans.ads.entities import CAMPAIGN, DESCRIPTION, NONE, current_campaigns
@@ -31,6 +32,13 @@ EBAY_STRATEGIES = {
 ADVERTISED_PRODUCT = ("source", "marketplace", "sub_source_id", "ref_id", "sku")
 
 
+def of_store(performance: DataFrame, source: int | None, store: str | None) -> DataFrame:
+    """The rows of one platform, or of one store on it; all rows if neither is given."""
+    if store is not None and source is None:
+        raise ValueError("a store name is ambiguous without its source")
+    return scope(performance, equal={"source": source, "ss_name": store})
+
+
 def per_campaign(performance: DataFrame, ppc: DataFrame) -> DataFrame:
     """Results per campaign and marketplace. A campaign missing from ``ppc`` stays, unnamed."""
     totals = metric_totals(campaign_grain(performance), [*CAMPAIGN, "marketplace"])
@@ -60,6 +68,19 @@ def per_platform(performance: DataFrame, ppc: DataFrame) -> DataFrame:
     return with_rates(metric_totals(campaigns, ["platform", "strategy", "marketplace"]))
 
 
+def per_store(performance: DataFrame, ppc: DataFrame) -> DataFrame:
+    """Results per store and marketplace, by the campaigns' current type and bidding strategy."""
+    totals = metric_totals(campaign_grain(performance), [*CAMPAIGN, "ss_name", "marketplace"])
+    campaigns = entities.newest(
+        ppc.where(F.col("record_main_type") == "campaign"),
+        CAMPAIGN,
+        ["record_subtype", "bidding_strategy"],
+    ).withColumnRenamed("record_subtype", "campaign_type")
+    keys = ["source", "ss_name", "marketplace", "campaign_type", "bidding_strategy"]
+    campaign_count = F.count("parent_id").alias("campaign_count")
+    return with_rates(metric_totals(lookup(totals, campaigns, CAMPAIGN), keys, campaign_count))
+
+
 def per_group_and_asset(performance: DataFrame, ppc: DataFrame) -> DataFrame:
     """Results at the ``level`` of ad groups, asset groups and single assets, with their names."""
     of_ad, is_asset = F.col("record_type") == "ad", F.col("level") == "asset"

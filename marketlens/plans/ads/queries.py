@@ -1,13 +1,18 @@
-"""Named queries on advertising."""
+"""Named queries on advertising.
+
+Where they are offered, ``start`` and ``end`` choose a range of dates, the end excluded, and
+``store`` one store of the platform ``source``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.periods import Period, add_months
-from marketlens.operators.filters import during, scope
+from marketlens.operators.filters import during, in_range, scope
 from marketlens.plans.ads import history, performance, shopping, targeting
 from marketlens.plans.ads.entities import named_like
 from marketlens.settings import DEFAULT_RUN_DATE
@@ -15,11 +20,33 @@ from marketlens.sources.tables import Tables
 
 
 def campaign_performance(
-    spark: SparkSession, data_dir: str, campaign: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    campaign: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    source: int | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """Spend, sales and rates of every campaign, or of those with the ``|``-separated names."""
     tables = Tables(spark, data_dir)
-    return named_like(performance.per_campaign(tables.ppc_performance, tables.ppc), campaign)
+    rows = _chosen(tables, start, end, source, store)
+    return named_like(performance.per_campaign(rows, tables.ppc), campaign)
+
+
+def store_ad_performance(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    start: date | None = None,
+    end: date | None = None,
+    source: int | None = None,
+    store: str | None = None,
+) -> DataFrame:
+    """Each store's ad results by campaign type and bidding strategy; by default of 30 days."""
+    tables, usual = Tables(spark, data_dir), Period.days_before(end or run_date, 30)
+    rows = _chosen(tables, start or usual.start, usual.end, source, store)
+    return performance.per_store(rows, tables.ppc)
 
 
 def ad_group_asset_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +64,20 @@ def advertised_product_performance(
 
 
 def ad_platform_performance(
-    spark: SparkSession, data_dir: str, strategy: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    strategy: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    source: int | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """The platforms side by side, with eBay's per-click and per-sale strategies kept apart.
 
     ``strategy`` picks one of eBay's by a part of its name, such as ``Advanced`` or ``CPS``.
     """
     tables = Tables(spark, data_dir)
-    platforms = performance.per_platform(tables.ppc_performance, tables.ppc)
+    platforms = performance.per_platform(_chosen(tables, start, end, source, store), tables.ppc)
     return scope(platforms, containing={"strategy": strategy})
 
 
@@ -118,8 +151,8 @@ def ad_change_history(
 ) -> DataFrame:
     """Last week's status and bid changes on Amazon, with the name of the campaign."""
     ppc, period = Tables(spark, data_dir).ppc, Period.days_before(run_date, days)
-    changes = scope(history.entity_changes(ppc), equal={"field": field, "new_value": new_value})
-    return history.with_campaign_name(during(changes, "changed_at", period), ppc)
+    wanted = {"field": field, "new_value": new_value}
+    return history.with_campaign_name(scope(history.changes_during(ppc, period), wanted), ppc)
 
 
 def ad_automation_history(
@@ -131,6 +164,27 @@ def ad_automation_history(
     return history.with_campaign_name(actions, ppc)
 
 
+def ad_action_context(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    days: int = 7,
+    spans: Sequence[int] = (30, 7),
+) -> DataFrame:
+    """What a campaign or ad group had spent and sold before a bidding rule acted on it."""
+    tables = Tables(spark, data_dir)
+    actions = history.automation_actions(tables.ppc, Period.days_before(run_date, days))
+    metrics = during(tables.ppc_performance, "date", Period.days_before(run_date, days + max(spans)))
+    listed = actions.select(*history.ACTION, "rule_triggered")
+    return history.with_prior_results(listed, metrics, spans)
+
+
+def _chosen(
+    tables: Tables, start: date | None, end: date | None, source: int | None, store: str | None
+) -> DataFrame:
+    return performance.of_store(in_range(tables.ppc_performance, "date", start, end), source, store)
+
+
 def _one_month(tables: Tables, run_date: date, months_back: int) -> DataFrame:
     month = Period.month_of(add_months(run_date, -months_back))
     return during(tables.ppc_performance, "date", month)

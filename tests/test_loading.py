@@ -6,7 +6,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from marketlens import plain_sql
 from marketlens.jobs import extract, load
@@ -15,6 +15,7 @@ from marketlens.jobs.deliveries import DeliveredReturns, InvalidLoad, LoadCounts
 from marketlens.plans.returns.queries import ebay_mismatch_candidates, ebay_return_reasons
 from marketlens.plans.stock.queries import days_of_stock
 from marketlens.sources import database
+from marketlens.sources.csv_files import load_csv
 from marketlens.sources.database import DatabaseSettings, SettingsError
 from marketlens.sources.tables import Tables
 from marketlens.sources.versions import VersionedFolder
@@ -62,6 +63,18 @@ def deliver(spark, tmp_path):
     return load_delivery
 
 
+@pytest.mark.parametrize("row_ends", [["\n"], ["\r\n"], ["\n", "\r\n"]])
+def test_line_breaks_in_quotes_survive_either_row_end(spark, tmp_path, row_ends):
+    texts = ["a\r\nb", "a\rb", "a\nb", "\r\na\r\n", "a\r", "\r", "\n\r\r\n"]
+    lines = ["first,last", *(f'"{text}","{text}"' for text in texts), " bare , words ", ""]
+    for number, row_end in enumerate(row_ends):
+        (tmp_path / f"part {number}.csv").write_bytes(row_end.join(lines).encode())
+    schema = StructType.fromDDL("first string, last string")
+    loaded = load_csv(spark, str(tmp_path), schema)
+    expected = [(text, text, None) for text in texts] + [(" bare ", " words ", None)]
+    assert rows(loaded, "first last rejection") == sorted(expected * len(row_ends))
+
+
 def test_deliveries_insert_update_and_reject(spark, deliver, tmp_path):
     first = ['1,O1,2026-07-01,,,," a,\n""b"""', "2,O2,2026-07-01,GBP,1,,old"]
     second = ["2,O2,2026-07-01,GBP,1,2.675,", "3,O3,2026-07-02,EUR,2,1,", "4,,2026-07-02,,,,"]
@@ -175,3 +188,29 @@ def test_syncing_in_steps_equals_syncing_at_once(spark, awkward_dir, tmp_path):
         sync.apply(Tables(spark, awkward_dir).ppc, through)
     log, sql = sync.change_log().drop("detected_at"), plain_sql.statement("ad_entity_changes")
     assert_matches_sql(log.columns, log.collect(), awkward_dir, sql)
+
+
+@pytest.mark.parametrize("offered", ["ppc_etl_id = {}", "ppc_etl_id <= {}"])
+def test_late_and_split_ad_extracts_give_the_log_of_a_single_run(spark, data, tmp_path, offered):
+    in_order_of_arrival = records(
+        "snapshot_date record_status bid",
+        (date(2026, 7, 1), "active", Decimal(1)),
+        (date(2026, 7, 3), "active", Decimal(2)),
+        (date(2026, 7, 2), "paused", Decimal(1)),
+        (date(2026, 7, 2), "paused", Decimal(2)),
+        source=1,
+        record_main_type="campaign",
+    )
+    ppc = Tables(spark, data(ppc=in_order_of_arrival)).ppc
+    for arrival in range(1, 5):
+        sync = AdSync(spark, str(tmp_path))
+        before = sync.change_log()
+        sync.apply(ppc.where(offered.format(arrival)))
+
+    assert rows(sync.change_log(), "changed_at field old_value new_value") == [
+        (date(2026, 7, 1), "bid", "1.00", "2.00"),
+        (date(2026, 7, 1), "status", "active", "paused"),
+        (date(2026, 7, 2), "status", "paused", "active"),
+    ]
+    assert rows(sync.change_log().intersect(before), "field") == [("status",)] * 2
+    assert rows(sync.state(), "snapshot_date record_status") == [(date(2026, 7, 3), "active")]
