@@ -11,9 +11,10 @@ from marketlens.functions.channels import AMAZON, SOURCE_NAMES, channel_code, li
 from marketlens.functions.money import cents, money_total
 from marketlens.functions.periods import Period
 from marketlens.operators.filters import during, scope
-from marketlens.operators.joins import keep_matching, lookup
+from marketlens.operators.joins import fan_out, keep_matching, lookup
 
 COMPLETED_STATUS = "Completed"
+CANCELLED_STATUS = "Cancelled"
 
 ORDER_CONTEXT = ("order_date", "ss_name", "market_place", "order_status")
 
@@ -95,6 +96,6 @@ def with_order_context(df: DataFrame, lines: DataFrame, per_line: bool = False)
     """
     if per_line:
         details = lines.select("order_id", "order_item_info", "order_total", *ORDER_CONTEXT)
-        return df.join(details, "order_id", "left")
+        return fan_out(df, details, ["order_id"], "left")
     orders = keep_matching(order_totals(lines), df, ["order_id"])
     return lookup(df, orders, ["order_id"]).select(*df.columns, "order_value", *ORDER_CONTEXT)

@@ -1,4 +1,8 @@
-"""Named queries on sales, postage, fees and profit. Only completed lines count as sales."""
+"""Named queries on sales, postage, fees and profit. Only completed lines count as sales.
+
+Where they are offered, ``start`` and ``end`` choose a range of order dates, the end excluded. An
+order's ledger rows and postage count whenever they were booked.
+"""
 
 from __future__ import annotations
 
@@ -8,21 +12,27 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.channels import AMAZON, EBAY, SHOPIFY
-from marketlens.functions.periods import Period
-from marketlens.plans.sales import fees, profit, revenue, shipping
+from marketlens.functions.periods import Period, add_months, start_of
+from marketlens.operators.filters import during, in_range, scope
+from marketlens.plans.sales import fees, profit, revenue, settlement, shipping
 from marketlens.plans.sales.lines import completed, in_scope, of_channel
+from marketlens.session import materialize, new_work_folder
 from marketlens.settings import DEFAULT_RUN_DATE
 from marketlens.sources.tables import Tables
 
 
 def product_sales_summary(
-    spark: SparkSession, data_dir: str, by: Sequence[str] = ("product", "fulfilment")
+    spark: SparkSession,
+    data_dir: str,
+    by: Sequence[str] = ("product", "fulfilment"),
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
     """What each product sold per channel and marketplace, with Amazon split by who ships.
 
     ``by`` may also name ``owner``, ``category_name`` or any other column of the order lines.
     """
-    lines = completed(Tables(spark, data_dir).order_transaction)
+    lines = completed(_ordered(Tables(spark, data_dir), start, end))
     return revenue.sales_summary(lines, ["source_name", "market_place", *by])
 
 
@@ -65,48 +75,109 @@ def order_lines_with_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
     return shipping.with_shipping(lines, tables.order_shipping_billing_detail)
 
 
-def carrier_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_cost(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Postage paid to each carrier per destination and currency."""
     tables = Tables(spark, data_dir)
-    lines, shipments = completed(tables.order_transaction), tables.order_shipping_billing_detail
+    lines, shipments = completed(_ordered(tables, start, end)), tables.order_shipping_billing_detail
     return shipping.shipping_cost(lines, shipments, ["carrier_name", "shipping_country"])
 
 
-def amazon_fee_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def amazon_fee_breakdown(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """What Amazon paid and charged for each ASIN, by event and charge type."""
     tables = Tables(spark, data_dir)
-    return fees.amazon_charges(completed(tables.order_transaction, AMAZON), tables.order_expenses)
+    lines = completed(_ordered(tables, start, end), AMAZON)
+    return fees.amazon_charges(lines, tables.order_expenses)
 
 
-def ebay_fee_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def ebay_fee_breakdown(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """What eBay debited and credited for each item, by type, on orders of any status."""
     tables = Tables(spark, data_dir)
-    return fees.ebay_charges(of_channel(tables.order_transaction, EBAY), tables.order_expenses)
+    return fees.ebay_charges(of_channel(_ordered(tables, start, end), EBAY), tables.order_expenses)
 
 
-def amazon_net_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def amazon_net_profit(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Each ASIN's revenue after Amazon's fees and refunds."""
     tables = Tables(spark, data_dir)
-    lines = completed(tables.order_transaction, AMAZON)
+    lines = completed(_ordered(tables, start, end), AMAZON)
     return profit.product_profit(lines, tables.order_expenses, AMAZON)
 
 
-def ebay_net_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ebay_net_profit(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Each eBay item's revenue after sale fees and advertising, plus the fees given back."""
     tables = Tables(spark, data_dir)
-    lines = completed(tables.order_transaction, EBAY)
+    lines = completed(_ordered(tables, start, end), EBAY)
     return profit.product_profit(lines, tables.order_expenses, EBAY)
 
 
-def shopify_net_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def shopify_net_profit(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Each Shopify order's revenue after payment fees, refunds and adjustments."""
     tables = Tables(spark, data_dir)
-    lines = completed(tables.order_transaction, SHOPIFY)
+    lines = completed(_ordered(tables, start, end), SHOPIFY)
     return profit.order_profit(lines, tables.order_expenses, SHOPIFY)
 
 
-def landed_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_margin(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """What is left of every order, on any channel, after platform costs and postage."""
     tables = Tables(spark, data_dir)
-    lines = completed(tables.order_transaction)
+    lines = completed(_ordered(tables, start, end))
     return profit.order_margin(lines, tables.order_expenses, tables.order_shipping_billing_detail)
+
+
+def store_period_statement(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    start: date | None = None,
+    end: date | None = None,
+    source_name: str | None = None,
+    store: int | None = None,
+) -> DataFrame:
+    """Each store's revenue less platform costs, postage and advertising, per currency.
+
+    By default it runs from the 15th of the month before last to the end of last month. ``store``
+    is a store's number on the channel ``source_name``.
+    """
+    if store is not None and source_name is None:
+        raise ValueError("a store is ambiguous without its channel's source_name")
+    tables, end = Tables(spark, data_dir), end or start_of("month", run_date)
+    period = Period(start or add_months(end, -2).replace(day=15), end)
+    statement = profit.store_statement(
+        completed(tables.order_transaction, period=period),
+        tables.order_expenses,
+        tables.order_shipping_billing_detail,
+        during(tables.ppc_performance, "date", period),
+    )
+    return scope(statement, equal={"source_name": source_name, "sub_source": store})
+
+
+def settlement_reconciliation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """What the profit reports miss: unsettled orders, and ledger rows without a completed order.
+
+    Writes those lines and ledger rows, with their status, for review.
+    """
+    tables = Tables(spark, data_dir)
+    records = settlement.records(tables.order_transaction, tables.order_expenses)
+    orders = materialize(settlement.order_statuses(records))
+    review = settlement.unmatched_records(records, orders)
+    review.write.parquet(output_dir or new_work_folder(spark, "unmatched-settlements"))
+    return settlement.status_totals(orders)
+
+
+def _ordered(tables: Tables, start: date | None, end: date | None) -> DataFrame:
+    return in_range(tables.order_transaction, "order_date", start, end)
