@@ -1,4 +1,7 @@
-"""Named queries on returns. "Recent" is the report window: three months before the run date."""
+"""Named queries on returns. "Recent" is the report window: three months before the run date.
+
+Where they are offered, ``start`` and ``end`` choose a range of request dates, the end excluded.
+"""
 
 from __future__ import annotations
 
@@ -11,10 +14,11 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.channels import AMAZON
 from marketlens.functions.measures import whole_units
+from marketlens.functions.money import cents, rounded_total
 from marketlens.functions.periods import Period
-from marketlens.operators.filters import during, scope
+from marketlens.operators.filters import during, in_range, scope
 from marketlens.operators.joins import stack, with_keys
-from marketlens.operators.ranking import with_pages
+from marketlens.operators.ranking import with_pages, with_rank
 from marketlens.plans.listings.identity import sku_groups
 from marketlens.plans.returns import ledger, mismatch, normalize, orders, reports, summaries
 from marketlens.plans.returns.bridge import with_first_sku
@@ -98,7 +102,8 @@ def filtered_report_export(
     latest_first = [F.desc("last_return"), "rank"]
     pages = with_pages(chosen, latest_first, page_size).select("position", "page", *shown)
     path = output_dir or new_work_folder(spark, "report-export")
-    export_csv(pages.orderBy("position"), path)
+    # Paging has left the rows in consecutive slices of the order, one for each file.
+    export_csv(pages.sortWithinPartitions("position"), path)
     return read_export(spark, path, pages.schema)
 
 
@@ -206,14 +211,18 @@ def unified_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_returns_summary(
-    spark: SparkSession, data_dir: str, by: Sequence[str] = ("sub_source",)
+    spark: SparkSession,
+    data_dir: str,
+    by: Sequence[str] = ("sub_source",),
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
     """The monthly trend of returns and refunds per channel, currency and store.
 
     ``by`` may also name ``reason``, ``market_place`` or ``listing_id``.
     """
     dated = with_keys(all_returns(Tables(spark, data_dir)), ["return_date"])
-    return summaries.returns_summary(dated, [*by, "month"])
+    return summaries.returns_summary(in_range(dated, "return_date", start, end), [*by, "month"])
 
 
 def returns_breakdown(
@@ -296,9 +305,64 @@ def shopify_refunds_per_order(spark: SparkSession, data_dir: str, min_events: in
     return orders.refunds_per_order(refunds, tables.order_transaction, min_events)
 
 
-def top_refunded_orders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_refunded_orders(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 10,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
     """The orders with the largest refunds, per channel and currency."""
-    return summaries.most_refunded(all_returns(Tables(spark, data_dir)), "order_id", k)
+    returns = in_range(all_returns(Tables(spark, data_dir)), "return_date", start, end)
+    return summaries.most_refunded(returns, "order_id", k)
+
+
+def most_returned(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 10,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """The Amazon SKUs and eBay orders with most returns, so that those without an amount weigh."""
+    tables = Tables(spark, data_dir)
+    amazon = in_range(tables.amazon_returns, "request_date", start, end)
+    ebay = normalize.normalize_ebay(in_range(tables.ebay_returns, "request_date", start, end))
+    lists = {
+        # A SKU's returns are in several currencies, so they get no total.
+        "amazon_skus": summaries.most_frequent(amazon, ["sku", "asin"], k),
+        "ebay_orders": summaries.most_frequent(
+            ebay.withColumnRenamed("return_date", "request_day"),
+            ["order_id", "request_day", "ccy"],
+            k,
+            rounded_total("refund").alias("total_refunded"),
+        ),
+    }
+    subject = ["sku", "asin", "order_id", "request_day", "ccy"]
+    return stack(lists, "list_name").select(
+        "list_name", "rank", *subject, "return_count", "total_refunded"
+    )
+
+
+def ebay_return_listing(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Every eBay return in full, numbered from the newest."""
+    rows = in_range(Tables(spark, data_dir).ebay_returns, "request_date", start, end)
+    details = normalize.current_ebay_rows(rows).select(
+        "id",
+        "order_id",
+        "request_date",
+        "reason",
+        "comments",
+        "return_qty",
+        cents("seller_refund_amount").alias("seller_refund_amount"),
+        "seller_currency",
+        "market_place_code",
+    )
+    newest_first = [F.desc_nulls_last("request_date"), F.desc("id")]
+    listed = with_rank(details, [], newest_first, "position")
+    return listed.select("id", "position", *details.drop("id").columns)
 
 
 def approx_refund_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.measures import total, whole_units
 from marketlens.functions.money import MONEY, cents, money_total
 from marketlens.operators.joins import with_keys
-from marketlens.operators.ranking import top_k
+from marketlens.operators.ranking import ascending, top_k
 
 CLOSED_STATUS = "CLOSED"
 
@@ -82,6 +82,12 @@ def most_refunded(returns: DataFrame, key: str, k: int) -> DataFrame:
     )
 
 
+def most_frequent(returns: DataFrame, keys: Sequence[str], k: int, *alongside: Column) -> DataFrame:
+    """The ``k`` values of ``keys`` with the highest ``return_count``; ties go by those keys."""
+    counted = returns.groupBy(*keys).agg(F.count("*").alias("return_count"), *alongside)
+    return top_k(counted, [], [F.desc("return_count"), *ascending(*keys)], k)
+
+
 def refund_percentiles(returns: DataFrame) -> DataFrame:
     """Estimated percentiles and the exact maximum of the known amounts, per reason.
 
