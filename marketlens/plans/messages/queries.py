@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from marketlens.functions.channels import AMAZON, EBAY, SHOPIFY
 from marketlens.functions.periods import Period
 from marketlens.operators.filters import during, lookup_records, scope, search_text
+from marketlens.operators.joins import stack
 from marketlens.plans.messages import causes, inbox, threads, tool_log
 from marketlens.plans.messages.inbox import DEFAULT_EXCLUSIONS, Exclusions
+from marketlens.plans.messages.requests import message_key, requested_messages
+from marketlens.plans.returns.mismatch import AMAZON_SIGNAL
 from marketlens.plans.returns.normalize import recent_amazon
+from marketlens.plans.sales.lines import CANCELLED_STATUS
 from marketlens.session import materialize, new_work_folder
 from marketlens.settings import DEFAULT_RUN_DATE
 from marketlens.sources.tables import Tables
@@ -70,8 +74,23 @@ def returned_order_messages(
         "id", "order_id", F.col("date").alias("received_at"), *details
     )
     newest_first = [F.desc_nulls_last("received_at"), F.desc("id")]
-    found = lookup_records(messages, recent_amazon(tables, run_date), ["order_id"], newest_first)
-    return found.select("id", "order_id", "position", "received_at", *details)
+    returns = recent_amazon(tables, run_date)
+    # Only ids and times are sorted; the texts are fetched afterwards.
+    found = lookup_records(messages.drop(*details), returns, ["order_id"], newest_first)
+    return found.select("id", "order_id", "position", "received_at").join(
+        messages.select("id", *details), "id"
+    )
+
+
+def message_lookup(spark: SparkSession, data_dir: str, requests: str | None = None) -> DataFrame:
+    """Full messages by id, order or ASIN, for a whole table of requests at once.
+
+    ``requests`` is the path of a Parquet table of ``key_type`` and ``key``. Without one, it asks
+    for the reply queue, the cancelled orders and the ASINs that came back as badly described.
+    """
+    tables = Tables(spark, data_dir)
+    wanted = spark.read.parquet(requests) if requests else _standing_requests(tables)
+    return requested_messages(tables.support_messages, wanted)
 
 
 def root_cause_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +147,12 @@ def support_log_search(
     store: int | None = None,
     action: str | None = None,
     user_id: int | None = None,
+    staff: str | None = None,
 ) -> DataFrame:
-    """The support tool's actions whose payload mentions a term, to trace who did what."""
+    """The support tool's actions whose payload mentions a term, to trace who did what.
+
+    ``staff`` is the path of a Parquet table of ``user_id`` and ``user_name``, to add the names.
+    """
     tables = Tables(spark, data_dir)
     wanted = {
         "log_date": day,
@@ -139,6 +162,8 @@ def support_log_search(
         "user_id": user_id,
     }
     found = search_text(scope(tool_log.actions(tables.message_app_logs), wanted), ["data"], term)
+    if staff:
+        found = tool_log.with_user_name(found, spark.read.parquet(staff))
     return tool_log.with_store_name(found, tables.support_messages)
 
 
@@ -157,3 +182,13 @@ def phrase_dictionary(
     if added_since:
         phrases = phrases.where(Period(added_since).contains("first_added"))
     return search_text(phrases, ["phrase"], term) if term else phrases
+
+
+def _standing_requests(tables: Tables) -> DataFrame:
+    cancelled = tables.order_transaction.where(F.col("order_status") == CANCELLED_STATUS)
+    keys = {
+        "id": inbox.awaiting_reply(tables.support_messages).select(message_key()),
+        "order": cancelled.select("order_id"),
+        "asin": tables.amazon_returns.where(F.col("reason") == AMAZON_SIGNAL).select("asin"),
+    }
+    return stack({key_type: rows.toDF("key") for key_type, rows in keys.items()}, "key_type")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.channels import AMAZON, EBAY, SHOPIFY
 from marketlens.functions.columns import recode
 from marketlens.functions.text import non_empty
-from marketlens.operators.joins import join_null_safe, keep_matching, lookup, with_keys
+from marketlens.operators.joins import fan_out, join_null_safe, keep_matching, lookup, with_keys
 from marketlens.operators.ranking import top_k, with_rank
 from marketlens.plans.listings.catalogue import valid_listings
 from marketlens.plans.messages.inbox import EBAY_SENT, message_time
@@ -84,7 +84,7 @@ def order_context(
         .distinct()
         .join(shipping.select("order_id", F.col("ebay_buyer_id").alias("sender_id")), "order_id")
     )
-    ebay_links = rows.where(on_ebay).drop("order_id").join(purchases, bought, "left")
+    ebay_links = fan_out(rows.where(on_ebay).drop("order_id"), purchases, bought, "left")
     links = materialize(rows.where(~on_ebay).unionByName(ebay_links).drop("sender_id"))
 
     orders = keep_matching(order_totals(lines), links, ["order_id"])
