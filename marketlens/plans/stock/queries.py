@@ -6,12 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.functions.channels import AMAZON, LISTING
+from marketlens.functions.channels import AMAZON, LISTING, SHOPIFY
 from marketlens.functions.periods import Period
-from marketlens.operators.filters import during
+from marketlens.operators.filters import during, scope
 from marketlens.plans.ads.entities import current_campaigns, named_like
 from marketlens.plans.ads.performance import per_product
-from marketlens.plans.stock import demand, health, levels
+from marketlens.plans.stock import demand, health, levels, shopify
 from marketlens.plans.traffic.funnel import organic_funnel
 from marketlens.settings import DEFAULT_RUN_DATE
 from marketlens.sources.tables import Tables
@@ -81,6 +81,18 @@ def traffic_vs_stock(
     return levels.with_listing_stock(seen, listing_stock(spark, data_dir))
 
 
+def shopify_product_stock(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Last month's organic traffic per Shopify product beside the stock of its variants."""
+    tables = Tables(spark, data_dir)
+    traffic = during(tables.traffic_data, "date", Period.last_completed("month", run_date))
+    visits = scope(traffic, {"which_channel": SHOPIFY}).withColumnRenamed("ref_id", "product_id")
+    seen = organic_funnel(visits, shopify.PRODUCT).select(*shopify.PRODUCT, "impressions", "clicks")
+    variants = shopify.product_variants(tables.listing_data, tables.ppc_performance)
+    return shopify.with_variant_stock(seen, variants, tables.listing_data, tables.inv_final_stock)
+
+
 def sku_health(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each SKU's revenue, platform costs, ad spend and profit last month, and its days of stock."""
     tables, last_month = Tables(spark, data_dir), Period.last_completed("month", run_date)

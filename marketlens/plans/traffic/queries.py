@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.channels import AMAZON, LISTING
 from marketlens.functions.periods import Period
-from marketlens.operators.filters import during, scope
+from marketlens.operators.filters import during, latest_period, scope
 from marketlens.operators.joins import with_keys
 from marketlens.operators.ranking import with_rank
 from marketlens.plans.ads.performance import per_product
 from marketlens.plans.sales.lines import completed
+from marketlens.plans.stock.levels import stock_of_sold_skus
 from marketlens.plans.traffic import funnel, gates, segments
 from marketlens.plans.traffic.gates import DEFAULT_THRESHOLDS, Thresholds
 from marketlens.session import new_work_folder
@@ -63,16 +64,21 @@ def full_funnel(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN
 
 
 def listing_segments(
-    spark: SparkSession, data_dir: str, ref_id: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    ref_id: str | None = None,
+    output_dir: str | None = None,
+    latest_only: bool = False,
 ) -> DataFrame:
     """Classify Amazon and eBay listings twice a month by their traffic, and store the periods.
 
-    Returns the stored table, or one listing's history in it. Periods that the traffic no longer
-    covers stay stored.
+    Returns the stored table or its latest period, of all listings or of one. Periods that the
+    traffic no longer covers stay stored.
     """
     table = _table_by_period(spark, output_dir or new_work_folder(spark, "segments"))
     table.replace_partitions(segments.segment_listings(Tables(spark, data_dir).traffic_data))
-    return scope(table.read(), equal={"ref_id": ref_id}).drop("owner")
+    stored = latest_period(table.read(), "period_start") if latest_only else table.read()
+    return scope(stored, equal={"ref_id": ref_id}).drop("owner")
 
 
 def latest_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +88,19 @@ def latest_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_results(latest, ["which_channel", "market_place", "category_name"])
 
 
+def segment_stock_and_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's latest segment beside its stock and ads: which champions are running out?"""
+    tables = Tables(spark, data_dir)
+    (start,) = segments.latest_period_starts(tables.traffic_data, 1)
+    period = Period.days_from(start, segments.PERIOD_DAYS)
+    classified = segments.segment_listings(_traffic(tables, period))
+    return segments.with_stock_and_ads(
+        classified.select("period_start", *LISTING, "category_name", "segment_name"),
+        stock_of_sold_skus(tables.order_transaction, tables.inv_final_stock),
+        _ads(tables, period).where(F.col("source") == AMAZON),
+    )
+
+
 def segment_members(
     spark: SparkSession, data_dir: str, segment_name: str = "Champions"
 ) -> DataFrame:

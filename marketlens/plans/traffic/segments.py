@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from marketlens.functions.channels import AMAZON, EBAY, LISTING
 from marketlens.functions.columns import ColumnOrName, recode
 from marketlens.functions.measures import total
-from marketlens.functions.money import rounded_total
+from marketlens.functions.money import cents_or_zero, rounded_total
 from marketlens.functions.periods import Period, add_months
 from marketlens.operators.aggregates import exact_medians
 from marketlens.operators.filters import during
-from marketlens.operators.joins import join_null_safe, side_by_side, with_keys
+from marketlens.operators.joins import join_null_safe, lookup, side_by_side, with_keys
 from marketlens.plans.sales.lines import completed, listing_sales
 from marketlens.session import materialize
 
@@ -82,16 +82,17 @@ def segment_listings(traffic: DataFrame) -> DataFrame:
 def latest_period_starts(traffic: DataFrame, count: int) -> list[date]:
     """The starts of the last ``count`` periods with traffic, newest first.
 
-    As plain dates they let later scans skip all older data.
+    As plain dates they let later scans skip all older data. Without any traffic, every period is
+    as empty as the next, and an arbitrary one is given.
     """
     starts = _in_periods(traffic).select("period_start").distinct()
-    return [start for (start,) in starts.orderBy(F.desc("period_start")).take(count)]
+    found = starts.orderBy(F.desc("period_start")).take(count)
+    return [start for (start,) in found] or [date(1970, 1, 1)]
 
 
 def latest_segments(traffic: DataFrame, lines: DataFrame) -> DataFrame:
     """The latest period's segments with each listing's sales and ``previous_segment_name``."""
-    # Without any traffic the result is empty whatever the period.
-    starts = latest_period_starts(traffic, 2) or [date(1970, 1, 1)]
+    starts = latest_period_starts(traffic, 2)
     latest = Period.days_from(starts[0], PERIOD_DAYS)
     previous = F.lag("segment_name").over(Window.partitionBy(*LISTING).orderBy("period_start"))
     sales = side_by_side([listing_sales(completed(lines, period=latest))], LISTING)
@@ -121,6 +122,24 @@ def segment_results(latest: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def with_stock_and_ads(listings: DataFrame, sold_stock: DataFrame, ads: DataFrame) -> DataFrame:
+    """Add ``sku_count``, ``stock`` and, on Amazon only, ``ad_spend`` and ``ad_sales``.
+
+    ``sold_stock`` has a row per listing id and channel, ``ads`` one per advertised product.
+    """
+    amounts = ["ad_spend", "ad_sales"]
+    advertised = ads.select("ref_id", "source", "marketplace", "sub_source_id", "spend", "sales")
+    ad_totals = side_by_side([advertised.toDF(*LISTING, *amounts)], LISTING)
+    on_amazon = F.col("which_channel") == AMAZON
+    stocked = lookup(listings, sold_stock, ["ref_id", "which_channel"]).fillna(0, "sku_count")
+    return stocked.join(ad_totals, list(LISTING), "left").select(
+        *listings.columns,
+        "sku_count",
+        "stock",
+        *[F.when(on_amazon, cents_or_zero(name)).alias(name) for name in amounts],
+    )
+
+
 def _in_periods(traffic: DataFrame) -> DataFrame:
     rows = with_keys(traffic, ["date", *LISTING]).where(F.col("which_channel").isin(AMAZON, EBAY))
     return with_keys(rows.withColumn("period_start", period_start("date")), ["period_start"])
