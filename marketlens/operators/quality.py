@@ -104,20 +104,19 @@ def key_coverage(
     left: DataFrame, right: DataFrame, keys: Sequence[str], min_pct: float = 90
 ) -> DataFrame:
     """For each key column, the share of its distinct values in ``left`` that ``right`` has too."""
-    as_text = [F.col(key).cast("string") for key in keys]
-    values = (
-        stack({"left": left.select(as_text), "right": right.select(as_text)}, "side")
-        .unpivot("side", list(keys), "key_name", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("key_name", "value")
-        .agg(*[F.bool_or(F.col("side") == side).alias(f"in_{side}") for side in ("left", "right")])
-        .where("in_left")
-    )
+
+    def distinct_values(df: DataFrame) -> DataFrame:
+        as_text = df.select(*[F.col(key).cast("string") for key in keys])
+        return with_keys(as_text.unpivot([], list(keys), "key_name", "value"), ["value"]).distinct()
+
+    sought = distinct_values(left)
+    found = keep_matching(distinct_values(right), sought, sought.columns)
+    values, is_found = stack({"sought": sought, "found": found}, "side"), F.col("side") == "found"
     findings = [
         {
             "key_name": F.lit(key),
-            "distinct_keys": F.count_if(F.col("key_name") == key),
-            "found_keys": F.count_if((F.col("key_name") == key) & F.col("in_right")),
+            "distinct_keys": F.count_if((F.col("key_name") == key) & ~is_found),
+            "found_keys": F.count_if((F.col("key_name") == key) & is_found),
         }
         for key in keys
     ]

@@ -14,7 +14,7 @@ from marketlens.catalog import QUERIES
 from marketlens.operators.aggregates import with_group_totals
 from marketlens.operators.allocation import allocate_even
 from marketlens.operators.components import connected_components
-from marketlens.operators.joins import join_null_safe, lookup
+from marketlens.operators.joins import fan_out, join_null_safe, lookup
 from marketlens.operators.ranking import pick_one, top_k, with_rank
 from marketlens.session import (
     SHARED_FOLDER_SETTING,
@@ -23,7 +23,7 @@ from marketlens.session import (
     new_work_folder,
     session_with,
 )
-from tests.helpers import final_plan, stored_frame
+from tests.helpers import final_plan
 
 ROWS = 90_000
 
@@ -66,6 +66,26 @@ def test_a_hot_key_with_many_targets_is_neither_paired_out_nor_left_to_one_task(
     assert largest_share(shares) < 0.25
 
 
+def test_a_key_that_is_hot_on_both_sides_fans_out_in_many_tasks(skewed):
+    left = skewed.where("id < 300").select("k", "id")
+    pairs = fan_out(left, skewed.where("id >= 150").select("k", "payload"), ["k"], "left")
+    assert pairs.agg(F.count("*"), F.count("payload")).first() == (2_995_200, 2_995_100)
+    assert largest_share(pairs.where("id >= 0 OR payload IS NULL")) < 0.25
+
+
+def test_change_history_reads_no_later_extract_and_trims_the_earlier_ones(spark, sample_dir):
+    verbose = session_with(spark, {"spark.sql.maxMetadataStringLength": "1000"})
+    plan = final_plan(QUERIES["ad_change_history"](verbose, sample_dir))
+    assert "LessThan(snapshot_date,2026-07-15)" in plan
+    assert re.search(r"WindowGroupLimit .*\[snapshot_date#\d+ DESC.* Partial", plan)
+
+
+def test_key_coverage_sheds_the_keys_of_other_orders_before_the_shuffle(spark, sample_dir):
+    df = QUERIES["return_sku_key_coverage"](spark, sample_dir)
+    below_join = df._jdf.queryExecution().optimizedPlan().toString().partition("Join LeftSemi")[2]
+    assert below_join and "Aggregate" not in below_join.partition("Relation")[0]
+
+
 def test_picks_and_top_lists_are_trimmed_before_the_shuffle(skewed):
     for trimmed in (pick_one(skewed, ["k"], ["id"]), top_k(skewed, ["k"], ["id"], 10)):
         assert re.search(r"WindowGroupLimit .* Partial", final_plan(trimmed))
