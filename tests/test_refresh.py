@@ -12,6 +12,7 @@ from marketlens.jobs import share
 from marketlens.jobs.refresh import RefreshRefused, refresh_log, refresh_reports
 from marketlens.plans.returns import reports
 from marketlens.plans.returns.reports import AMAZON_MISMATCHES, AMAZON_REASONS, EBAY_REASONS
+from marketlens.session import new_work_folder
 from marketlens.sources.report_store import ReportStore
 from marketlens.sources.tables import SourceError, Tables
 from marketlens.sources.versions import VersionedFolder, VersionError
@@ -163,3 +164,14 @@ def test_a_report_that_lost_rows_is_not_shared(tables, store, shared):
     next(Path(store().root).glob("data/*/*/*.json")).write_text("")
     with pytest.raises(share.IncompleteReports, match="0 of its 1 rows"):
         share.share_reports(store(), shared())
+
+
+def test_no_outcome_of_a_refresh_leaves_intermediates(spark, tables, store):
+    work_folder, sources = Path(new_work_folder(spark, "probe")).parent, tables()
+    before = set(work_folder.glob("*"))
+    refresh_reports(sources, store(), MONDAY, {})
+    with pytest.raises(RefreshRefused):
+        refresh_reports(sources, store(), TUESDAY)
+    with failing(ReportStore, "stage"):
+        refresh_reports(sources, store(), TUESDAY, {})
+    assert work_folder.exists() and set(work_folder.glob("*")) == before
