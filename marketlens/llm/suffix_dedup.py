@@ -3,7 +3,11 @@
 A suffix array finds the repeats within its shard, so equal strings must be dealt to the same one.
 Each window of the wanted length has an *anchor*, its short substring with the lowest hash
 (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Equal windows have equal anchors, and texts
-are cut into pieces by anchor. Pieces whose anchor occurs once can't repeat and are never moved.
+are cut into pieces by anchor. Pieces whose anchor occurs once can't repeat and are never moved,
+and equal pieces are sorted as one that carries their number.
+
+The pieces of a very common anchor are salted over several shards. Each shard passes on their
+different windows, once each, to a further round whose longer anchors tell them apart.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ from marketlens.session import materialize, materialize_steps
 
 # A piece is known by the 128-bit hash of its bytes.
 _PIECE = ["piece_high", "piece_low"]
+_TEXT = [*KEY, "origin"]
 
 # An anchor with up to so many occurrences goes wherever one stretch of text that holds it goes,
 # which keeps a copied passage in one piece. A commoner anchor forms a group of its own.
@@ -52,12 +57,12 @@ def remove_repeated_bytes(
     sorted whole, since a shard need not fit in memory.
 
     ``shard_bytes`` is the mean size of a shard, and groups of more than ``group_pieces`` different
-    pieces are dealt out anew by longer anchors. Neither has any effect on the result.
+    pieces are salted. Neither has any effect on the result.
     """
     if length < 1:
         raise ValueError("length must be positive")
-    texts = docs.select(*key_columns(), F.col("text").cast("binary"), F.lit(1).alias("copies"))
-    anchor_bytes = min(-(-length // 6), 64)
+    whole = F.lit(0).alias("origin"), F.lit(1).alias("copies"), F.col("text").cast("binary")
+    texts, anchor_bytes = docs.select(*key_columns(), *whole), min(-(-length // 6), 64)
     spans = partial(_repeated_spans, texts, length, anchor_bytes, shard_bytes, group_pieces)
     return cut_spans(docs, materialize_steps(docs.sparkSession, spans), "kept_bytes", "binary")
 
@@ -65,40 +70,46 @@ def remove_repeated_bytes(
 def _repeated_spans(
     texts: DataFrame, length: int, anchor_bytes: int, shard_bytes: int, group_pieces: int
 ) -> DataFrame:
-    """``KEY``, ``start`` and ``end`` of all repeated strings in ``KEY``, ``text``, ``copies``."""
+    """``KEY``, ``start`` and ``end`` of the repeated strings in the texts that have one copy.
+
+    A row of ``texts`` is the ``text`` from ``origin`` on, and stands for ``copies`` occurrences.
+    """
     places = materialize(_shared_pieces(texts, length, anchor_bytes))
     pieces = places.groupBy("group", *_PIECE, "text").agg(F.sum("copies").alias("copies"))
-    crowded = pieces.groupBy("group").count().where(F.col("count") > group_pieces)
+    crowded = pieces.groupBy("group").agg(F.ceil(F.count("*") / group_pieces).alias("salts"))
     # Once the anchor is the whole window, all pieces of a group hold the same string.
-    crowded = crowded.where(F.lit(anchor_bytes < length))
-    pieces = materialize(lookup(pieces, crowded, ["group"]))
-
-    calm, crowd = pieces.where(F.isnull("count")), pieces.where(F.isnotnull("count"))
-    volume = calm.select(F.sum(F.length("text") * F.least("copies", F.lit(2)))).first()[0] or 0
-    found = map_partitions(
-        calm.repartition(volume // shard_bytes + 1, "group"),
-        partial(_sort_shard, length=length),
-        "piece_high long, piece_low long, start int, end int",
+    crowded = crowded.where((F.col("salts") > 1) & F.lit(anchor_bytes < length))
+    pieces = materialize(lookup(pieces, crowded, ["group"]).fillna(1, "salts"))
+
+    shards = (pieces.select(F.sum(F.length("text"))).first()[0] or 0) // shard_bytes + 1
+    runs = materialize(
+        map_partitions(
+            pieces.repartition(shards, "group", F.pmod("piece_low", "salts")),
+            partial(_sort_shard, length=length),
+            "piece_high long, piece_low long, start int, end int, copies long, text binary",
+        )
     )
-    if not crowd.isEmpty():
-        longer = length - (length - anchor_bytes) // 8
-        as_texts = crowd.select(*_PIECE, "text", "copies").toDF(*KEY, "text", "copies")
-        found = found.union(_repeated_spans(as_texts, length, longer, shard_bytes, group_pieces))
+    found = runs.where(F.isnull("text")).select(*_PIECE, "start", "end")
+    unsettled = runs.where(F.isnotnull("text")).drop("end").toDF(*_TEXT, "copies", "text")
+    if not unsettled.isEmpty():
+        longer = length - (length - anchor_bytes) // 16
+        found = found.union(_repeated_spans(unsettled, length, longer, shard_bytes, group_pieces))
 
     shifted = [(F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")]
-    return places.join(found, _PIECE).select(*KEY, *shifted)
+    return places.where(F.col("copies") == 1).join(found, _PIECE).select(*KEY, *shifted)
 
 
 def _shared_pieces(texts: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
     """The parts of the texts that may repeat. Equal windows lie in pieces of the same group."""
+    texts = texts.where(F.length("text") >= length)
     anchored = materialize(
         map_partitions(
-            texts.where(F.length("text") >= length),
+            texts,
             partial(_anchor_texts, length=length, anchor_bytes=anchor_bytes),
-            f"{KEY_FIELDS}, start int, end int, anchor long, hits long",
+            f"{KEY_FIELDS}, origin int, start int, end int, anchor long, hits long",
         )
     )
-    stretch = F.xxhash64(*KEY, F.shiftright("start", _STRETCH_BITS))
+    stretch = F.xxhash64(*_TEXT, F.shiftright("start", _STRETCH_BITS))
     group = F.when(F.count("*") <= _FEW, F.min(stretch)).otherwise(F.col("anchor"))
     groups = (
         anchored.groupBy("anchor")
@@ -107,11 +118,11 @@ def _shared_pieces(texts: DataFrame, length: int, anchor_bytes: int) -> DataFram
     )
     wanted = (
         lookup(anchored, groups, ["anchor"], "inner")
-        .groupBy(*KEY)
+        .groupBy(*_TEXT)
         .agg(F.sort_array(F.collect_set(F.array("start", "end", "group"))).alias("parts"))
     )
     return map_partitions(
-        lookup(texts, wanted, KEY, "inner"),
+        lookup(texts, wanted, _TEXT, "inner"),
         partial(_cut_pieces, length=length),
         f"{KEY_FIELDS}, copies long, offset int, group long, piece_high long, piece_low long, "
         "text binary",
@@ -141,7 +152,7 @@ def _anchor_texts(
             firsts, owners = firsts[runs], owners[runs]
             ends = np.minimum(np.append(firsts[1:], bounds[-1]), window_ends[owners]) + length - 1
             yield {
-                **{name: batch[name][chunk].take(owners) for name in KEY},
+                **{name: batch[name][chunk].take(owners) for name in _TEXT},
                 "start": firsts - bounds[owners],
                 "end": ends - bounds[owners],
                 "anchor": anchors[runs],
@@ -188,50 +199,66 @@ def _cut_pieces(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[Colu
             yield {
                 **{name: batch[name][chunk].take(owners) for name in (*KEY, "copies")},
                 **dict(zip(_PIECE, zip(*digests))),
-                "offset": offsets,
+                "offset": offsets + batch["origin"][chunk].to_numpy()[owners],
                 "group": groups,
                 "text": pieces,
             }
 
 
 def _sort_shard(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[Columns]:
-    """Sort the suffixes of a partition's pieces; neighbours that share ``length`` bytes repeat."""
-    catalogue = [np.empty((0, 3), np.int64)]
+    """Sort the suffixes of a partition's pieces, and give the runs of windows that repeat.
+
+    A salted group has further pieces in other shards. So each of its different windows also comes
+    out once as ``text`` for another round, with 2 ``copies`` if it is known to repeat.
+    """
+    catalogue = [np.empty((0, 5), np.int64)]
 
     def symbols() -> Iterator[np.ndarray]:
         for batch in batches:
             for chunk in chunks(batch["text"]):
-                # Two copies of a piece show all that any number of them would.
-                copies = np.minimum(batch["copies"][chunk].to_numpy(), 2)
-                taken = batch[chunk].take(np.repeat(np.arange(len(copies)), copies))
-                pieces = as_bytes(taken["text"])
+                pieces = as_bytes(batch["text"][chunk])
                 sizes = np.array([len(piece) for piece in pieces])
-                catalogue.append(np.column_stack((*taken.select(_PIECE).columns, sizes + 1)))
+                labels = batch[chunk].select([*_PIECE, "copies", "salts"])
+                catalogue.append(np.column_stack((*labels.columns, sizes + 1)))
                 shifted = np.frombuffer(b"".join(pieces), np.uint8) + np.uint16(_FIRST_BYTE)
                 yield np.insert(shifted, sizes.cumsum(), _SEPARATOR)
         yield np.array([END], np.uint16)
 
     text = spill(symbols())
-    repeated = zeros_on_disk(len(text), bool)
-    above = 0
-    for positions, common in sorted_suffixes(text, _FIRST_BYTE + 256, length):
-        repeated[positions[common == length]] = True
-        repeated[np.append(above, positions[:-1])[common == length]] = True
-        above = positions[-1]
-
-    *digests, sizes = np.concatenate(catalogue).T
+    equals_previous, equals_next = _equal_neighbours(text, length)
+    *digests, copies, salts, sizes = np.concatenate(catalogue).T
     bounds = bounds_of(sizes)
-    for at in range(0, bounds[-1], CHUNK_BYTES):
-        starts, stops = (at + edges for edges in runs_of(_clear_of_ends(repeated, bounds, at, length)))
-        owners = bounds.searchsorted(starts, "right") - 1
-        yield {
-            **{name: halves[owners] for name, halves in zip(_PIECE, digests)},
-            "start": starts - bounds[owners],
-            "end": stops + length - 1 - bounds[owners],
-        }
 
+    def runs(at: int, marked: np.ndarray, copies_onward: int) -> Columns:
+        firsts, stops = runs_of(marked)
+        starts, ends = at + firsts, at + stops + length - 1
+        holders = bounds.searchsorted(starts, "right") - 1
+        onward = ((text[a:b] - _FIRST_BYTE).astype(np.uint8).tobytes() for a, b in zip(starts, ends))
+        return {
+            **{name: halves[holders] for name, halves in zip(_PIECE, digests)},
+            "start": starts - bounds[holders],
+            "end": ends - bounds[holders],
+            "copies": np.full(len(starts), copies_onward),
+            "text": list(onward) if copies_onward else pa.nulls(len(starts)),
+        }
 
-def _clear_of_ends(marks: np.ndarray, bounds: np.ndarray, at: int, length: int) -> np.ndarray:
-    """A chunk of the marks, without those whose window would take in a separator."""
-    places = np.arange(at, min(at + CHUNK_BYTES, bounds[-1]))
-    return marks[places] & (places + length < bounds[bounds.searchsorted(places, "right")])
+    for at in range(0, bounds[-1], CHUNK_BYTES):
+        places = np.arange(at, min(at + CHUNK_BYTES, bounds[-1]))
+        owners = bounds.searchsorted(places, "right") - 1
+        within_piece = places + length < bounds[owners + 1]
+        repeated = equals_previous[places] | equals_next[places] | (copies > 1)[owners]
+        unsettled = within_piece & (salts > 1)[owners] & ~equals_previous[places]
+        yield runs(at, within_piece & repeated, 0)
+        yield runs(at, unsettled & ~repeated, 1)
+        yield runs(at, unsettled & repeated, 2)
+
+
+def _equal_neighbours(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each suffix shares ``length`` symbols with the one before it in order, and after."""
+    equals_previous, equals_next = zeros_on_disk(len(text), bool), zeros_on_disk(len(text), bool)
+    previous = 0
+    for positions, common in sorted_suffixes(text, _FIRST_BYTE + 256, length):
+        equals_previous[positions[common == length]] = True
+        equals_next[np.append(previous, positions[:-1])[common == length]] = True
+        previous = positions[-1]
+    return equals_previous, equals_next
