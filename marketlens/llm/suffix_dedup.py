@@ -62,7 +62,7 @@ def remove_repeated_bytes(
     if length < 1:
         raise ValueError("length must be positive")
     whole = F.lit(0).alias("origin"), F.lit(1).alias("copies"), F.col("text").cast("binary")
-    texts, anchor_bytes = docs.select(*key_columns(), *whole), min(-(-length // 6), 64)
+    texts, anchor_bytes = docs.select(*key_columns(), *whole), -(-length // 2)
     spans = partial(_repeated_spans, texts, length, anchor_bytes, shard_bytes, group_pieces)
     return cut_spans(docs, materialize_steps(docs.sparkSession, spans), "kept_bytes", "binary")
 
