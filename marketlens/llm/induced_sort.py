@@ -23,7 +23,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 from marketlens.llm.arrays import changes
-from marketlens.llm.spill import SpillQueue, sort_rows, spill, zeros_on_disk
+from marketlens.llm.spill import SpillQueue, backwards, sort_rows, spill, zeros_on_disk
 
 BLOCK_ROWS = 1 << 13
 
@@ -195,7 +195,7 @@ class _Induction:
     def __init__(self, level: _Level, direction: int, seeds: Iterable[np.ndarray]) -> None:
         self._level = level
         self._direction = direction
-        self._queue = SpillQueue(level.block_rows, spill(self._turned(seeds))[::-1])
+        self._queue = SpillQueue(level.block_rows, backwards(self._turned(seeds)))
         # The clock counts tuples taken out. These hold the last time at which each symbol was
         # induced and at which each length of common prefix was seen.
         self._clock = 0

@@ -1,4 +1,4 @@
-"""Arrays and a priority queue that live on disk, for a task that outgrows its memory.
+"""Arrays, a stack and a priority queue that live on disk, for a task that outgrows its memory.
 
 The files lie where Spark spills too. They have no name, so they vanish with the task however it
 ends, and no other task ever needs them: a lost task is simply run again.
@@ -33,6 +33,20 @@ def spill(blocks: Iterable[np.ndarray]) -> np.ndarray:
         return np.asarray(np.memmap(file, last.dtype, "r", shape=(rows, *last.shape[1:])))
 
 
+def backwards(blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """All rows, the last first. They wait on a stack on disk, which shrinks as they are read."""
+    with _scratch_file() as file:
+        layouts = []
+        for block in filter(len, blocks):
+            layouts.append((file.tell(), block.dtype, block.shape))
+            file.write(np.ascontiguousarray(block).data)
+        for start, dtype, shape in reversed(layouts):
+            file.seek(start)
+            block = np.frombuffer(file.read(), dtype).reshape(shape)
+            file.truncate(start)
+            yield block.take(np.arange(len(block))[::-1], axis=0)
+
+
 def zeros_on_disk(length: int, dtype: DTypeLike) -> np.ndarray:
     """A writable array that the operating system may page out."""
     with _scratch_file() as file:
@@ -45,14 +59,16 @@ class SpillQueue:
     Rows go in and out in blocks. It is a sequence heap (Sanders, "Fast priority queues for cached
     memory", 2000): a short sorted front holds the lowest rows, and the others wait in tiers of
     sorted runs. Only the first tier is in memory, a few times ``FAN_IN * block_rows`` rows at
-    most; a full tier is merged into one run on disk. ``presorted`` is a run to start with.
+    most; a full tier is merged into one run on disk. ``presorted`` gives a run to start with.
     """
 
-    def __init__(self, block_rows: int, presorted: np.ndarray | None = None) -> None:
+    def __init__(self, block_rows: int, presorted: Iterable[np.ndarray] = ()) -> None:
         self._block_rows = block_rows
         self._front = np.empty((0, 1), np.int64)
         self._arrivals: list[np.ndarray] = []
-        self._tiers: list[list[np.ndarray]] = [[], [] if presorted is None else [presorted]]
+        self._tiers: list[list[np.ndarray]] = [[]]
+        self._presorted = iter(presorted)
+        self._ahead: list[np.ndarray] = []
 
     def push(self, rows: np.ndarray) -> None:
         """Add rows that are sorted among themselves."""
@@ -68,8 +84,9 @@ class SpillQueue:
         """Some of the lowest rows, in order; none only if the queue is empty."""
         if not len(self._front):
             self._store_arrivals()
-            if any(self._tiers):
-                self._front = self._take_lowest(self._tiers[::-1])
+            self._read_ahead()
+            if any(tiers := [self._ahead, *self._tiers[::-1]]):
+                self._front = self._take_lowest(tiers)
         return self._front
 
     def pop(self, count: int) -> np.ndarray:
@@ -77,6 +94,16 @@ class SpillQueue:
         rows, self._front = self._front[:count], self._front[count:]
         return rows
 
+    def _read_ahead(self) -> None:
+        """Hold more of the presorted run than one turn can look at, or all that is left of it."""
+        held = len(self._ahead)
+        while sum(map(len, self._ahead)) <= 2 * self._block_rows:
+            if (block := next(self._presorted, None)) is None:
+                break
+            self._ahead.append(block)
+        if len(self._ahead) > held:
+            self._ahead = [np.concatenate(self._ahead)]
+
     def _store_arrivals(self) -> None:
         if self._arrivals:
             self._tiers[0].append(merge(self._arrivals))
