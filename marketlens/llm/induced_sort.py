@@ -26,6 +26,7 @@ from marketlens.llm.arrays import changes
 from marketlens.llm.spill import SpillQueue, backwards, sort_rows, spill, zeros_on_disk
 
 BLOCK_ROWS = 1 << 13
+_LEAST_REACH = 1 << 10
 
 # The symbol that ends a text. It occurs nowhere else, and all others are greater.
 END = 1
@@ -86,7 +87,7 @@ class _Level:
             offsets = step * np.arange(done, min(done + min(2 * done + 2, 128), most))[:, None]
             one = self.text.take(ones[undecided] + offsets, mode="wrap")
             differs = one != self.text.take(others[undecided] + offsets, mode="wrap")
-            agreed = len(offsets) - np.logical_or.accumulate(differs).sum(axis=0)
+            agreed = np.where(differs, np.arange(len(offsets))[:, None], len(offsets)).min(axis=0)
             lengths[undecided] = done + agreed
             undecided, done = undecided[agreed == len(offsets)], done + len(offsets)
         return lengths
@@ -204,7 +205,9 @@ class _Induction:
 
     def __iter__(self) -> Iterator[np.ndarray]:
         previous = np.zeros((1, BEFORE + _CARRIED), np.int32)
-        while len(head := self._queue.peek()):
+        # A turn seldom takes out many more tuples than the last did, so no more are looked at.
+        reach = _LEAST_REACH
+        while len(head := self._queue.peek()[:reach]):
             priorities = head[:, PRIORITY]
             induced = 2 * self._direction * head[:, BEFORE]
             induces = induced >= priorities
@@ -213,7 +216,7 @@ class _Induction:
             soonest = np.minimum.accumulate(np.where(induces, induced, priorities[-1]))
             rows = self._queue.pop(np.count_nonzero(priorities <= soonest))
             self._join_buckets(previous, rows)
-            previous = rows[-1:]
+            previous, reach = rows[-1:], max(2 * len(rows), 3 * reach // 4, _LEAST_REACH)
 
             parents = np.flatnonzero(induces[: len(rows)])
             if len(parents):
@@ -277,7 +280,8 @@ class _Induction:
         children[:, -1] = _UNREAD
         if len(unread := np.flatnonzero(children[:, BEFORE] == _UNREAD)):
             children[unread, BEFORE:] = self._level.symbols_before(children[unread, POSITION])
-        return children.compress(children[:, BEFORE] != _QUEUED, axis=0)
+        fresh = children[:, BEFORE] != _QUEUED
+        return children if fresh.all() else children.compress(fresh, axis=0)
 
     def _with_runs_unrolled(self, children: np.ndarray, priority: int) -> np.ndarray:
         """Follow long runs of one symbol in one go; the queue would take a turn for each symbol.

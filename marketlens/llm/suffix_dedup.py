@@ -39,6 +39,9 @@ _TEXT = [*KEY, "origin"]
 _FEW = 32
 _STRETCH_BITS = 14
 
+# The hashes of so many windows fit into a processor's cache.
+_CACHED_WINDOWS = 12_000
+
 _SEPARATOR = END + 1
 _FIRST_BYTE = END + 2
 
@@ -137,15 +140,14 @@ def _anchor_texts(
         for chunk in chunks(batch["text"]):
             texts = as_bytes(batch["text"][chunk])
             bounds = bounds_of([len(text) for text in texts])
-            hashes = _substring_hashes(b"".join(texts), anchor_bytes)
-            chosen = _lowest_places(hashes, length - anchor_bytes + 1)
+            chosen, hashes = _window_anchors(b"".join(texts), length, anchor_bytes)
 
             window_ends = bounds[1:] - length + 1
             firsts = np.union1d(np.flatnonzero(changes(chosen)), bounds[:-1])
             owners = bounds.searchsorted(firsts, "right") - 1
             within_text = firsts < window_ends[owners]
             firsts, owners = firsts[within_text], owners[within_text]
-            anchors = hashes[chosen[firsts]].view(np.int64)
+            anchors = hashes[firsts].view(np.int64)
 
             runs = np.flatnonzero(changes(owners, anchors))
             hits = np.diff(runs, append=len(firsts))
@@ -160,6 +162,17 @@ def _anchor_texts(
             }
 
 
+def _window_anchors(data: bytes, length: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The place and the hash of each window's anchor."""
+    windows = len(data) - length + 1
+    places, anchors = np.empty(windows, np.int64), np.empty(windows, np.uint64)
+    for at in range(0, windows, _CACHED_WINDOWS):
+        hashes = _substring_hashes(data[at : at + _CACHED_WINDOWS + length - 1], anchor_bytes)
+        lowest = _lowest_places(hashes, length - anchor_bytes + 1)
+        places[at : at + len(lowest)], anchors[at : at + len(lowest)] = at + lowest, hashes[lowest]
+    return places, anchors
+
+
 def _substring_hashes(data: bytes, size: int) -> np.ndarray:
     """A hash of the ``size`` bytes from each position on, by joining ever longer halves."""
     hashes, covered = scramble(np.frombuffer(data, np.uint8)), 1
