@@ -122,7 +122,8 @@ def _with_running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Add the ``fold`` of each value over the conversation so far, working part by part."""
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    by_part = Window.partitionBy("conv_id").orderBy("part")
+    earlier = by_part.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         turns.groupBy(*_PART)
         .agg(*[fold(value).alias(name) for name, value in values.items()])

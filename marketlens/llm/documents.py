@@ -58,8 +58,9 @@ def cut_spans(docs: DataFrame, spans: DataFrame, kept: str, kind: str) -> DataFr
     whole = F.col("text").cast(kind)
     # Texts that lose nothing never leave the JVM.
     touched = F.struct(F.when(F.isnotnull("removed_spans"), whole), "removed_spans")
-    result = add_columns(attach(docs, listed), touched, cut, f"removed_spans {SPANS}, {kept} {kind}")
-    return result.withColumn(kept, F.when(F.size("removed_spans") > 0, F.col(kept)).otherwise(whole))
+    fields = f"removed_spans {SPANS}, {kept} {kind}"
+    rest = F.when(F.size("removed_spans") > 0, F.col(kept)).otherwise(whole)
+    return add_columns(attach(docs, listed), touched, cut, fields).withColumn(kept, rest)
 
 
 def _merged(spans: Iterable[list[int]]) -> list[tuple[int, int]]:

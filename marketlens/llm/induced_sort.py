@@ -120,7 +120,7 @@ class _Level:
     def _sort_stretch_suffixes(
         self,
     ) -> tuple[np.ndarray, np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
-        """Each stretch's start, whether that is a valley, and the sorted suffixes of their names."""
+        """Each stretch's start, whether that is a valley, and their names' sorted suffixes."""
         stretches = spill(sort_rows(self._named_stretches(), self.block_rows))
         starts, names, valleys = (spill(self._blocks(column)) for column in stretches.T)
         alphabet = int(names.max()) + 1

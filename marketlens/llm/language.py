@@ -11,6 +11,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -107,7 +108,7 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     names = sorted(row.lang for row in labels)
     table = (
         map_partitions(
-            labelled, lambda batches: _count_features(batches, names), "lang short, item int, n long"
+            labelled, partial(_count_features, names=names), "lang short, item int, n long"
         )
         .groupBy("lang", "item")
         .agg(F.sum("n").alias("n"))
@@ -235,8 +236,8 @@ def _count_features(batches: Iterable[pa.RecordBatch], names: list[str]) -> Iter
     """A partition's counts per language: of each bucket, and after these of each script."""
     counts = defaultdict(lambda: np.zeros(_BUCKETS + _CODES, np.int64))
     for batch in batches:
-        coded = batch.append_column("code", pc.index_in(batch["lang"], pa.array(names, pa.string())))
-        for code, texts in texts_by_label(coded, "code"):
+        codes = pc.index_in(batch["lang"], pa.array(names, pa.string()))
+        for code, texts in texts_by_label(batch.append_column("code", codes), "code"):
             words = _ScriptWords(TextBlock(texts))
             for items in (words.trigrams, words.wholes, _BUCKETS + words.scripts):
                 np.add.at(counts[code], items, 1)

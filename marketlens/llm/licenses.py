@@ -115,7 +115,7 @@ class _BandIndex:
                     yield text, _Match(template, shared, start + np.flatnonzero(found))
 
     def _windows(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
-        """Text, start and end of each window, but for those with too few known shingles to match."""
+        """Text, start and end of each window that holds enough known shingles for a match."""
         known = np.flatnonzero(places_in(self._vocabulary, shingles) < len(self._vocabulary))
         origins = bounds[bounds.searchsorted(known, "right") - 1]
         halves = known - (known - origins) % self._stride

@@ -137,9 +137,8 @@ def _components(
         .distinct()
     )
     wanted = keep_matching(nodes, members, ["node"]).select("first.*", "node", "bands")
-    bodies = materialize(
-        lookup(texts, wanted.drop("doc_id"), KEY, "inner").select("node", "bands", "text").distinct()
-    )
+    fetched = lookup(texts, wanted.drop("doc_id"), KEY, "inner")
+    bodies = materialize(fetched.select("node", "bands", "text").distinct())
 
     def link_cell(cell: pa.Table) -> pa.Table:
         return _link_cell(cell, weighting.value, similarity.threshold)

@@ -191,13 +191,14 @@ def _base_measures(texts: list[str], block: TextBlock) -> tuple[Columns, np.ndar
     counts[:, _SPACE] -= 1
     words = block.runs(classes != _SPACE, block.points)
     n_words, n_repeat_words = np.diff(words.bounds), _repeated_words(words)
+    repetitive = 100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words
     measures = {
         "n_words": n_words,
         "word_chars": counts.sum(axis=1) - counts[:, _SPACE],
         "n_symbols": counts[:, _SYMBOL],
         "n_dup_lines": [_duplicate_lines(text) for text in texts],
         "n_repeat_words": n_repeat_words,
-        "base_failed": (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words),
+        "base_failed": (n_words < MIN_WORDS) | repetitive,
     }
     return measures, counts
 

@@ -46,7 +46,7 @@ def standard_quotas(drawn: DataFrame) -> dict[mixing.Source, mixing.Quota]:
 def standard_model_path() -> str:
     """The model file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     if "TOKENIZER_DIR" not in os.environ:
-        raise RuntimeError(f"give a model's path, or set TOKENIZER_DIR to a folder with {MODEL_FILE}")
+        raise RuntimeError(f"name a model, or set TOKENIZER_DIR to a folder with {MODEL_FILE}")
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
@@ -102,7 +102,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, every: int =
     return top_inner_products(queries, vectors, k, skip_own_id=True)
 
 
-def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def encoded_documents(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Each document's token ids, and whether they decode to its text."""
     docs = read_table(spark, data_dir).select("doc_id", "text")
     return encode_texts(docs, load_model(model_path or standard_model_path())).drop("text")

@@ -74,7 +74,8 @@ def top_inner_products(
 
     prepare_session(candidates.sparkSession)
     cells = [side.groupBy("query_block", "candidate_block") for side in sides]
-    found = cells[0].cogroup(cells[1]).applyInArrow(search, f"query_id long, vec_id long, score {kind}")
+    fields = f"query_id long, vec_id long, score {kind}"
+    found = cells[0].cogroup(cells[1]).applyInArrow(search, fields)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

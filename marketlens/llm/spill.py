@@ -130,9 +130,9 @@ class SpillQueue:
         last = holders[-1]
         reach = (np.count_nonzero(holders == last) - 1) * stride + 1
         limit = runs[last][reach - 1, 0]
+        heads = enumerate(run[: self._block_rows + stride, 0] for run in runs)
         counts = [
-            run[: self._block_rows + stride, 0].searchsorted(limit, "right" if age < last else "left")
-            for age, run in enumerate(runs)
+            keys.searchsorted(limit, "right" if age < last else "left") for age, keys in heads
         ]
         counts[last] = reach
         if len(lowest) < self._block_rows // stride:

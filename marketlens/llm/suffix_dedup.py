@@ -246,7 +246,7 @@ def _sort_shard(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[Colu
         firsts, stops = runs_of(marked)
         starts, ends = at + firsts, at + stops + length - 1
         holders = bounds.searchsorted(starts, "right") - 1
-        onward = ((text[a:b] - _FIRST_BYTE).astype(np.uint8).tobytes() for a, b in zip(starts, ends))
+        onward = (np.uint8(text[a:b] - _FIRST_BYTE).tobytes() for a, b in zip(starts, ends))
         return {
             **{name: halves[holders] for name, halves in zip(_PIECE, digests)},
             "start": starts - bounds[holders],

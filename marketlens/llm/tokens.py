@@ -94,7 +94,9 @@ def _marked_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     opens[1:-1] = spaces[1:] & ~spaces[:-1]
     opens[bounds] = True
     edges = np.flatnonzero(opens)
-    words = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+    words = pa.LargeStringArray.from_buffers(
+        len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data)
+    )
     return words, edges.searchsorted(bounds)
 
 

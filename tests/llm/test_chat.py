@@ -61,7 +61,9 @@ def test_a_long_conversation_is_rendered_whole_in_parts(log):
 
 
 def test_odd_rows_and_clashing_columns(table):
-    turns = [(1, 0, "user", "a"), (1, 0, "user", "a"), (1, None, None, None), (None, 0, "user", "z")]
+    turns = [
+        (1, 0, "user", "a"), (1, 0, "user", "a"), (1, None, None, None), (None, 0, "user", "z")
+    ]
     turns += [(2, 0, "system", "a"), (3, 0, "user", "p"), (3, 0, "user", "q")]
     turns += [(4, 5, "user", "q"), (4, 5, "user", "p")]
     logged = table(f"{COLUMNS}, digest int, n_turns int", [(*t, n, n) for n, t in enumerate(turns)])
@@ -75,4 +77,5 @@ def test_the_query_equals_its_sql_and_runs_no_python(spark, sample_dir):
     transcripts = chat_transcripts(spark, sample_dir)
     assert_equals_its_sql(transcripts, "chat_transcripts", sample_dir, "conversations")
     plan = final_plan(transcripts)
-    assert "LeftAnti" in plan and not [word for word in ("Python", "Arrow", "Pandas") if word in plan]
+    assert "LeftAnti" in plan
+    assert not [word for word in ("Python", "Arrow", "Pandas") if word in plan]

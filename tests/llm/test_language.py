@@ -79,7 +79,9 @@ def is_held_out(doc_id):
 
 def test_held_out_labels_are_never_learnt(session, table, tmp_path):
     docs = [(n, prose(n, 30), "leak" if is_held_out(n) else "aa") for n in range(40)]
-    table("doc_id long, text string, lang string", docs).write.parquet(f"{tmp_path}/documents.parquet")
+    table("doc_id long, text string, lang string", docs).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     found = rows(language_predictions(session, str(tmp_path)), "doc_id held_out lang_pred")
     assert found == [(n, is_held_out(n), "aa") for n in range(40)]
 

@@ -25,7 +25,9 @@ def test_just_enough_bands_are_used(similarity, band_rows):
 
 
 def test_each_notice_is_found_alone_and_in_place_however_it_is_wrapped(corpus):
-    bodies = [textwrap.fill(notice.text.upper(), 40, subsequent_indent=" * ") for notice in COMMON_NOTICES]
+    bodies = [
+        textwrap.fill(notice.text.upper(), 40, subsequent_indent=" * ") for notice in COMMON_NOTICES
+    ]
     texts = [f"{prose(n, 3 * n + 1)} {body} {prose(-n, 70)}" for n, body in enumerate(bodies)]
     found = by_id(scan_licenses(corpus(texts)), "license_matches")
     for number, (text, body, matches) in enumerate(zip(texts, bodies, found)):

@@ -25,7 +25,9 @@ def units_of(text, sentence_words):
         marks = [line.start() + mark.end() for mark in re.finditer(r"[.!?] ", line[0])]
         edges = [line.start(), *marks, line.end()] if sentence_words else []
         for n, start in enumerate(edges[:-1]):
-            ends = (end for end in edges[n + 1 :] if len(words_of(text[start:end])) >= sentence_words)
+            ends = (
+                end for end in edges[n + 1 :] if len(words_of(text[start:end])) >= sentence_words
+            )
             if words_of(text[start : edges[n + 1]]) and (end := next(ends, None)):
                 yield start, end - (text[end - 1] == "\n")
 
@@ -73,7 +75,9 @@ def test_paragraphs_match_however_they_are_wrapped(corpus):
 
 
 def test_the_lowest_rank_keeps_the_line_and_ids_break_ties(table):
-    docs = table("doc_id long, text string, day int", zip([1, 2, 4, 3], [LINE] * 4, [None, 9, 5, 5]))
+    docs = table(
+        "doc_id long, text string, day int", zip([1, 2, 4, 3], [LINE] * 4, [None, 9, 5, 5])
+    )
     assert by_id(remove_repeated_units(docs, rank="day"), "kept_text") == ["", "", LINE, ""]
 
 

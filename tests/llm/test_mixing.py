@@ -30,7 +30,8 @@ def drawn(table):
 
 def test_what_a_full_source_cannot_take_is_shared_again():
     sizes, weights = {"a": 10, "b": 100, "c": 1000, "d": 0, None: 5}, dict(a=3, b=2, c=1, d=9)
-    assert mixing.share_budget(sizes, weights, 400, 2) == {"a": 20, "b": 200, "c": 180, "d": 0, None: 0}
+    targets = mixing.share_budget(sizes, weights, 400, 2)
+    assert targets == {"a": 20, "b": 200, "c": 180, "d": 0, None: 0}
     assert sum(mixing.share_budget(sizes, weights, 10**6, 2).values()) == 2220
     with pytest.raises(ValueError, match="negative"):
         mixing.share_budget(sizes, {"a": -1}, 1, 1)
@@ -39,7 +40,9 @@ def test_what_a_full_source_cannot_take_is_shared_again():
 def test_thresholds_equal_those_of_a_sort_and_budgets_nest(drawn):
     smaller = Counter()
     for budget in (20_000, 95_000, 170_001):
-        found = sorted(mix(drawn, {"hot": 1, "b": 2, None: 4}, budget).collect(), key=lambda r: r.draw)
+        found = sorted(
+            mix(drawn, {"hot": 1, "b": 2, None: 4}, budget).collect(), key=lambda r: r.draw
+        )
         below = Counter()
         for row in found:
             epochs, rest = divmod(row.target, row.source_size)
@@ -58,7 +61,9 @@ def test_documents_are_neither_sorted_nor_shuffled(drawn):
 def test_odd_rows_and_clashing_columns(table):
     columns = "doc_id long, text string, source string, size string, threshold int, epoch int"
     odd = [(None, "a\tb\xa0c", None)] * 2 + [(1, None, "void"), (2, "w " * 500_000, "long")]
-    drawn = mixing.with_draws(table(columns, [(*row, "x", 7, 8) for row in odd]), mixing.word_count())
+    drawn = mixing.with_draws(
+        table(columns, [(*row, "x", 7, 8) for row in odd]), mixing.word_count()
+    )
     mixed = mixing.repeat_rows(mix(drawn, {None: 1, "void": 1, "long": 1}, 500_008, max_epochs=2))
     assert rows(mixed, "doc_id size threshold epoch") == [
         (2, 500_000, 7, 0),
@@ -70,8 +75,11 @@ def test_odd_rows_and_clashing_columns(table):
 def test_the_standard_mix_by_hand(session, table, tmp_path):
     sizes = {"B": 10, "a": 200, "é": 100, None: 90}
     docs = [(n, "w", source) for source, size in sizes.items() for n in range(size)]
-    table("doc_id long, text string, source string", docs).write.parquet(f"{tmp_path}/documents.parquet")
-    totals = source_mix(session, str(tmp_path)).groupBy("source", "source_size", "target").sum("taken")
+    table("doc_id long, text string, source string", docs).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    mixed = source_mix(session, str(tmp_path))
+    totals = mixed.groupBy("source", "source_size", "target").sum("taken")
     expected = [("B", 10, 20, 20), ("a", 200, 200, 200), ("é", 100, 200, 200), (None, 90, 180, 180)]
     assert rows(totals) == expected
 

@@ -58,7 +58,8 @@ def test_frequencies_above_the_floor_are_exact_and_fit_the_table(corpus):
     floor = frequency.total() / 512
     expected = {shingle: 1 + math.log(200 / n) for shingle, n in frequency.items() if n > floor}
     weighting = learn_weighting(corpus(texts).repartition(3), 5, table_size=512)
-    assert expected and dict(zip(weighting.frequent.tolist(), weighting.idf)) == pytest.approx(expected)
+    assert expected
+    assert dict(zip(weighting.frequent.tolist(), weighting.idf)) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("block_texts", [192, 4])
@@ -72,7 +73,9 @@ def test_families_chains_and_boilerplate_equal_brute_force(corpus, block_texts):
     expected = brute_force(texts, table_size=1024)
     assert 5 < max(Counter(expected).values()) < 60
 
-    found = cluster_near_duplicates(corpus(texts), Similarity(table_size=1024, block_texts=block_texts))
+    found = cluster_near_duplicates(
+        corpus(texts), Similarity(table_size=1024, block_texts=block_texts)
+    )
     assert rows(found) == [(n, label, expected.count(label)) for n, label in enumerate(expected)]
 
 

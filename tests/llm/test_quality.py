@@ -81,6 +81,8 @@ def test_the_query_agrees_with_labels_that_it_never_saw(spark, sample_dir):
     verdicts = quality_verdicts(spark, sample_dir)
     texts = by_id(read_table(spark, sample_dir), "text")
     assert rows(verdicts, MEASURES) == [(n, *brute_force(text)) for n, text in enumerate(texts)]
-    labelled = verdicts.where("NOT base_failed").join(read_table(spark, sample_dir, "labels"), "doc_id")
+    labelled = verdicts.where("NOT base_failed").join(
+        read_table(spark, sample_dir, "labels"), "doc_id"
+    )
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.98 and kept[0] < 0.1

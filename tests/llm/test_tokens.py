@@ -39,7 +39,9 @@ def test_unigram_paths_score_as_high_as_any_segmentation(piece_model):
     library = SentencePieceProcessor(model_proto=model.serialized)
     scores = {library.id_to_piece(n): library.get_score(n) for n in range(259, len(library))}
 
-    words = sorted({" " + word for language in "aa bb".split() for word in prose(1, 900, language).split()})
+    words = sorted(
+        {" " + word for language in "aa bb".split() for word in prose(1, 900, language).split()}
+    )
     for word, ids in zip(words, model.segment(words)):
         marked, best = word.replace(" ", "▁"), [0.0]
         for end in range(1, len(word) + 1):
@@ -66,10 +68,18 @@ def test_odd_rows_and_clashing_columns(table, piece_model):
 
 def test_odd_ids_decode_to_something_defined(table, piece_model):
     lists = [None, [], [1, 264, 2], [264, None, -1, 10**12], [3 + 0xFF]]
-    decoded = decode_tokens(table("doc_id long, token_ids array<long>", enumerate(lists)), piece_model)
+    decoded = decode_tokens(
+        table("doc_id long, token_ids array<long>", enumerate(lists)), piece_model
+    )
     assert by_id(decoded, "decoded_text") == ["", "", "a", "a" + " ⁇ " * 3, "�"]
 
 
 def test_other_kinds_of_model_are_refused(piece_model):
     with pytest.raises(ValueError, match="only unigram and BPE"):
         PieceModel(piece_model.serialized + AS_WORD_MODEL)
+
+
+def test_the_query_gives_the_ids_that_sentencepiece_gives(spark, sample_dir, piece_model):
+    texts = [text or "" for text in by_id(read_table(spark, sample_dir), "text")]
+    expected = SentencePieceProcessor(model_proto=piece_model.serialized).encode(texts)
+    assert by_id(encoded_documents(spark, sample_dir), "token_ids") == expected
