@@ -53,8 +53,8 @@ def _read(text: ColumnOrName, field: str | None, convert: Callable[[Column], Col
     # finding the text's own hash in second place proves that nothing else followed the value.
     text = as_column(text)
     seal = F.xxhash64(text)
-    opening, closing = (f'{{"{field}":', "}") if field else ("", "")
-    sealed = F.concat(F.lit("["), text, F.lit(f",{opening}"), seal.cast("string"), F.lit(f"{closing}]"))
+    between, closing = (f',{{"{field}":', "}]") if field else (",", "]")
+    sealed = F.concat(F.lit("["), text, F.lit(between), seal.cast("string"), F.lit(closing))
     if field:
         # Only the field becomes a variant, since a variant can't hold an object with a key twice.
         values = F.from_json(sealed, f"array<struct<`{field}`: variant>>", _STRICT)[field]

@@ -103,7 +103,8 @@ class AdSync:
 
 def _marks(extracts: DataFrame) -> list[tuple[str, list[int]]]:
     """Each day with its row count and a digest of its row ids, which any further row changes."""
-    marked = extracts.groupBy("snapshot_date").agg(F.count("*"), F.bit_xor(F.xxhash64("ppc_etl_id")))
+    digest = F.bit_xor(F.xxhash64("ppc_etl_id"))
+    marked = extracts.groupBy("snapshot_date").agg(F.count("*"), digest)
     return [(day.isoformat(), mark) for day, *mark in marked.collect()]
 
 

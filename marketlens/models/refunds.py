@@ -42,7 +42,7 @@ class RefundModel:
 
 
 def with_unit_price(returns: DataFrame, lines: DataFrame, listings: DataFrame) -> DataFrame:
-    """Add ``ccy``, ``units`` (at least 1), the best ``unit_price`` found and its ``price_source``."""
+    """Add ``ccy``, ``units`` (at least 1), the best ``unit_price`` and its ``price_source``."""
     paid = F.coalesce(cents(F.try_divide("order_total", "quantity")), F.col("item_price"))
     sold = of_channel(lines, AMAZON).select("order_id", "asin", "market_place", paid.alias("price"))
     listed = valid_listings(listings, AMAZON).select(

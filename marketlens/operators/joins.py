@@ -64,7 +64,9 @@ def drop_matching(df: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     return lookup(df, with_keys(others, keys).select(*keys).distinct(), keys, "left_anti")
 
 
-def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def fan_out(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner or left join for results that need a row per pair, with many rows on both sides.
 
     Spark judges skew by a join's input and not by what it fans out to. So a key's ``right`` rows

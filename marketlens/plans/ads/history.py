@@ -137,7 +137,9 @@ def automation_actions(ppc: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def with_prior_results(actions: DataFrame, performance: DataFrame, spans: Sequence[int]) -> DataFrame:
+def with_prior_results(
+    actions: DataFrame, performance: DataFrame, spans: Sequence[int]
+) -> DataFrame:
     """Add the metrics of each action's campaign or ad group over spans of days before its day.
 
     They are named as in ``spend_7d``, and worked out once for all of an entity's actions of a day.

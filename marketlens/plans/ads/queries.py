@@ -174,7 +174,8 @@ def ad_action_context(
     """What a campaign or ad group had spent and sold before a bidding rule acted on it."""
     tables = Tables(spark, data_dir)
     actions = history.automation_actions(tables.ppc, Period.days_before(run_date, days))
-    metrics = during(tables.ppc_performance, "date", Period.days_before(run_date, days + max(spans)))
+    in_reach = Period.days_before(run_date, days + max(spans))
+    metrics = during(tables.ppc_performance, "date", in_reach)
     listed = actions.select(*history.ACTION, "rule_triggered")
     return history.with_prior_results(listed, metrics, spans)
 

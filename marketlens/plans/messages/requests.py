@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.channels import AMAZON, SHOPIFY
-from marketlens.operators.joins import keep_matching, with_keys
+from marketlens.operators.joins import keep_matching
 from marketlens.operators.ranking import with_rank
 from marketlens.plans.messages.inbox import by_channel
 
@@ -34,8 +34,8 @@ def requested_messages(messages: DataFrame, requests: DataFrame) -> DataFrame:
         "order": F.when(source.isin(AMAZON, SHOPIFY), F.col("order_id")),
         "asin": F.when(source == AMAZON, F.col("asin")),
     }
-    answers = [F.struct(F.lit(name).alias("key_type"), key.alias("key")) for name, key in keys.items()]
-    index = with_keys(messages.select(source, "id", "date", F.inline(F.array(*answers))), ["key"])
+    answers = F.map_from_arrays(F.lit(list(keys)), F.array(*keys.values()))
+    index = messages.select(source, "id", "date", F.explode(answers).alias(*REQUEST))
 
     backwards, when_and_id = F.col("key_type") == "asin", [F.col("date"), F.col("id")]
     order = [F.when(~backwards, column).asc_nulls_last() for column in when_and_id]
