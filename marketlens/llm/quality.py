@@ -135,9 +135,10 @@ def judge_quality(
     ``n_repeat_words`` (words in five-word windows that occur twice) and ``base_failed``.
 
     ``char_distance`` and ``word_distance`` are Jensen-Shannon distances, from 0 to 1, to the
-    profile for which their sum is least, the first of equals; ``nearest_lang`` names it. A wrong
-    or null ``lang`` thus costs a text nothing. ``kept`` is true if the base rules and both limits
-    hold. Without any profile those three columns are null and the base rules decide.
+    profile whose common words the text uses most; of equals, the first with the least sum of the
+    two. ``nearest_lang`` names it. A wrong or null ``lang`` thus costs a text nothing, and a text
+    stuffed with common words can't pass for another language. ``kept`` is true if the base rules
+    and both limits hold. Without profiles those three columns are null and the base rules decide.
 
     Null counts as the empty text, which fails. Each row is judged by itself, over its whole text,
     so repeated rows get equal results and nothing is shuffled. An empty table gives an empty one.
@@ -153,8 +154,8 @@ def judge_quality(
 
         words = block.words()
         by_character = np.array([js_distance(class_counts, p.class_counts) for p in profiles])
-        by_word = np.array([js_distance(_histograms(words, p), p.word_counts) for p in profiles])
-        nearest = (by_character + by_word).argmin(axis=0), np.arange(len(texts))
+        by_word, uncommon = np.stack([_compare_words(words, p) for p in profiles], axis=1)
+        nearest = np.lexsort((by_character + by_word, uncommon), axis=0)[0], np.arange(len(texts))
         kept &= character_limit.allows(by_character[nearest], class_counts.sum(axis=1))
         kept &= word_limit.allows(by_word[nearest], np.diff(words.bounds))
         found = [profiles[i].language for i in nearest[0]], by_character[nearest], by_word[nearest]
@@ -179,9 +180,11 @@ def _entropy(shares: np.ndarray) -> np.ndarray:
     return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1)
 
 
-def _histograms(words: Words, profile: Profile) -> np.ndarray:
+def _compare_words(words: Words, profile: Profile) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distance from the profile, and how many of its words are not common there."""
     bins = places_in(profile.common_words, words.hashes.view(np.int64))
-    return cross_count(words.owners, bins, (len(words.bounds) - 1, len(profile.word_counts)))
+    counts = cross_count(words.owners, bins, (len(words.bounds) - 1, len(profile.word_counts)))
+    return js_distance(counts, profile.word_counts), counts[:, -1]
 
 
 def _base_measures(texts: list[str], block: TextBlock) -> tuple[Columns, np.ndarray]:
