@@ -17,12 +17,16 @@ from marketlens.llm.words import CharacterTable, TextBlock, Words
 from marketlens.operators.joins import lookup
 from marketlens.session import materialize
 
-# Marks that end a sentence when a space follows, and those that need no space.
-SENTENCE_ENDS = ".!?…؟।"
-WIDE_SENTENCE_ENDS = "。！？"
+# Marks that end a sentence or a clause when a space follows, and those that need no space.
+SENTENCE_ENDS, WIDE_SENTENCE_ENDS = ".!?…؟।", "。！？"
+CLAUSE_ENDS, WIDE_CLAUSE_ENDS = ",;:،", "，、；："
 
-# How far after a character the next sentence starts; 0 if the character ends none.
+# In a sentence of more words than this, each clause counts as a sentence.
+LONG_SENTENCE_WORDS = 32
+
+# How far after a character the next sentence or clause starts; 0 if the character ends none.
 _SENTENCE_STEP = CharacterTable(lambda c: 2 if c in SENTENCE_ENDS else c in WIDE_SENTENCE_ENDS)
+_CLAUSE_STEP = CharacterTable(lambda c: 2 if c in CLAUSE_ENDS else c in WIDE_CLAUSE_ENDS)
 
 _DIGEST = ["high", "low"]
 
@@ -42,8 +46,8 @@ def remove_repeated_units(
     separated by lines without a word.
 
     A passage pasted into the middle of a line makes that line unique. So from each sentence on,
-    the fewest sentences that have ``sentence_words`` words are hashed as a unit too. None turns
-    this off.
+    the fewest sentences that have ``sentence_words`` words are hashed as a unit too, with
+    very long sentences taken clause by clause. None turns this off.
 
     The earliest occurrence is that with the lowest ``rank``, then ``doc_id``, nulls last in both,
     then text hash and offset. Rows with the same id and text are one document and get the same
@@ -100,10 +104,10 @@ def _hash_units(texts: list[str], unit: str, min_words: int, sentence_words: int
 
 def _sentence_runs(block: TextBlock, words: Words, units: np.ndarray, size: int) -> np.ndarray:
     """Start and end of the shortest run of ``size`` words from each sentence on, within a unit."""
-    steps = _SENTENCE_STEP[block.points]
-    marks = np.flatnonzero(steps)
-    marks = marks[(steps[marks] == 1) | (block.points[marks + 1] == ord(" "))]
-    edges = np.union1d(units, marks + steps[marks])
+    edges = np.union1d(units, _starts_after_marks(block, _SENTENCE_STEP))
+    is_long = np.diff(words.starts.searchsorted(edges)) > LONG_SENTENCE_WORDS
+    clauses = _starts_after_marks(block, _CLAUSE_STEP)
+    edges = np.union1d(edges, clauses[is_long[edges.searchsorted(clauses, "right") - 1]])
     words_before = words.starts.searchsorted(edges)
 
     firsts = np.flatnonzero(np.diff(words_before) > 0)
@@ -115,3 +119,10 @@ def _sentence_runs(block: TextBlock, words: Words, units: np.ndarray, size: int)
     starts, ends = starts[fits & ~whole_unit], ends[fits & ~whole_unit]
     # What stays of the line keeps its line feed.
     return np.column_stack((starts, ends - (block.points[ends - 1] == ord("\n"))))
+
+
+def _starts_after_marks(block: TextBlock, step_of: CharacterTable) -> np.ndarray:
+    steps = step_of[block.points]
+    marks = np.flatnonzero(steps)
+    marks = marks[(steps[marks] == 1) | (block.points[marks + 1] == ord(" "))]
+    return marks + steps[marks]

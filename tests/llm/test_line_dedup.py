@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -24,6 +25,10 @@ def units_of(text, sentence_words):
         yield line.span()
         marks = [line.start() + mark.end() for mark in re.finditer(r"[.!?] ", line[0])]
         edges = [line.start(), *marks, line.end()] if sentence_words else []
+        for start, end in list(pairwise(edges)):
+            if len(words_of(text[start:end])) > 32:
+                edges += [start + mark.end() for mark in re.finditer(r"[,;:] ", text[start:end])]
+        edges = sorted(set(edges))
         for n, start in enumerate(edges[:-1]):
             ends = (
                 end for end in edges[n + 1 :] if len(words_of(text[start:end])) >= sentence_words
@@ -68,6 +73,13 @@ def test_a_passage_inside_a_very_long_line_is_caught(corpus):
     assert by_id(cut, "kept_text") == [passage, f"{long} The end."]
 
 
+def test_a_passage_inside_one_endless_sentence_is_caught_by_its_clauses(corpus):
+    passage = prose("passage", 60).replace(".", ",")
+    texts = [f"First, {passage} and so on.", f"Second, {passage} and no more."]
+    cut = remove_repeated_units(corpus(texts))
+    assert by_id(cut, "kept_text") == [texts[0], "Second, and no more."]
+
+
 def test_paragraphs_match_however_they_are_wrapped(corpus):
     texts = ["one two three\nfour five\n\nrest", f"start\n\n{LINE}\n \nend", f"{LINE}\nsix"]
     cut = remove_repeated_units(corpus(texts), unit="paragraph")
