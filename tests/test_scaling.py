@@ -56,7 +56,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_totals(skewed, join):
 def test_a_hot_group_is_ranked_and_totalled_in_many_tasks(skewed):
     assert largest_share(with_rank(skewed, ["k"], ["id"]).where("rank > 0")) < 0.25
     totalled = with_group_totals(skewed, ["k"], {"n": F.count("*")})
-    assert largest_share(totalled.where("n > 0 OR payload IS NULL")) < 0.25
+    assert largest_share(totalled.where("n > 0 OR payload = ''")) < 0.25
 
 
 def test_a_hot_key_with_many_targets_is_neither_paired_out_nor_left_to_one_task(skewed):
@@ -70,7 +70,7 @@ def test_a_key_that_is_hot_on_both_sides_fans_out_in_many_tasks(skewed):
     left = skewed.where("id < 300").select("k", "id")
     pairs = fan_out(left, skewed.where("id >= 150").select("k", "payload"), ["k"], "left")
     assert pairs.agg(F.count("*"), F.count("payload")).first() == (2_995_200, 2_995_100)
-    assert largest_share(pairs.where("id >= 0 OR payload IS NULL")) < 0.25
+    assert largest_share(pairs.where("id >= 0 OR payload = ''")) < 0.25
 
 
 def test_change_history_reads_no_later_extract_and_trims_the_earlier_ones(spark, sample_dir):
