@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ColumnOrName
 from marketlens.functions.money import even_share
-from marketlens.operators.joins import fan_out, keep_matching, lookup, with_keys
+from marketlens.operators.joins import keep_matching, lookup, rekeyed, salted_join, with_keys
 from marketlens.operators.ranking import top_k
 
 # Up to this many targets of a key travel together as one list.
@@ -55,8 +55,15 @@ def allocate_even(
     to_few = shares(listed.where(length <= LISTED_TARGETS), "_list", length)
 
     sizes = targets.groupBy(*keys).agg(F.count("*").alias("_targets"))
-    crowded = lookup(facts, sizes.where(F.col("_targets") > LISTED_TARGETS), keys, "inner")
-    to_many = fan_out(shares(crowded, "_targets", F.col("_targets")), targets, keys)
+    # Both sides start with an inner join to the crowded keys, so without any Spark skips the rest.
+    crowded = sizes.where(F.col("_targets") > LISTED_TARGETS)
+    to_many = salted_join(
+        shares(lookup(facts, crowded, keys, "inner"), "_targets", F.col("_targets")),
+        # Keyed as in the lookups, so that all uses of the targets share one scan of the lines.
+        lookup(rekeyed(targets, keys), crowded, keys, "inner"),
+        keys,
+        "_targets",
+    )
     return (
         to_few.select("*", F.inline_outer("_list"))
         .drop("_list")

@@ -28,8 +28,12 @@ def lookup(
     that was just aggregated on the join key does not: it keeps its partitioning, and all facts of
     a hot key then meet in one task. Recomputing the key gives the join its own shuffle.
     """
-    rekeyed = {key: F.least(key, key) for key in keys}
-    return facts.join(dimension.withColumns(rekeyed), list(keys), how)
+    return facts.join(rekeyed(dimension, keys), list(keys), how)
+
+
+def rekeyed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, with keys that Spark no longer knows them to be partitioned by."""
+    return df.withColumns({key: F.least(key, key) for key in keys})
 
 
 def join_null_safe(
@@ -72,22 +76,30 @@ def fan_out(
     Spark judges skew by a join's input and not by what it fans out to. So a key's ``right`` rows
     are dealt into salts in proportion to their number, and its ``left`` rows go to each of those.
     """
-    needed = F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts")
-    crowded = with_keys(right, keys).groupBy(*keys).agg(needed).where(F.col("_salts") > 1)
-    salts = F.coalesce("_salts", F.lit(1))
-    own_salt = F.pmod(F.xxhash64(*right.columns), salts).alias("_salt")
-    dealt = lookup(right, crowded, keys).select(*right.columns, own_salt, F.lit(True).alias("_met"))
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    sizes = with_keys(right, keys).groupBy(*keys).agg(F.count("*").alias("_size"))
+    crowded = sizes.where(F.col("_size") > ROWS_PER_SALT)
+    sides = (lookup(side, crowded, keys) for side in (left, right))
+    return salted_join(*sides, keys, "_size", how).drop("_size")
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], size: str, how: str = "inner"
+) -> DataFrame:
+    """:func:`fan_out` for sides that both hold a key's number of ``right`` rows in ``size``.
+
+    It may be null for keys with few.
+    """
+    salts = F.coalesce(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(1))
+    marks = {"_salt": F.pmod(F.xxhash64(*right.columns), salts), "_met": F.lit(True)}
 
     # A stated number of partitions keeps Spark from merging the salts again for being small.
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        lookup(left, crowded, keys)
-        .withColumn("_salt", every_salt)
+        left.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         .repartition(partitions, *keys, "_salt")
-        .join(dealt, [*keys, "_salt"], how)
-        .where(F.isnull("_salts") | F.col("_met"))
-        .drop("_salts", "_salt", "_met")
+        .join(right.withColumns(marks).drop(size), [*keys, "_salt"], how)
+        .where(F.isnull(size) | F.col("_met"))
+        .drop("_salt", "_met")
     )
 
 

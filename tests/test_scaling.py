@@ -16,6 +16,7 @@ from marketlens.operators.allocation import allocate_even
 from marketlens.operators.components import connected_components
 from marketlens.operators.joins import fan_out, join_null_safe, lookup
 from marketlens.operators.ranking import pick_one, top_k, with_rank
+from marketlens.plans.returns.reports import EBAY_SKUS, build_report
 from marketlens.session import (
     SHARED_FOLDER_SETTING,
     discarding_intermediates,
@@ -23,6 +24,8 @@ from marketlens.session import (
     new_work_folder,
     session_with,
 )
+from marketlens.settings import DEFAULT_RUN_DATE
+from marketlens.sources.tables import Tables
 from tests.helpers import final_plan
 
 ROWS = 90_000
@@ -86,6 +89,13 @@ def test_key_coverage_sheds_the_keys_of_other_orders_before_the_shuffle(spark, s
     assert below_join and "Aggregate" not in below_join.partition("Relation")[0]
 
 
+def test_the_ebay_sku_report_scans_the_order_lines_once(spark, sample_dir):
+    # Without adaptive execution, no branch of the plan is dropped for being empty.
+    fixed = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    report = build_report(EBAY_SKUS, Tables(fixed, sample_dir), DEFAULT_RUN_DATE, rank_skus=False)
+    assert len(re.findall(r"FileScan parquet \[order_id#\d+,item_id", final_plan(report))) == 1
+
+
 def test_picks_and_top_lists_are_trimmed_before_the_shuffle(skewed):
     for trimmed in (pick_one(skewed, ["k"], ["id"]), top_k(skewed, ["k"], ["id"], 10)):
         assert re.search(r"WindowGroupLimit .* Partial", final_plan(trimmed))
