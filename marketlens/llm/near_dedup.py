@@ -29,7 +29,16 @@ from pyspark.sql import functions as F
 from marketlens.llm.arrays import bounds_of, owners_of, ranges
 from marketlens.llm.documents import KEY, KEY_FIELDS, key_columns
 from marketlens.llm.tasks import Columns, as_strings, chunks, map_partitions
-from marketlens.llm.weighted_minhash import Weighting, band_keys, learn_weighting, weighted_samples
+from marketlens.llm.weighted_minhash import (
+    Weighting,
+    band_keys,
+    learn_weighting,
+    pack_idf,
+    shingle_bags,
+    weigh,
+    weighted_samples,
+    with_rare_shingles,
+)
 from marketlens.operators.components import connected_components
 from marketlens.operators.joins import keep_matching, lookup
 from marketlens.session import materialize, materialize_steps
@@ -42,7 +51,7 @@ class Similarity:
     A pair of similarity ``s`` is no candidate with probability ``(1 - s**band_rows)**bands``:
     by default 0.00007 at the threshold, and under one in a billion at 0.9. ``table_size`` is
     explained in :mod:`marketlens.llm.weighted_minhash`. A block holds about ``block_texts`` texts,
-    or fewer long ones, which has no effect on the result.
+    or fewer long ones. Neither size has an effect on the result.
     """
 
     threshold: float = 0.8
@@ -100,9 +109,10 @@ def _find_clusters(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(*key_columns(), F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = materialize(
         map_partitions(
-            texts,
+            with_rare_shingles(texts, weighting),
             partial(_sign, weighting=weighting, similarity=similarity),
-            f"{KEY_FIELDS}, doc_id long, content binary, places long, bands array<long>",
+            f"{KEY_FIELDS}, doc_id long, content binary, places long, bands array<long>, "
+            "idf binary",
         )
     )
     nodes = materialize(
@@ -112,11 +122,12 @@ def _find_clusters(docs: DataFrame, similarity: Similarity) -> DataFrame:
             F.count("*").alias("copies"),
             F.first("places").alias("places"),
             F.first("bands").alias("bands"),
+            F.first("idf").alias("idf"),
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
 
-    labelled = _with_component(nodes, _components(nodes, texts, weighting, similarity))
+    labelled = _with_component(nodes, _components(nodes, texts, similarity))
     clusters = labelled.groupBy("component").agg(
         F.min("first").alias("first"), F.sum("copies").alias("cluster_size")
     )
@@ -125,9 +136,7 @@ def _find_clusters(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return members.select(*KEY, "doc_id", "first", "cluster_size")
 
 
-def _components(
-    nodes: DataFrame, texts: DataFrame, weighting: Broadcast[Weighting], similarity: Similarity
-) -> DataFrame:
+def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of every ``node`` that has a verified link."""
     banded = nodes.select("node", "places", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
@@ -136,12 +145,14 @@ def _components(
         .select("pivot", "node", "places")
         .distinct()
     )
-    wanted = keep_matching(nodes, members, ["node"]).select("first.*", "node", "bands")
-    fetched = lookup(texts, wanted.drop("doc_id"), KEY, "inner")
-    bodies = materialize(fetched.select("node", "bands", "text").distinct())
+    wanted = keep_matching(nodes, members, ["node"]).select("first.*", "node", "bands", "idf")
+    # The keys alone can often be broadcast, and then only the candidates' texts are shuffled.
+    candidates = lookup(texts, materialize(wanted.select(*KEY)), KEY, "left_semi")
+    fetched = lookup(candidates, wanted.drop("doc_id"), KEY, "inner")
+    bodies = materialize(fetched.select("node", "bands", "idf", "text").distinct())
 
     def link_cell(cell: pa.Table) -> pa.Table:
-        return _link_cell(cell, weighting.value, similarity.threshold)
+        return _link_cell(cell, similarity.shingle_words, similarity.threshold)
 
     def verify(cells: DataFrame) -> DataFrame:
         grouped = lookup(cells, bodies, ["node"], "inner").groupBy("pivot", "block", "stray_block")
@@ -207,7 +218,9 @@ def _sign(
 ) -> Iterator[Columns]:
     for batch in batches:
         for chunk in chunks(batch["text"]):
-            bags, weights = weighting.value.weigh(as_strings(batch["text"][chunk]))
+            bags = shingle_bags(as_strings(batch["text"][chunk]), similarity.shingle_words)
+            idf = weighting.value.idf_of(bags, batch["rare"][chunk])
+            weights = bags.counts * idf
             samples = weighted_samples(bags, weights, similarity.bands * similarity.band_rows)
             counted = np.column_stack((bags.hashes.view(np.int64), bags.counts))
             places = np.diff(bags.bounds) // _SHINGLES_PER_PLACE + 1
@@ -216,15 +229,16 @@ def _sign(
                 "content": [xxhash.xxh3_128_digest(counted[a:b]) for a, b in pairwise(bags.bounds)],
                 "places": np.minimum(places, -(-similarity.block_texts // 2)),
                 "bands": list(band_keys(samples, similarity.bands)),
+                "idf": pack_idf(bags, idf),
             }
 
 
-def _link_cell(cell: pa.Table, weighting: Weighting, threshold: float) -> pa.Table:
+def _link_cell(cell: pa.Table, shingle_words: int, threshold: float) -> pa.Table:
     """Links that join each row that ``asks`` to the similar candidates it is not yet joined to."""
     cell = cell.sort_by([("asks", "descending"), ("node", "ascending")])
     nodes, components = cell["node"].to_numpy(), cell["component"].to_numpy().copy()
     bands = pc.list_flatten(cell["bands"]).to_numpy().reshape(len(nodes), -1)
-    overlaps = _Overlaps(cell["text"].combine_chunks(), weighting)
+    overlaps = _Overlaps(cell["text"].combine_chunks(), cell["idf"].to_pylist(), shingle_words)
 
     links = []
     for one in range(np.count_nonzero(cell["asks"])):
@@ -244,8 +258,10 @@ def _link_cell(cell: pa.Table, weighting: Weighting, threshold: float) -> pa.Tab
 class _Overlaps:
     """The weight that texts have in common. Only what another text holds too is ``shareable``."""
 
-    def __init__(self, texts: pa.Array, weighting: Weighting) -> None:
-        parts = [weighting.weigh(as_strings(texts[chunk])) for chunk in chunks(texts)]
+    def __init__(self, texts: pa.Array, idf: list[bytes], shingle_words: int) -> None:
+        parts = [
+            weigh(as_strings(texts[chunk]), idf[chunk], shingle_words) for chunk in chunks(texts)
+        ]
         hashes = np.concatenate([bags.hashes for bags, _ in parts])
         weights = np.concatenate([weights for _, weights in parts])
         owners = owners_of(bounds_of(np.concatenate([np.diff(bags.bounds) for bags, _ in parts])))

@@ -1,11 +1,10 @@
 """Texts as TF-IDF weighted bags of word shingles, and their consistent weighted samples.
 
 A shingle weighs its count in the text times ``1 + ln(documents / frequency)``, where the frequency
-is the number of documents that hold it, but no less than a floor. The floor is the corpus's number
-of (document, shingle) pairs over ``table_size``, so it is the same share of the documents in a
-corpus of any size. It serves two ends. Boilerplate weighs little, while copies are not pushed apart
-merely because what they share occurs more than once. And no more than ``table_size`` shingles can
-lie above it, so the weights can be broadcast and the shingles need never be shuffled.
+is the exact number of documents that hold it. The commonest shingles are those above a floor, the
+corpus's number of (document, shingle) pairs over ``table_size``. There are at most ``table_size``
+of them, so their weights can be broadcast. All others are shuffled to be counted, and none of them
+is common enough to crowd a task. The floor decides where a shingle is counted, not what it weighs.
 """
 
 from __future__ import annotations
@@ -17,19 +16,26 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import GOLDEN, changes, places_in, scramble
+from marketlens.llm.documents import KEY
 from marketlens.llm.tasks import Columns, as_strings, chunks, map_partitions
 from marketlens.llm.words import TextBlock
+from marketlens.operators.joins import lookup
 
 # The census counts into so many buckets per table entry, and adds them up in so many sections.
 _BUCKETS_PER_ENTRY = 4
 _SECTIONS = 64
 _TASKS_PER_SUM = 1024
 
+# Shingles outside the table are counted in shards of about so many (document, shingle) pairs.
+_PAIRS_PER_SHARD = 1 << 20
+
 _DRAW_BITS = 14
 _SHINGLES_AT_ONCE = 512
 
@@ -45,16 +51,23 @@ class Bags:
 
 @dataclass(frozen=True)
 class Weighting:
-    """The sorted shingles above the floor and their IDF, followed by that of all others."""
+    """The sorted shingles above the floor and their IDF, followed by that of a unique shingle."""
 
     shingle_words: int
     frequent: np.ndarray
     idf: np.ndarray
+    documents: int
+    pairs: int
 
-    def weigh(self, texts: list[str]) -> tuple[Bags, np.ndarray]:
-        """The texts' bags, and the weight of each shingle in them."""
-        bags = shingle_bags(texts, self.shingle_words)
-        return bags, bags.counts * self.idf[places_in(self.frequent, bags.hashes)]
+    def idf_of(self, bags: Bags, rare: pa.ListArray) -> np.ndarray:
+        """The IDF of each shingle in the bags, given their texts' :func:`with_rare_shingles`."""
+        listed = np.frombuffer(b"".join(pc.list_flatten(rare).to_pylist()), np.uint64)
+        shingles, firsts = np.unique(listed[::2], return_index=True)
+        places = places_in(shingles, bags.hashes)
+        found = places < len(shingles)
+        idf = self.idf[places_in(self.frequent, bags.hashes)]
+        idf[found] = _idf(self.documents, listed[1::2][firsts])[places[found]]
+        return idf
 
 
 def shingle_bags(texts: list[str], size: int) -> Bags:
@@ -110,8 +123,38 @@ def learn_weighting(docs: DataFrame, shingle_words: int, table_size: int) -> Wei
     )
     frequent = table["shingle"].to_numpy().view(np.uint64)
     order = frequent.argsort()
-    frequencies = np.append(table["n"].to_numpy()[order], floor)
-    return Weighting(shingle_words, frequent[order], 1 + np.log(documents / frequencies))
+    frequencies = np.append(table["n"].to_numpy()[order], 1)
+    idf = _idf(documents, frequencies)
+    return Weighting(shingle_words, frequent[order], idf, documents, int(census.sum()))
+
+
+def with_rare_shingles(texts: DataFrame, weighting: Broadcast[Weighting]) -> DataFrame:
+    """Add ``rare``: a text's shingles outside the table that other rows hold too, and their counts.
+
+    ``texts`` needs ``KEY`` and ``text``. Shingles travel packed, in a row per batch and shard. A
+    count is true of the whole corpus, so documents whose keys hash alike do each other no harm.
+    """
+    held = texts.withColumn("holder", F.xxhash64(*KEY))
+    dealt = map_partitions(
+        held.select("holder", "text"),
+        partial(_deal_shingles, weighting=weighting),
+        "shard long, shingles binary, holders binary",
+    )
+    counted = dealt.groupBy("shard").applyInArrow(_count_shard, "holder long, rare binary")
+    listed = counted.groupBy("holder").agg(F.collect_list("rare").alias("rare"))
+    return lookup(held, listed, ["holder"]).drop("holder")
+
+
+def pack_idf(bags: Bags, idf: np.ndarray) -> list[bytes]:
+    """Each bag's IDF in a compact form, from which :func:`weigh` can weigh its text again."""
+    return [_pack(idf[start:end]) for start, end in pairwise(bags.bounds.tolist())]
+
+
+def weigh(texts: list[str], packed_idf: list[bytes], shingle_words: int) -> tuple[Bags, np.ndarray]:
+    """The texts' bags, and the weight of each shingle in them."""
+    bags = shingle_bags(texts, shingle_words)
+    idf = np.concatenate(list(map(_unpack, packed_idf, np.diff(bags.bounds).tolist())))
+    return bags, bags.counts * idf.view(np.float64)
 
 
 def weighted_samples(bags: Bags, weights: np.ndarray, count: int) -> np.ndarray:
@@ -160,6 +203,56 @@ def _draw_tables(count: int) -> tuple[np.ndarray, ...]:
     return -np.log(uniform(0) * uniform(1)), np.log(-np.log(uniform(2) * uniform(3))), uniform(4)
 
 
+def _idf(documents: int, frequencies: np.ndarray) -> np.ndarray:
+    return 1 + np.log(documents / frequencies)
+
+
+def _deal_shingles(
+    batches: Iterable[pa.RecordBatch], weighting: Broadcast[Weighting]
+) -> Iterator[Columns]:
+    frequent, size = weighting.value.frequent, weighting.value.shingle_words
+    count = weighting.value.pairs // _PAIRS_PER_SHARD + 1
+    for batch in batches:
+        texts = batch["text"]
+        parts = [shingle_bags(as_strings(texts[chunk]), size) for chunk in chunks(texts)]
+        shingles = np.concatenate([bags.hashes for bags in parts])
+        sizes = np.concatenate([np.diff(bags.bounds) for bags in parts])
+        holders = np.repeat(batch["holder"].to_numpy(), sizes)
+        shards = (shingles % np.uint64(count)).astype(np.min_scalar_type(count))
+        rare = np.flatnonzero(places_in(frequent, shingles) == len(frequent))
+        rare = rare[shards[rare].argsort(kind="stable")]
+        starts = np.flatnonzero(changes(shards[rare]))
+        yield {
+            "shard": shards[rare[starts]].astype(np.int64),
+            "shingles": _binaries(shingles[rare], starts),
+            "holders": _binaries(holders[rare], starts),
+        }
+
+
+def _count_shard(shard: pa.Table) -> pa.Table:
+    """For each holder, its shingles that occur more than once, each followed by its count."""
+    shingles = np.frombuffer(b"".join(shard["shingles"].to_pylist()), np.int64)
+    holders = np.frombuffer(b"".join(shard["holders"].to_pylist()), np.int64)
+    order = shingles.argsort()
+    sizes = np.diff(np.flatnonzero(changes(shingles[order])), append=len(order))
+    counts = np.repeat(sizes, sizes)
+    shared, counts = order[counts > 1], counts[counts > 1]
+    shingles, holders = shingles[shared], holders[shared]
+
+    order = holders.argsort(kind="stable")
+    order = order[changes(holders[order], shingles[order])]
+    starts = np.flatnonzero(changes(holders[order]))
+    listed = np.column_stack((shingles[order], counts[order])).ravel()
+    return pa.table({"holder": holders[order[starts]], "rare": _binaries(listed, 2 * starts)})
+
+
+def _binaries(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` from each start up to the next."""
+    offsets = pa.array(np.append(starts, len(values)) * values.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
 def _shingles_of(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
     for chunk in chunks(batch["text"]):
         yield shingle_bags(as_strings(batch["text"][chunk]), size).hashes

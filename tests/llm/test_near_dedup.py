@@ -18,15 +18,14 @@ from tests.helpers import rows
 from tests.llm.samples import by_id, edited, prose
 
 
-def brute_force(texts, table_size=1 << 20):
+def brute_force(texts):
     """The lowest number in each text's cluster."""
     bags = []
     for text in texts:
         words = re.findall(r"[^\W_]+", text.lower())
         bags.append(Counter(zip(*(words[n:] for n in range(5)))) or {tuple(words) or text: 1})
     frequency = Counter(shingle for bag in bags for shingle in bag)
-    floor = min(frequency.total() / table_size, len(texts))
-    idf = {shingle: 1 + math.log(len(texts) / max(n, floor)) for shingle, n in frequency.items()}
+    idf = {shingle: 1 + math.log(len(texts) / n) for shingle, n in frequency.items()}
     totals = [sum(n * idf[shingle] for shingle, n in bag.items()) for bag in bags]
     shared = [{shingle for shingle in bag if frequency[shingle] > 1} for bag in bags]
 
@@ -70,7 +69,7 @@ def test_families_chains_and_boilerplate_equal_brute_force(corpus, block_texts):
         texts.append(edited(texts[-1] if link else prose("chain", 300), 3, link))
     texts += [f"{prose(n, n % 30 + 1)} {footer}" for n in range(60)]
     texts += [prose(n, 80, "bb") for n in range(60)]
-    expected = brute_force(texts, table_size=1024)
+    expected = brute_force(texts)
     assert 5 < max(Counter(expected).values()) < 60
 
     found = cluster_near_duplicates(
@@ -79,6 +78,19 @@ def test_families_chains_and_boilerplate_equal_brute_force(corpus, block_texts):
     assert rows(found) == [(n, label, expected.count(label)) for n, label in enumerate(expected)]
 
 
+@pytest.mark.parametrize("table_size", [1, 256])
+def test_shingles_outside_the_table_weigh_by_their_own_frequency(corpus, table_size):
+    originals = [prose(n, 200) for n in range(24)]
+    longer = [f"{text} {prose(f'tail {n}', 30 + n)}" for n, text in enumerate(originals)]
+    texts = originals + longer + originals[:6]
+    expected = brute_force(texts)
+    assert 24 < len(set(expected)) < 48
+
+    docs = corpus(texts).repartition(3)
+    found = cluster_near_duplicates(docs, Similarity(table_size=table_size))
+    assert by_id(found, "cluster_id") == expected
+
+
 def test_short_wordless_and_very_long_texts(corpus):
     long = prose("long", 120_000)
     texts = [None, "", "?!", "?!", "...", "Two words", "two  WORDS.", "two others"]
