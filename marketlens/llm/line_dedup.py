@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import ColumnOrName, as_column
-from marketlens.llm.arrays import struct_lists
+from marketlens.llm.arrays import bounds_of, struct_lists
 from marketlens.llm.documents import KEY, cut_spans, key_columns
 from marketlens.llm.tasks import Columns, add_text_columns
 from marketlens.llm.words import CharacterTable, TextBlock, Words
@@ -37,13 +37,18 @@ def remove_repeated_units(
     rank: ColumnOrName = "doc_id",
     min_words: int = 5,
     sentence_words: int | None = 8,
+    boilerplate_count: int = 10,
 ) -> DataFrame:
     """Keep the earliest occurrence of each "line" or "paragraph", and cut out all others.
 
     Adds ``kept_text`` and ``removed_spans`` (maximal runs, as code point offsets into the original
     text, ends exclusive). Units are compared by their words, without case, punctuation or spacing.
-    Those of fewer than ``min_words`` words repeat by chance and always stay. Paragraphs are
-    separated by lines without a word.
+    Paragraphs are separated by lines without a word.
+
+    A unit of fewer than ``min_words`` words may repeat by chance. Its later occurrences go if the
+    corpus holds it at least ``boilerplate_count`` times, or where it is part of a run of
+    consecutive units that has ``min_words`` words and occurred earlier. Lines without a word don't
+    interrupt such a run, and go with it.
 
     A passage pasted into the middle of a line makes that line unique. So from each sentence on,
     the fewest sentences that have ``sentence_words`` words are hashed as a unit too, with
@@ -59,17 +64,22 @@ def remove_repeated_units(
     units = add_text_columns(
         docs.select(*key_columns(), as_column(rank).alias("rank"), "text"),
         partial(_hash_units, unit=unit, min_words=max(min_words, 1), sentence_words=sentence_words),
-        "units array<struct<start: int, end: int, high: long, low: long>>",
+        "units array<struct<start: int, end: int, high: long, low: long, short: boolean>>",
     ).select(*KEY, "rank", F.inline("units"))
 
     # Nearly all units occur once. A count of half their digest sheds them at the least cost.
     shared = units.groupBy("high").count().where(F.col("count") > 1).select("high")
     repeated = materialize(lookup(units, shared, ["high"], "left_semi"))
     place = F.struct(*KEY, "start")
-    earliest = repeated.groupBy(*_DIGEST).agg(
-        F.min_by(place, F.struct(F.isnull("rank"), "rank", place)).alias("earliest")
+    # Rows with the same id and text must not make their own lines look like boilerplate.
+    counted = repeated.where(~F.col("short")).union(repeated.where("short").distinct())
+    earliest = counted.groupBy(*_DIGEST).agg(
+        F.min_by(place, F.struct(F.isnull("rank"), "rank", place)).alias("earliest"),
+        (F.count("*") >= boilerplate_count).alias("boilerplate"),
+    )
+    later = lookup(repeated, earliest, _DIGEST, "inner").where(
+        (place != F.col("earliest")) & (~F.col("short") | F.col("boilerplate"))
     )
-    later = lookup(repeated, earliest, _DIGEST, "inner").where(place != F.col("earliest"))
     return cut_spans(docs, later, "kept_text", "string")
 
 
@@ -82,26 +92,52 @@ def _hash_units(texts: list[str], unit: str, min_words: int, sentence_words: int
         edges = np.union1d(edges[1:-1][worded[1:] & ~worded[:-1]], block.bounds)
 
     spans = np.column_stack((edges[:-1], edges[1:]))
+    sizes = np.diff(words.starts.searchsorted(edges))
+    spans, sizes = spans[sizes > 0], sizes[sizes > 0]
+    digests = _digests(words.hashes, words.starts.searchsorted(spans))
+    runs = _unit_runs(sizes, block.bounds.searchsorted(spans[:, 0], "right"), min_words)
+    run_spans = np.column_stack((spans[runs[:, 0], 0], spans[runs[:, 1] - 1, 1]))
+    found = [(spans, digests), (run_spans, _digests(digests, runs))]
     if sentence_words:
-        spans = np.concatenate((spans, _sentence_runs(block, words, edges, sentence_words)))
-        spans = spans[spans[:, 0].argsort(kind="stable")]
-    word_spans = words.starts.searchsorted(spans)
-    long_enough = word_spans[:, 1] - word_spans[:, 0] >= min_words
-    digests = b"".join(
-        xxhash.xxh3_128_digest(words.hashes[first:stop])
-        for first, stop in word_spans[long_enough].tolist()
-    )
-
-    starts, ends = spans[long_enough].T
+        sentences = _sentence_runs(block, words, edges, sentence_words)
+        word_spans = words.starts.searchsorted(sentences)
+        long_enough = word_spans[:, 1] - word_spans[:, 0] >= min_words
+        found.append((sentences[long_enough], _digests(words.hashes, word_spans[long_enough])))
+
+    spans, digests = map(np.concatenate, zip(*found))
+    short = np.pad(sizes < min_words, (0, len(spans) - len(sizes)))
+    order = spans[:, 0].argsort(kind="stable")
+    starts, ends = spans[order].T
     owners = block.bounds.searchsorted(starts, "right") - 1
     fields = {
         "start": starts - block.bounds[owners],
         "end": np.minimum(ends, block.bounds[owners + 1] - 1) - block.bounds[owners],
-        **dict(zip(_DIGEST, np.frombuffer(digests, "<i8").reshape(-1, 2).T)),
+        **dict(zip(_DIGEST, digests[order].T)),
+        "short": short[order],
     }
     return {"units": struct_lists(starts.searchsorted(block.bounds), fields)}
 
 
+def _digests(values: np.ndarray, slices: np.ndarray) -> np.ndarray:
+    """The two halves of a digest for each slice of ``values``."""
+    joined = b"".join(xxhash.xxh3_128_digest(values[first:stop]) for first, stop in slices.tolist())
+    return np.frombuffer(joined, "<i8").reshape(-1, 2)
+
+
+def _unit_runs(sizes: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
+    """Slices of the fewest units that have ``size`` words, from and up to each shorter unit.
+
+    Whatever longer run repeats, those of them that lie within it cover all its short units.
+    """
+    words_before = bounds_of(sizes)
+    short = np.flatnonzero(sizes < size)
+    stops = words_before.searchsorted(words_before[short] + size)
+    firsts = words_before.searchsorted(words_before[short + 1] - size, "right") - 1
+    runs = np.column_stack((np.append(short, firsts), np.append(stops, short + 1)))
+    runs = runs[(runs[:, 0] >= 0) & (runs[:, 1] <= len(sizes))]
+    return np.unique(runs[owners[runs[:, 0]] == owners[runs[:, 1] - 1]], axis=0)
+
+
 def _sentence_runs(block: TextBlock, words: Words, units: np.ndarray, size: int) -> np.ndarray:
     """Start and end of the shortest run of ``size`` words from each sentence on, within a unit."""
     edges = np.union1d(units, _starts_after_marks(block, _SENTENCE_STEP))

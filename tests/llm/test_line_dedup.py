@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -37,10 +38,31 @@ def units_of(text, sentence_words):
                 yield start, end - (text[end - 1] == "\n")
 
 
+def lines_of(text):
+    lines = [(words_of(line[0]), *line.span()) for line in re.finditer(r"[^\n]*\n?", text)]
+    return [line for line in lines if line[0]]
+
+
+def runs_of(text):
+    """All runs of up to six lines that have five words, and no two long lines side by side."""
+    lines = lines_of(text)
+    for length in range(2, 7):
+        for run in zip(*(lines[n:] for n in range(length))):
+            words, starts, ends = zip(*run)
+            sizes = list(map(len, words))
+            if sum(sizes) >= 5 and all(min(pair) < 5 for pair in pairwise(sizes)):
+                yield words, starts[0], ends[-1]
+
+
 def brute_force(texts, sentence_words=8):
     first_seen = {}
+    counts = Counter(words for text in texts for words, _, _ in lines_of(text))
     for number, text in enumerate(texts):
         gone = set()
+        common = [line for line in lines_of(text) if len(line[0]) < 5 and counts[line[0]] >= 10]
+        for words, start, end in [*common, *runs_of(text)]:
+            if first_seen.setdefault(words, (number, start)) != (number, start):
+                gone.update(range(start, end))
         for start, end in units_of(text, sentence_words):
             words = words_of(text[start:end])
             if len(words) >= 5 and first_seen.setdefault(words, (number, start)) != (number, start):
@@ -62,9 +84,29 @@ def test_shuffled_lines_equal_brute_force(corpus, sentence_words):
 
 def test_units_are_normalised_and_offsets_are_the_originals(corpus):
     texts = [f"{LINE}\nok", "é😀\n  ONE, two  three four five!\nok\nOne two three four five"]
+    cut = remove_repeated_units(corpus([*texts, texts[1].replace("é", "ü").replace("ok", "no")]))
+    assert by_id(cut, "kept_text") == [texts[0], "é😀\n", "ü😀\nno\n"]
+    assert by_id(cut, "removed_spans") == [[], [(3, 58)], [(3, 32), (35, 58)]]
+
+
+def test_a_passage_of_three_word_lines_goes_whole(corpus):
+    passage = "".join(f"menu item {n}\n" for n in range(20))
+    texts = [passage, f"before\n{passage}after", passage.replace("\n", "\n\n"), "menu item 7"]
     cut = remove_repeated_units(corpus(texts))
-    assert by_id(cut, "kept_text") == [texts[0], "é😀\nok\n"]
-    assert by_id(cut, "removed_spans") == [[], [(3, 32), (35, 58)]]
+    assert by_id(cut, "kept_text") == [passage, "before\nafter", "\n", "menu item 7"]
+
+
+def test_short_boilerplate_goes_and_chance_repeats_stay(corpus):
+    footed = [f"page {n}\nAll rights reserved." for n in range(10)]
+    chance = [f"question {n}\nYes." for n in range(9)] + ["red green blue", "up and down"] * 2
+    cut = remove_repeated_units(corpus([*footed, *chance, "buy now\n" * 181]))
+    bare = [f"page {n}\n" for n in range(1, 10)]
+    assert by_id(cut, "kept_text") == [footed[0], *bare, *chance, "buy now\n"]
+
+
+def test_repeated_rows_do_not_make_a_line_boilerplate(table):
+    docs = table("doc_id long, text string", [(1, "Yes.")] * 12 + [(2, "Yes.")])
+    assert by_id(remove_repeated_units(docs), "kept_text") == ["Yes."] * 13
 
 
 def test_a_passage_inside_a_very_long_line_is_caught(corpus):
