@@ -14,7 +14,7 @@ from marketlens.functions.columns import is_true
 from marketlens.operators.comparison import fingerprint, reconcile
 from marketlens.operators.joins import stack, with_keys
 from marketlens.plans.returns import reports
-from marketlens.session import run_together
+from marketlens.session import materialize, run_together
 from marketlens.sources.tables import Tables
 
 # Split refunds are rounded per report row, which may move each row by up to half a cent.
@@ -36,12 +36,18 @@ def reconcile_reports(stacked_reports: DataFrame, tables: Tables, run_date: date
 
 
 def fingerprint_reports(tables: Tables, run_date: date) -> DataFrame:
-    """Row count and digest of each main report and currency."""
-    builders = {
-        name: partial(reports.build_report, name, tables, run_date) for name in reports.MAIN_REPORTS
-    }
-    built = run_together(tables.spark, builders)
-    return stack({name: fingerprint(rows, ["ccy"]) for name, rows in built.items()}, "report")
+    """Row count and digest of each main report and currency.
+
+    Each report's few digests are stored before they are stacked. They are all partitioned by
+    currency, so Spark would otherwise fuse the last steps of every report of every run into the
+    same tasks, each of which would need the sort and aggregation buffers of them all.
+    """
+
+    def digests(name: str) -> DataFrame:
+        return materialize(fingerprint(reports.build_report(name, tables, run_date), ["ccy"]))
+
+    builders = {name: partial(digests, name) for name in reports.MAIN_REPORTS}
+    return stack(run_together(tables.spark, builders), "report")
 
 
 def compare_runs(fingerprints: Mapping[str, DataFrame]) -> DataFrame:

@@ -137,3 +137,9 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
             new_work_folder(spark, "test")
     spark.sparkContext.master = "local[2]"
     assert new_work_folder(spark, "test").startswith(tempfile.gettempdir())
+
+
+def test_runs_are_compared_without_building_their_reports_in_the_same_tasks(spark, awkward_dir):
+    plan = final_plan(QUERIES["report_fingerprint"](spark, awkward_dir))
+    assert "Aggregate" not in plan
+    assert plan.count("Sort [") == 1
