@@ -3,17 +3,28 @@
 from __future__ import annotations
 
 import math
+import os
 import re
+import time
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from marketlens.llm.arrays import scramble
+from marketlens.llm.documents import key_columns
 from marketlens.llm.near_dedup import Similarity, cluster_near_duplicates, drop_near_duplicates
 from marketlens.llm.queries import near_duplicate_clusters, read_table
-from marketlens.llm.weighted_minhash import Bags, learn_weighting, shingle_bags, weighted_samples
+from marketlens.llm.weighted_minhash import (
+    Bags,
+    learn_weighting,
+    shingle_bags,
+    weighted_samples,
+    with_rare_shingles,
+)
+from marketlens.session import RELEASE_SHUFFLES
 from tests.helpers import rows
 from tests.llm.samples import by_id, edited, prose
 
@@ -91,6 +102,43 @@ def test_shingles_outside_the_table_weigh_by_their_own_frequency(corpus, table_s
     assert by_id(found, "cluster_id") == expected
 
 
+@pytest.mark.parametrize("shards", [7, 900])
+def test_counts_find_their_way_back_from_many_shards_in_few_bytes(session, corpus, shards):
+    texts = [f"{prose(n % 70, 300)} {prose(n % 3, 12)} {prose(-n, 9)}" for n in range(160)]
+    docs = corpus([*texts, prose("alone"), None])
+    docs = docs.union(docs.where("doc_id < 5")).repartition(3)
+    weighting = replace(learn_weighting(docs, 5, table_size=2048), pairs=shards << 20)
+    keyed = docs.select(*key_columns(), "text")
+    found = with_rare_shingles(keyed, session.sparkContext.broadcast(weighting)).toArrow()
+
+    bags = shingle_bags([text or "" for text in found["text"].to_pylist()], 5)
+    frequency = Counter(bags.hashes.tolist())
+    expected = [1 + math.log(167 / frequency[shingle]) for shingle in bags.hashes.tolist()]
+    assert len(found) == 167 and len(weighting.frequent)
+    np.testing.assert_allclose(weighting.idf_of(bags, found["rare"]), expected, rtol=1e-12)
+    assert found["rare"].nbytes < len(bags.hashes)
+
+
+def test_clustering_leaves_no_shuffle_files_and_the_session_as_it_was(session, corpus):
+    manager = session.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [folder.getPath() for folder in manager.localDirs()]
+
+    def shuffle_files():
+        listed = (names for folder in folders for _, _, names in os.walk(folder))
+        return {name for names in listed for name in names if name.startswith("shuffle_")}
+
+    docs = corpus([edited(prose(n % 5, 300), 1, n) for n in range(10)])
+    files, setting = shuffle_files(), session.conf.get(RELEASE_SHUFFLES)
+    found = cluster_near_duplicates(docs)
+    # Spark deletes them in the background.
+    deadline = time.monotonic() + 5
+    while shuffle_files() - files and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - files
+    assert session.conf.get(RELEASE_SHUFFLES) == setting
+    assert by_id(found, "cluster_id") == [0, 1, 2, 3, 4] * 2
+
+
 def test_short_wordless_and_very_long_texts(corpus):
     long = prose("long", 120_000)
     texts = [None, "", "?!", "?!", "...", "Two words", "two  WORDS.", "two others"]
