@@ -37,13 +37,19 @@ def brute_force(texts):
         bags.append(Counter(zip(*(words[n:] for n in range(5)))) or {tuple(words) or text: 1})
     frequency = Counter(shingle for bag in bags for shingle in bag)
     idf = {shingle: 1 + math.log(len(texts) / n) for shingle, n in frequency.items()}
-    totals = [sum(n * idf[shingle] for shingle, n in bag.items()) for bag in bags]
+    measures = idf, dict.fromkeys(idf, 1)
+    totals = [[sum(n * by[s] for s, n in bag.items()) for bag in bags] for by in measures]
     shared = [{shingle for shingle in bag if frequency[shingle] > 1} for bag in bags]
+    in_group = [2 * sum(frequency[shingle] >= 4 for shingle in bag) > len(bag) for bag in bags]
+
+    def similar(a, b, measure):
+        by, total = measures[measure], totals[measure]
+        overlap = sum(min(bags[a][s], bags[b][s]) * by[s] for s in shared[a] & shared[b])
+        return 5 * overlap >= 4 * (total[a] + total[b] - overlap)
 
     lowest = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        overlap = sum(min(bags[a][s], bags[b][s]) * idf[s] for s in shared[a] & shared[b])
-        if overlap >= 0.8 * (totals[a] + totals[b] - overlap):
+        if similar(a, b, 0) or (in_group[a] and in_group[b] and similar(a, b, 1)):
             joined = lowest[a], lowest[b]
             lowest = [min(joined) if label in joined else label for label in lowest]
     return lowest
@@ -102,6 +108,21 @@ def test_shingles_outside_the_table_weigh_by_their_own_frequency(corpus, table_s
     assert by_id(found, "cluster_id") == expected
 
 
+@pytest.mark.parametrize("copies", [3, 300])
+def test_the_same_edit_makes_a_near_copy_however_large_the_group(corpus, copies):
+    base = prose("base", 300)
+    group = [base] * copies + [edited(base, 6, n) for n in range(copies)]
+    others = [edited(base, 30, f"rewrite {n}") for n in range(10)] + [prose(n) for n in range(40)]
+    found = by_id(cluster_near_duplicates(corpus(group + others)), "cluster_id")
+    assert found == [0] * len(group) + list(range(len(group), len(group) + len(others)))
+
+
+def test_a_common_footer_neither_parts_copies_nor_joins_other_texts(corpus):
+    footer = prose("footer", 50)
+    texts = [f"{prose(n, 100)} {footer}" for n in range(80)] + [prose(0, 100)]
+    assert by_id(cluster_near_duplicates(corpus(texts)), "cluster_id") == [*range(80), 0]
+
+
 @pytest.mark.parametrize("shards", [7, 900])
 def test_counts_find_their_way_back_from_many_shards_in_few_bytes(session, corpus, shards):
     texts = [f"{prose(n % 70, 300)} {prose(n % 3, 12)} {prose(-n, 9)}" for n in range(160)]
